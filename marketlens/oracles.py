@@ -1,0 +1,19 @@
+"""Reference SQL for DuckDB that states what a query returns, used to test the Spark jobs.
+
+Each statement reads the input tables as views named ``play_apps``,
+``appstore_responses`` and ``campaign_rows``. The statements live in
+``marketlens/sql/<query>.sql``, beside the code, one file per query.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def _load() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+
+
+ORACLE_SQL = _load()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import catalog, distributions, market
 from marketlens.plans.inputs import store_catalog, store_unified_catalog, unified_catalog
 from marketlens.session import run_dir
-from marketlens.sources import sinks
+from marketlens.sources import appstore, sinks, tables
 
 
 def unify_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,3 +131,10 @@ def paid_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Describe of paid prices in the one-store and in the unified catalog."""
     return distributions.paid_price_stats(store_catalog(spark, tables_dir), unified_catalog(spark, tables_dir))
 
+
+
+def flatten_appstore_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read saved responses with the declared schema, write the flattened app rows, return them."""
+    responses = appstore.read_responses_parquet(spark, tables.table_path(tables_dir, tables.APPSTORE_RESPONSES))
+    path = sinks.write_table(appstore.flatten_responses(responses), f"{run_dir(spark, 'appstore_apps')}/apps")
+    return spark.read.parquet(path)

@@ -35,3 +35,22 @@ def truncate_to_long(c: str | Column) -> Column:
 def sum_or_zero(c: str | Column, data_type: str) -> Column:
     """Sum ignoring nulls; 0 when every value is null."""
     return F.coalesce(F.sum(_col(c)), F.lit(0)).cast(data_type)
+
+
+# Decimal type for exact means: 26 integer digits and 12 decimals.
+EXACT_DECIMAL = "decimal(38,12)"
+
+
+def exact_mean(c: str | Column) -> Column:
+    """Mean of a double column summed as exact decimals (12 decimals), independent of row order."""
+    return F.avg(_col(c).try_cast(EXACT_DECIMAL))
+
+
+def rounded_mean(c: str | Column, digits: int = 2) -> Column:
+    """Mean rounded half to even at ``digits`` decimals, exactly.
+
+    Summing doubles depends on the order of rows, so a mean that lies on a
+    rounding tie (5.905 for 5.90 and 5.91) could round either way; the exact
+    decimal mean always rounds to even (5.90).
+    """
+    return F.bround(exact_mean(c), digits).cast("double")

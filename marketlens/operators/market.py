@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import bands as B
-from marketlens.functions.numeric import round_half_even
+from marketlens.functions.numeric import exact_mean, round_half_even, rounded_mean
 from marketlens.functions.quantiles import exact_percentiles
 from marketlens.functions.ranking import rank_all, top_k, top_k_per_group
 from marketlens.functions.stats import attach, pct
@@ -39,7 +39,7 @@ def platform_distribution(unified: DataFrame) -> DataFrame:
 def platform_ratings(unified: DataFrame) -> DataFrame:
     """Mean rating (3 dp) and number of ratings per platform."""
     return unified.groupBy("platform").agg(
-        round_half_even(F.avg("rating"), 3).alias("mean_rating"), F.count("rating").alias("rating_count")
+        rounded_mean("rating", 3).alias("mean_rating"), F.count("rating").alias("rating_count")
     )
 
 
@@ -48,7 +48,7 @@ def platform_prices(unified: DataFrame) -> DataFrame:
     return (
         unified.where(F.col("type").isNotNull())
         .groupBy("platform", "type")
-        .agg(round_half_even(F.avg("price_usd"), 2).alias("mean_price"), F.count("price_usd").alias("price_count"))
+        .agg(rounded_mean("price_usd", 2).alias("mean_price"), F.count("price_usd").alias("price_count"))
     )
 
 
@@ -90,12 +90,12 @@ def category_performance(unified: DataFrame, min_rows: int = 5) -> DataFrame:
         base.groupBy("category")
         .agg(
             F.count(F.lit(1)).alias("_rows"),
-            F.avg("rating").alias("avg_rating"),
+            rounded_mean("rating").alias("avg_rating"),
             F.count("rating").alias("app_count"),
-            F.avg("review_count").alias("avg_reviews"),
-            F.avg("price_usd").alias("avg_price"),
+            rounded_mean("review_count").alias("avg_reviews"),
+            rounded_mean("price_usd").alias("avg_price"),
             F.max("price_usd").alias("max_price"),
-            F.avg("size_mb").alias("avg_size_mb"),
+            rounded_mean("size_mb").alias("avg_size_mb"),
         )
         .where(F.col("_rows") >= min_rows)
     )
@@ -103,13 +103,13 @@ def category_performance(unified: DataFrame, min_rows: int = 5) -> DataFrame:
     joined = per.join(medians, on="category", how="left")
     rounded = joined.select(
         "category",
-        round_half_even("avg_rating").alias("avg_rating"),
+        "avg_rating",
         "app_count",
-        round_half_even("avg_reviews").alias("avg_reviews"),
+        "avg_reviews",
         round_half_even("median_reviews").alias("median_reviews"),
-        round_half_even("avg_price").alias("avg_price"),
+        "avg_price",
         round_half_even("max_price").alias("max_price"),
-        round_half_even("avg_size_mb").alias("avg_size_mb"),
+        "avg_size_mb",
     )
     return rank_all(rounded, [F.col("avg_rating").desc_nulls_last(), F.col("category").asc()])
 
@@ -140,10 +140,10 @@ def market_opportunities(unified: DataFrame, min_apps: int = 5, max_apps: int =
         unified.where(F.col("category").isNotNull())
         .groupBy("category")
         .agg(
-            round_half_even(F.avg("rating")).alias("avg_rating"),
+            rounded_mean("rating").alias("avg_rating"),
             F.count("rating").alias("app_count"),
-            round_half_even(F.avg("review_count")).alias("avg_reviews"),
-            round_half_even(F.avg("price_usd")).alias("avg_price"),
+            rounded_mean("review_count").alias("avg_reviews"),
+            rounded_mean("price_usd").alias("avg_price"),
         )
     )
     scored = per.select(
@@ -192,11 +192,11 @@ def category_paid_prices(unified: DataFrame, min_paid: int = 3, k: int = 10) ->
     per = (
         unified.where((F.col("price_usd") > 0) & F.col("category").isNotNull())
         .groupBy("category")
-        .agg(F.avg("price_usd").alias("_mean"), F.count(F.lit(1)).alias("paid_apps"))
+        .agg(exact_mean("price_usd").alias("_mean"), F.count(F.lit(1)).alias("paid_apps"))
         .where(F.col("paid_apps") >= min_paid)
     )
     return top_k(per, [F.col("_mean").desc(), F.col("category").asc()], k).select(
-        "category", round_half_even("_mean").alias("mean_price"), "paid_apps", "rank"
+        "category", F.bround("_mean", 2).cast("double").alias("mean_price"), "paid_apps", "rank"
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import bands as B
-from marketlens.functions.numeric import round_half_even
+from marketlens.functions.numeric import exact_mean
 from marketlens.functions.quantiles import exact_percentiles
 from marketlens.functions.ranking import rank_all, top_k
 from marketlens.functions.stats import attach, describe, describe_column, long_form, pct
@@ -33,12 +33,12 @@ def category_ratings(cleaned: DataFrame, min_ratings: int = 10) -> DataFrame:
     per = (
         cleaned.where(F.col("category").isNotNull())
         .groupBy("category")
-        .agg(F.avg("rating").alias("_mean"), F.count("rating").alias("rating_count"))
+        .agg(exact_mean("rating").alias("_mean"), F.count("rating").alias("rating_count"))
         .where(F.col("rating_count") >= min_ratings)
     )
     ranked = rank_all(per, [F.col("_mean").desc(), F.col("category").asc()])
     return ranked.select(
-        "category", round_half_even("_mean", 2).alias("mean_rating"), "rating_count", "rank"
+        "category", F.bround("_mean", 2).cast("double").alias("mean_rating"), "rating_count", "rank"
     )
 
 

@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # CSV dialect shared by writer and reader: quotes are doubled inside quoted
-# values (RFC 4180), and quoted values may span lines.
+# values (RFC 4180), quoted values may span lines, and spaces around values
+# are kept (Spark trims them on write by default).
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 

@@ -1,0 +1,29 @@
+"""Every job with reference SQL returns the same rows as DuckDB over the same tables (sf0.01)."""
+
+import pytest
+
+from marketlens.plans import campaign, market, reports, store
+from marketlens.reference_sql import ORACLE_SQL
+from tests.compare import data_dir, duckdb_rows, same_rows
+
+# Jobs whose function name differs from the query name.
+RENAMED = {"funnel_metrics": campaign.funnel_metrics_table, "seo_metrics": campaign.seo_metrics_table}
+
+
+def job(name):
+    if name in RENAMED:
+        return RENAMED[name]
+    for module in (store, market, campaign, reports):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_matches_reference_sql(spark, name):
+    folder = data_dir("sf0.01")
+    df = job(name)(spark, folder)
+    got = df.collect()
+    cols, want = duckdb_rows(ORACLE_SQL[name], folder)
+    problem = same_rows(df.columns, got, cols, want)
+    assert problem is None, problem

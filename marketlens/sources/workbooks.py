@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,5 +180,21 @@ def read_workbooks(spark: SparkSession, path: str, schema: T.StructType, glob: s
     for field in schema.fields:
         if field.name == "source_file":
             continue
-        cols.append(F.col("cells")[field.name].try_cast(field.dataType).alias(field.name))
+        cols.append(typed_cell(F.col("cells")[field.name], field.dataType).alias(field.name))
     return cells.select(*cols)
+
+
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def typed_cell(text: Column, data_type: T.DataType) -> Column:
+    """Cell text as ``data_type``, null when it does not read as one.
+
+    Spreadsheets store every number as a double, so an integer column also
+    accepts integral numbers written with a fraction or exponent ('16816.0').
+    """
+    if not isinstance(data_type, _INTEGRAL):
+        return text.try_cast(data_type)
+    number = text.try_cast("double")
+    integral = F.when(number == F.floor(number), number.try_cast(data_type))
+    return F.coalesce(text.try_cast(data_type), integral)

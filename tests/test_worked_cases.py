@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions import parsing
 from marketlens.functions.bands import SIZE_BANDS, STORE_PRICE_BANDS, UNIFIED_PRICE_BANDS, band_label
@@ -174,3 +175,13 @@ def test_store_analyses_on_a_degenerate_catalog(spark):
     assert store.category_counts(empty).count() == 0
     bands = store.price_bands_store(empty).collect()
     assert [r.apps for r in bands] == [0] * len(STORE_PRICE_BANDS)
+
+
+def test_workbook_cells_keep_whole_numbers(spark):
+    from marketlens.sources.workbooks import typed_cell
+
+    df = one_column(spark, ["16816", "16816.0", "1.6816E4", "2.5", "", None, "x"])
+    got = {r.x: r.y for r in df.select("x", typed_cell(F.col("x"), T.LongType()).alias("y")).collect()}
+    assert got == {"16816": 16816, "16816.0": 16816, "1.6816E4": 16816, "2.5": None, "": None, None: None, "x": None}
+    doubles = {r.x: r.y for r in df.select("x", typed_cell(F.col("x"), T.DoubleType()).alias("y")).collect()}
+    assert doubles["2.5"] == 2.5 and doubles["16816.0"] == 16816.0

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numeric import truncate_to_long
 from marketlens.operators import creative, funnel, profiling, roles, rules, seo
 from marketlens.plans import reporting
+from marketlens.plans.inputs import staged
 from marketlens.session import run_dir
 from marketlens.sources import sinks, tables
 
@@ -102,7 +103,7 @@ def traffic_potential_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def funnel_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.funnel_recommendations(funnel_metrics_table(spark, tables_dir))
+    return rules.funnel_recommendations(staged(spark, funnel_metrics_table(spark, tables_dir), "funnel_table"))
 
 
 def seo_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,8 +221,8 @@ def campaign_report(spark: SparkSession, tables_dir: str, report_time: str | Non
 def campaign_brief(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The aggregate brief of the campaign analysis, as one nested row."""
     rows = _rows(spark, tables_dir)
-    funnel_t = funnel_of(rows)
-    seo_t = seo_of(rows)
+    funnel_t = staged(spark, funnel_of(rows), "funnel_table")
+    seo_t = staged(spark, seo_of(rows), "seo_table")
     shape = rows.agg(F.count(F.lit(1)).alias("rows")).select(
         "rows", F.array(*[F.lit(c) for c in rows.columns]).alias("columns")
     )

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import catalog, distributions, market
-from marketlens.plans.inputs import store_catalog, store_unified_catalog, unified_catalog
+from marketlens.plans.inputs import (
+    staged_store_catalog, staged_unified_catalog, store_unified_catalog, unified_catalog,
+)
 from marketlens.session import run_dir
 from marketlens.sources import appstore, sinks, tables
 
@@ -48,11 +50,11 @@ def platform_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.category_performance(unified_catalog(spark, tables_dir))
+    return market.category_performance(staged_unified_catalog(spark, tables_dir))
 
 
 def market_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.market_opportunities(unified_catalog(spark, tables_dir))
+    return market.market_opportunities(staged_unified_catalog(spark, tables_dir))
 
 
 def type_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +74,7 @@ def category_paid_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.high_performers(unified_catalog(spark, tables_dir))
+    return market.high_performers(staged_unified_catalog(spark, tables_dir))
 
 
 def high_performers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,11 +82,11 @@ def high_performers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_performer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.high_performer_profile(market.high_performers(unified_catalog(spark, tables_dir)))
+    return market.high_performer_profile(market.high_performers(staged_unified_catalog(spark, tables_dir)))
 
 
 def high_performer_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.high_performer_categories(market.high_performers(unified_catalog(spark, tables_dir)))
+    return market.high_performer_categories(market.high_performers(staged_unified_catalog(spark, tables_dir)))
 
 
 def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,19 +110,19 @@ def top_categories_per_platform(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def top_engagement_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.top_engagement_categories(market.category_performance(unified_catalog(spark, tables_dir)))
+    return market.top_engagement_categories(market.category_performance(staged_unified_catalog(spark, tables_dir)))
 
 
 def size_histogram_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distributions.size_histogram_trimmed(unified_catalog(spark, tables_dir))
+    return distributions.size_histogram_trimmed(staged_unified_catalog(spark, tables_dir))
 
 
 def rating_box_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distributions.rating_box_by_platform(unified_catalog(spark, tables_dir))
+    return distributions.rating_box_by_platform(staged_unified_catalog(spark, tables_dir))
 
 
 def price_box_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distributions.price_box_by_category(unified_catalog(spark, tables_dir))
+    return distributions.price_box_by_category(staged_unified_catalog(spark, tables_dir))
 
 
 def rating_review_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
@@ -129,7 +131,7 @@ def rating_review_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -
 
 def paid_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Describe of paid prices in the one-store and in the unified catalog."""
-    return distributions.paid_price_stats(store_catalog(spark, tables_dir), unified_catalog(spark, tables_dir))
+    return distributions.paid_price_stats(staged_store_catalog(spark, tables_dir), staged_unified_catalog(spark, tables_dir))
 
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.quantiles import exact_percentiles
 from marketlens.operators import catalog, cleaning, market, profiling, rules, store
 from marketlens.plans import reporting
-from marketlens.plans.inputs import store_catalog, unified_catalog, unified_play_catalog
+from marketlens.plans.inputs import staged_store_catalog, staged_unified_catalog, store_catalog
 from marketlens.session import run_dir
 from marketlens.sources import sinks, tables
 
@@ -41,7 +41,7 @@ def store_figures(cleaned: DataFrame) -> DataFrame:
 
 def key_insights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five headline statements about the store catalog."""
-    return rules.key_insights(store_figures(store_catalog(spark, tables_dir)))
+    return rules.key_insights(store_figures(staged_store_catalog(spark, tables_dir)))
 
 
 def _has_results(responses: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def store_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.market_recommendations(unified_catalog(spark, tables_dir))
+    return rules.market_recommendations(staged_unified_catalog(spark, tables_dir))
 
 
 def _store_report(cleaned: DataFrame, figures: DataFrame) -> DataFrame:
@@ -143,8 +143,7 @@ def market_report(spark: SparkSession, tables_dir: str, report_time: str | None
 
 def store_brief(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The aggregate brief of the one-store analysis, as one nested row."""
-    raw = tables.play_apps(spark, tables_dir)
-    cleaned = cleaning.clean_play_catalog(raw)
+    cleaned = staged_store_catalog(spark, tables_dir)
     shape = cleaned.agg(F.count(F.lit(1)).alias("rows")).select(
         "rows", F.array(*[F.lit(c) for c in cleaned.columns]).alias("columns")
     )
@@ -161,7 +160,7 @@ def store_brief(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_brief(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The aggregate brief of the cross-platform analysis, as one nested row."""
-    unified = catalog.unify_catalogs(unified_play_catalog(spark, tables_dir), tables.appstore_responses(spark, tables_dir))
+    unified = staged_unified_catalog(spark, tables_dir)
     return reporting.combine(
         reporting.listing(market.platform_distribution(unified), "platforms", "platform"),
         reporting.listing(market.platform_ratings(unified), "platform_ratings", "platform"),

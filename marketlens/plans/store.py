@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import cleaning, profiling, store
-from marketlens.plans.inputs import store_catalog
+from marketlens.plans.inputs import staged_store_catalog, store_catalog
 from marketlens.session import run_dir
 from marketlens.sources import sinks, tables
 
@@ -90,7 +90,7 @@ def profile_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profiling.profile_columns(store_catalog(spark, tables_dir))
+    return profiling.profile_columns(staged_store_catalog(spark, tables_dir))
 
 
 def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def category_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.rating_review_stats(store_catalog(spark, tables_dir))
+    return store.rating_review_stats(staged_store_catalog(spark, tables_dir))
 
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def price_bands_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.size_stats(store_catalog(spark, tables_dir))
+    return store.size_stats(staged_store_catalog(spark, tables_dir))
 
 
 def size_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,11 +134,11 @@ def pricing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.quality_summary(store_catalog(spark, tables_dir))
+    return store.quality_summary(staged_store_catalog(spark, tables_dir))
 
 
 def engagement_size_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.engagement_size_summary(store_catalog(spark, tables_dir))
+    return store.engagement_size_summary(staged_store_catalog(spark, tables_dir))
 
 
 def top_rated_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,4 +146,4 @@ def top_rated_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.catalog_histograms(store_catalog(spark, tables_dir))
+    return store.catalog_histograms(staged_store_catalog(spark, tables_dir))

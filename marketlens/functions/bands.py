@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.joins import join_on_keys
+
 # Price bands of the one-store analysis: upper edges (right-closed) and labels.
 STORE_PRICE_BANDS = ((1.0, "$0-1"), (5.0, "$1-5"), (10.0, "$5-10"), (20.0, "$10-20"), (None, "$20+"))
 # Price bands of the cross-platform analysis.
@@ -88,7 +90,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
         return F.col("_h_a") + i * (F.col("_h_b") - F.col("_h_a")) / F.lit(n)
 
     # The range table has one row per group; a single global row is broadcast.
-    joined = data.join(ranges if out_keys else F.broadcast(ranges), on=by, how="inner")
+    joined = join_on_keys(data, ranges if out_keys else F.broadcast(ranges), by)
     guess = F.floor((F.col("_h_v") - F.col("_h_a")) / (F.col("_h_b") - F.col("_h_a")) * F.lit(n))
     guess = F.least(F.greatest(guess, F.lit(0)), F.lit(bins - 1)).cast("int")
     joined = joined.withColumn("_h_k", guess)
@@ -104,7 +106,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
         .agg(F.count(F.lit(1)).alias("count"))
     )
     all_bins = ranges.select(*by, "_h_a", "_h_b", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("_h_k"))
-    return all_bins.join(counted, on=[*by, "_h_k"], how="left").select(
+    return join_on_keys(all_bins, counted, [*by, "_h_k"], how="left").select(
         *out_keys,
         (F.col("_h_k") + 1).cast("int").alias("bin"),
         edge(F.col("_h_k")).alias("lower"),

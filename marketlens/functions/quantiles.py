@@ -25,6 +25,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.joins import join_on_keys
+
 _V, _C, _B, _G = "_q_value", "_q_count", "_q_bucket", "_q_group"
 _BT, _OFF, _N, _CUM, _LO, _HI = "_q_btotal", "_q_offset", "_q_n", "_q_cum", "_q_lo", "_q_hi"
 
@@ -61,7 +63,7 @@ def ranked_values(df: DataFrame, value: str | Column, by: Sequence[str] = (), re
     )
     running = Window.partitionBy(*keys, _B).orderBy(_V).rowsBetween(Window.unboundedPreceding, 0)
     local = counts.withColumn(_CUM, F.sum(_C).over(running))
-    ranked = local.join(totals, on=[*keys, _B], how="inner")
+    ranked = join_on_keys(local, totals, [*keys, _B])
     ranked = ranked.withColumn(_HI, F.col(_CUM) + F.col(_OFF)).withColumn(_LO, F.col(_HI) - F.col(_C))
     return ranked.select(*keys, _V, _C, _LO, _HI, _N)
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.quantiles import exact_percentiles
+from marketlens.functions.joins import join_on_keys
 
 DESCRIBE_COLUMNS = ("count", "mean", "std", "min", "p25", "p50", "p75", "max")
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -58,7 +59,7 @@ def describe(long_df: DataFrame, by: Sequence[str], value_col: str = "value") ->
     )
     quarts = exact_percentiles(clean, value_col, QUARTILES, by=by)
     if by:
-        joined = moments.join(quarts, on=by, how="left")
+        joined = join_on_keys(moments, quarts, by, how="left")
     else:
         joined = attach(moments, quarts)
     return joined.select(*by, *[F.col(c) for c in DESCRIBE_COLUMNS])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import bands as B
+from marketlens.functions.joins import join_on_keys
 from marketlens.functions.quantiles import exact_percentiles
 from marketlens.functions.stats import DESCRIBE_COLUMNS, attach, describe
 
@@ -39,14 +40,14 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], few_groups: bool = T
         (F.col("q3") + F.lit(WHISKER_IQR) * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
     values = data.groupBy(*by, "_bx_v").agg(F.count(F.lit(1)).alias("_c"))
-    joined = values.join(F.broadcast(fences) if few_groups else fences, on=by, how="inner")
+    joined = join_on_keys(values, F.broadcast(fences) if few_groups else fences, by)
     x = F.col("_bx_v")
     whiskers = joined.groupBy(*by).agg(
         F.min(F.when(x >= F.col("_lo"), x)).alias("whisker_low"),
         F.max(F.when(x <= F.col("_hi"), x)).alias("whisker_high"),
         F.coalesce(F.sum(F.when((x < F.col("_lo")) | (x > F.col("_hi")), F.col("_c"))), F.lit(0)).alias("outliers"),
     )
-    return fences.join(whiskers, on=by, how="inner").select(
+    return join_on_keys(fences, whiskers, by).select(
         *by, F.col("n").cast("bigint"), "q1", "median", "q3", "whisker_low", "whisker_high",
         F.col("outliers").cast("bigint"),
     )

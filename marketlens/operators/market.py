@@ -2,9 +2,10 @@
 
 Inputs are the twelve-column unified catalog (``catalog.unify_catalogs``)
 unless stated. Statistics over the whole catalog (totals, the review
-percentile of high performers, min and max for scaling) are one-row
-aggregates attached with a broadcast of that one row, never unpartitioned
-windows over the data.
+percentile of high performers) are one-row aggregates attached with a
+broadcast of that one row, never unpartitioned windows over the data. Only
+per-category tables, whose size does not grow with the data, are scaled or
+ranked with whole-table windows.
 """
 
 from __future__ import annotations
@@ -114,18 +115,22 @@ def category_performance(unified: DataFrame, min_rows: int = 5) -> DataFrame:
     return rank_all(rounded, [F.col("avg_rating").desc_nulls_last(), F.col("category").asc()])
 
 
-def _min_max_scale(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Scale each column to [0, 1] over all rows where it is non-null; a constant column is 0."""
-    aggs = []
-    for c in columns:
-        aggs += [F.min(c).alias(f"_min_{c}"), F.max(c).alias(f"_max_{c}")]
-    scaled = attach(df, df.agg(*aggs))
+def _min_max_scale(per_category: DataFrame, columns: list[str]) -> DataFrame:
+    """Scale each column to [0, 1] over all rows where it is non-null; a constant column is 0.
+
+    The input has one row per category, a set that does not grow with the
+    data, so the minimum and maximum are taken over a whole-table window in
+    one pass instead of joining a separate aggregate back (which would
+    compute the per-category table twice).
+    """
+    whole = Window.partitionBy()
+    out = per_category
     for c in columns:
-        lo, hi = F.col(f"_min_{c}"), F.col(f"_max_{c}")
-        scaled = scaled.withColumn(
+        lo, hi = F.min(c).over(whole), F.max(c).over(whole)
+        out = out.withColumn(
             c, F.when(F.col(c).isNull(), None).when(hi == lo, F.lit(0.0)).otherwise((F.col(c) - lo) / (hi - lo))
         )
-    return scaled.drop(*[f"_min_{c}" for c in columns], *[f"_max_{c}" for c in columns])
+    return out
 
 
 def market_opportunities(unified: DataFrame, min_apps: int = 5, max_apps: int = 100) -> DataFrame:

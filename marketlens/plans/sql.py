@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) stating what each query returns.
+"""What the jobs return, stated in SQL (DuckDB dialect).
 
-These statements are an independent, single-machine restatement of the jobs,
-used by the tests to check the Spark results. Each reads the input tables as
+These statements are an independent, single-machine restatement of the jobs
+of this package, used by the tests to check the Spark results. Each reads the input tables as
 views named ``play_apps``, ``appstore_responses`` and ``campaign_rows``.
 Floating literals are written with an exponent so that DuckDB computes in
 doubles, as Spark does.
@@ -673,8 +673,8 @@ SELECT (SELECT count(*) FROM {_F}) AS segments,
        (SELECT arg_min(category, (-opportunity_score, category)) FROM {_S}) AS top_seo_category
 """
 
-# Query name -> reference SQL, for every query whose result SQL can state in full.
-ORACLE_SQL = {
+# Job name -> its SQL, for every job whose result SQL can state in full.
+SQL_BY_JOB = {
     "dedup_rows": DEDUP_ROWS,
     "filter_valid_rating": FILTER_VALID_RATING,
     "clean_size_store": CLEAN_SIZE_STORE,

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference result as multisets of rows.
+"""Comparing a Spark result with a DuckDB result as multisets of rows.
 
 Values are compared after normalisation: nested rows become dicts, floats
 are compared with a small relative tolerance, and NaN counts as null.

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force pandas versions at sf0.01.
+"""Jobs that SQL cannot state in full, checked against brute-force pandas versions at sf0.01.
 
 The funnel, search, catalog and unified tables these jobs start from are
 themselves checked against DuckDB elsewhere; here they are collected (they

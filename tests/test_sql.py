@@ -1,9 +1,9 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables (sf0.01)."""
+"""Every job stated in SQL returns the same rows as that SQL run by DuckDB over the same tables (sf0.01)."""
 
 import pytest
 
 from marketlens.plans import campaign, market, reports, store
-from marketlens.reference_sql import ORACLE_SQL
+from marketlens.plans.sql import SQL_BY_JOB
 from tests.compare import data_dir, duckdb_rows, same_rows
 
 # Jobs whose function name differs from the query name.
@@ -19,11 +19,11 @@ def job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, name):
+@pytest.mark.parametrize("name", sorted(SQL_BY_JOB))
+def test_matches_its_sql(spark, name):
     folder = data_dir("sf0.01")
     df = job(name)(spark, folder)
     got = df.collect()
-    cols, want = duckdb_rows(ORACLE_SQL[name], folder)
+    cols, want = duckdb_rows(SQL_BY_JOB[name], folder)
     problem = same_rows(df.columns, got, cols, want)
     assert problem is None, problem

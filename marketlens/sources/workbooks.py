@@ -1,7 +1,7 @@
 """Campaign workbooks: the first sheet of many ``.xlsx`` files as one table.
 
 Spark has no spreadsheet reader, so files are read with the ``binaryFile``
-source, spread over tasks by path, and decoded on the executors with
+source and decoded on the executors, in the scan's own tasks, with
 ``mapInPandas`` (the standard ``zipfile`` and ``xml.etree`` modules; an
 ``.xlsx`` file is a zip of XML parts). Each task decodes whole files, so the
 work is parallel per file. Every data line becomes one row holding the file
@@ -165,9 +165,12 @@ def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") ->
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
     )
-    # Spread whole files over tasks so that decoding runs in parallel per file.
-    spread = files.select("path", "content").repartition(F.col("path"))
-    return spread.mapInPandas(_decode_batches, RAW_SCHEMA)
+    # Decode on the scan's own partitions: the binary-file source never splits
+    # a file and spreads files over at least as many partitions as there are
+    # cores, so decoding runs in parallel with no shuffle of file contents (a
+    # shuffle would also let adaptive execution merge small partitions into
+    # a single decoding task).
+    return files.select("path", "content").mapInPandas(_decode_batches, RAW_SCHEMA)
 
 
 def read_workbooks(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.xlsx") -> DataFrame:

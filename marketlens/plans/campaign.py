@@ -30,8 +30,9 @@ def funnel_of(rows: DataFrame) -> DataFrame:
 
 
 def seo_of(rows: DataFrame) -> DataFrame:
-    """The search table of a campaign table."""
-    return seo.seo_table(roles.conform_seo_columns(rows))
+    """The search table of a campaign table; empty (with its full schema) when no search column is found."""
+    table = seo.seo_table(roles.conform_seo_columns(rows))
+    return table if roles.has_seo_roles(rows) else table.where(F.lit(False))
 
 
 def funnel_metrics_table(spark: SparkSession, tables_dir: str) -> DataFrame:

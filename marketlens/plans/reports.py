@@ -106,7 +106,7 @@ def market_figures(unified: DataFrame) -> DataFrame:
     """The market report's headline figures as one row."""
     performers = market.high_performers(unified).agg(F.count(F.lit(1)).alias("high_performers"))
     extra = unified.agg(
-        (F.lit(100.0) * F.count_if(F.col("type") == "Free") / F.count(F.lit(1))).alias("pct_free"),
+        F.try_divide(F.lit(100.0) * F.count_if(F.col("type") == "Free"), F.count(F.lit(1))).alias("pct_free"),
         F.count_if(F.col("price_usd") > 0).alias("paid_apps"),
     )
     top = market.market_opportunities(unified).where(F.col("rank") == 1).select(F.col("category").alias("top_opportunity"))

@@ -82,7 +82,15 @@ def test_narrow_results(spark, narrow_dir):
     assert {r.source: r["count"] for r in market_plans.paid_price_stats(spark, narrow_dir).collect()} == {
         "store": 0, "unified": 0,
     }
-    assert campaign.seo_metrics_table(spark, narrow_dir).count() == 0
+    # Only the clicks column is left of the search roles: the table is keyed by the
+    # first text column (the campaign) and every other search figure is 0.
+    seo_rows = campaign.seo_metrics_table(spark, narrow_dir).collect()
+    segments = tables.campaign_rows(spark, narrow_dir).select("campaign").distinct().count()
+    assert len(seo_rows) == segments > 0
+    assert all(r.total_search_volume == 0 and r.avg_position == 0.0 and r.opportunity_score == 0.0 for r in seo_rows)
+    assert sum(r.total_clicks for r in seo_rows) == tables.campaign_rows(spark, narrow_dir).agg({"clicks": "sum"}).first()[0]
+    no_search = tables.campaign_rows(spark, narrow_dir).drop("clicks")
+    assert campaign.seo_of(no_search).count() == 0
     assert campaign.funnel_metrics_table(spark, narrow_dir).count() > 0
     unified = market_plans.platform_distribution(spark, narrow_dir).collect()
     assert [(r.platform, r.apps) for r in unified] == [("Google Play", 3)]

@@ -118,3 +118,44 @@ def rating_review_sample(unified: DataFrame, k: int = 1000, seed: int = 42) -> D
     exploded = grouped.select(*cols, F.explode(keys).alias("_key"))
     order = [F.col("_key").asc()] + [F.col(c).asc_nulls_last() for c in cols]
     return exploded.orderBy(*order).limit(k).select(*cols)
+
+
+# Rating histogram per category: bins of 0.5 from 1 to 5, the last one closed.
+RATING_BIN_WIDTH = 0.5
+RATING_LOW, RATING_HIGH = 1.0, 5.0
+
+
+def category_rating_histogram(cleaned: DataFrame) -> DataFrame:
+    """Apps per category in each 0.5-wide rating bin from 1 to 5, empty bins included.
+
+    Bin i (1-based) holds ratings in [1 + (i-1)/2, 1 + i/2); the last bin
+    also holds 5. Doubling a rating is exact in binary floating point, so
+    ``floor(2 * rating)`` puts every bin edge in its upper bin. One grouped
+    aggregate counts every bin at once per category; the eight counts are
+    then exploded into rows, so empty bins appear without joining the
+    categories to a list of bins. ``share`` is the percent of the category's
+    rated apps.
+    """
+    bins = int((RATING_HIGH - RATING_LOW) / RATING_BIN_WIDTH)
+    rating = F.col("rating").cast("double")
+    rated = cleaned.where(rating.between(RATING_LOW, RATING_HIGH) & F.col("category").isNotNull())
+    index = F.least(F.floor(rating / F.lit(RATING_BIN_WIDTH)) - F.lit(int(RATING_LOW / RATING_BIN_WIDTH)), F.lit(bins - 1))
+    binned = rated.select("category", (index + 1).cast("int").alias("_bin"))
+    per = binned.groupBy("category").agg(
+        F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(F.col("_bin") == b).alias(f"_b{b}") for b in range(1, bins + 1)],
+    )
+    cells = F.array(*[
+        F.struct(
+            F.lit(b).alias("bin"),
+            F.lit(RATING_LOW + (b - 1) * RATING_BIN_WIDTH).alias("lower"),
+            F.lit(RATING_LOW + b * RATING_BIN_WIDTH).alias("upper"),
+            F.col(f"_b{b}").alias("apps"),
+        )
+        for b in range(1, bins + 1)
+    ])
+    rows = per.select("category", "_n", F.inline(cells))
+    return rows.select(
+        "category", "bin", "lower", "upper", F.col("apps").cast("bigint").alias("apps"),
+        (F.lit(100.0) * F.col("apps") / F.col("_n")).alias("share"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import guarded_ratio, sum_or_zero
@@ -159,3 +159,36 @@ def metric_percentiles(metrics: DataFrame, probs: dict[str, tuple[str, float]])
         part = exact_percentiles(metrics, column, {name: p})
         out = part if out is None else attach(out, part)
     return out
+
+
+# Length of the trailing window of the daily trend, in calendar days.
+TREND_DAYS = 7
+
+
+def segment_daily_trend(conformed: DataFrame, days: int = TREND_DAYS) -> DataFrame:
+    """Per segment and report date: spend, revenue and ROAS, with trailing ``days``-day figures.
+
+    ``conformed`` is the funnel projection with ``report_date`` kept. Daily
+    totals are one grouped aggregate (combined map-side, so a hot segment is
+    one row per task and date before the shuffle); the trailing window then
+    runs over at most one row per segment and calendar day. The moving
+    averages divide the window's sums by ``days``: a day without rows spent
+    and earned nothing. ``roas_7d`` is the window's revenue over its spend,
+    0 unless that spend is > 0, like the daily ``roas``.
+    """
+    daily = (
+        conformed.where(F.col("segment").isNotNull() & F.col("report_date").isNotNull())
+        .groupBy("segment", "report_date")
+        .agg(sum_or_zero("spend", "double").alias("spend"), sum_or_zero("revenue", "double").alias("revenue"))
+    )
+    trailing = (
+        Window.partitionBy("segment").orderBy(F.unix_date(F.col("report_date"))).rangeBetween(-(days - 1), 0)
+    )
+    spend_w, revenue_w = F.sum("spend").over(trailing), F.sum("revenue").over(trailing)
+    return daily.select(
+        "segment", "report_date", "spend", "revenue",
+        guarded_ratio("revenue", "spend").alias("roas"),
+        (spend_w / F.lit(float(days))).alias("spend_7d_avg"),
+        (revenue_w / F.lit(float(days))).alias("revenue_7d_avg"),
+        guarded_ratio(revenue_w, spend_w).alias("roas_7d"),
+    )

@@ -313,3 +313,31 @@ def high_performer_categories(performers: DataFrame, k: int = 5) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("apps"))
     )
     return top_k(counts, [F.col("apps").desc(), F.col("category").asc()], k).select("rank", "category", "apps")
+
+
+def developer_portfolio(unified: DataFrame) -> DataFrame:
+    """Per developer: apps on each store, platforms and categories covered, mean rating, reviews.
+
+    One grouped aggregate with map-side combining, so a developer holding a
+    large share of the catalog is combined in every task before the shuffle;
+    the distinct category count is planned as a (developer, category)
+    aggregate first. The mean rating is over rated apps (rating > 0: the
+    second store reports an unrated app as 0), exact and rounded half to
+    even at 2 decimals; null when no app is rated.
+    """
+    rated = F.when(F.col("rating") > 0, F.col("rating"))
+    play = F.count_if(F.col("platform") == GOOGLE_PLAY)
+    appstore = F.count_if(F.col("platform") == APP_STORE)
+    per = unified.where(F.col("developer").isNotNull()).groupBy("developer").agg(
+        F.count(F.lit(1)).alias("apps"),
+        play.alias("play_apps"),
+        appstore.alias("appstore_apps"),
+        F.count_distinct("category").alias("categories"),
+        rounded_mean(rated).alias("mean_rating"),
+        F.coalesce(F.sum("review_count"), F.lit(0)).cast("bigint").alias("total_reviews"),
+    )
+    platforms = (F.col("play_apps") > 0).cast("int") + (F.col("appstore_apps") > 0).cast("int")
+    return per.select(
+        "developer", "apps", "play_apps", "appstore_apps", platforms.alias("platforms"),
+        "categories", "mean_rating", "total_reviews",
+    )

@@ -67,6 +67,11 @@ def funnel_metric_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.funnel_metric_matrix(funnel_metrics_table(spark, tables_dir))
 
 
+def segment_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per segment and report date: spend, revenue and ROAS with trailing 7-day figures."""
+    return funnel.segment_daily_trend(roles.conform_funnel_columns(_rows(spark, tables_dir), keep=("report_date",)))
+
+
 def segments_by_roas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.segments_by_roas(funnel_metrics_table(spark, tables_dir))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import catalog, distributions, market
+from marketlens.operators import catalog, distributions, market, search_terms
 from marketlens.plans.inputs import (
     staged_store_catalog, staged_unified_catalog, store_unified_catalog, unified_catalog,
 )
@@ -140,3 +140,13 @@ def flatten_appstore_responses(spark: SparkSession, tables_dir: str) -> DataFram
     responses = appstore.read_responses_parquet(spark, tables.table_path(tables_dir, tables.APPSTORE_RESPONSES))
     path = sinks.write_table(appstore.flatten_responses(responses), f"{run_dir(spark, 'appstore_apps')}/apps")
     return spark.read.parquet(path)
+
+
+def developer_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per developer across both stores: apps, platforms, categories, mean rating and reviews."""
+    return market.developer_portfolio(unified_catalog(spark, tables_dir))
+
+
+def search_term_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per search term and country: responses, empty share, results and distinct apps found."""
+    return search_terms.search_term_coverage(tables.appstore_responses(spark, tables_dir))

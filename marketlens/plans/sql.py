@@ -674,6 +674,53 @@ SELECT (SELECT count(*) FROM {_F}) AS segments,
 """
 
 # Job name -> its SQL, for every job whose result SQL can state in full.
+# Per developer across both stores; the mean rating is over rated apps (rating > 0).
+DEVELOPER_PORTFOLIO = f"""
+SELECT developer, count(*) AS apps, count(*) FILTER (WHERE platform = 'Google Play') AS play_apps,
+       count(*) FILTER (WHERE platform = 'App Store') AS appstore_apps, count(DISTINCT platform)::INT AS platforms,
+       count(DISTINCT category) AS categories, {_rmean('CASE WHEN rating > 0 THEN rating END')} AS mean_rating,
+       coalesce(sum(review_count), 0)::BIGINT AS total_reviews
+FROM {_U} WHERE developer IS NOT NULL GROUP BY developer
+"""
+
+# Apps per category in 0.5-wide rating bins from 1 to 5 (the last bin closed), empty bins included.
+CATEGORY_RATING_HISTOGRAM = f"""
+WITH b AS (SELECT category, least(floor(rating * 2e0)::INT - 2, 7) + 1 AS bin FROM {_C} WHERE category IS NOT NULL),
+     n AS (SELECT category, count(*) AS n FROM b GROUP BY category),
+     k AS (SELECT (range + 1)::INT AS bin FROM range(8))
+SELECT n.category, k.bin, 1e0 + (k.bin - 1) * 0.5e0 AS lower, 1e0 + k.bin * 0.5e0 AS upper,
+       count(b.bin) AS apps, 100e0 * count(b.bin) / n.n AS share
+FROM n CROSS JOIN k LEFT JOIN b ON b.category = n.category AND b.bin = k.bin
+GROUP BY n.category, k.bin, n.n
+"""
+
+# Per segment and report date, with sums over the trailing seven calendar days.
+SEGMENT_DAILY_TREND = f"""
+WITH d AS (
+  SELECT campaign AS segment, report_date, coalesce(sum(spend_usd), 0e0) AS spend, coalesce(sum(revenue_usd), 0e0) AS revenue
+  FROM campaign_rows WHERE campaign IS NOT NULL AND report_date IS NOT NULL GROUP BY campaign, report_date),
+w AS (
+  SELECT *, sum(spend) OVER t AS spend_w, sum(revenue) OVER t AS revenue_w FROM d
+  WINDOW t AS (PARTITION BY segment ORDER BY report_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW))
+SELECT segment, report_date, spend, revenue, {_ratio('revenue', 'spend')} AS roas, spend_w / 7e0 AS spend_7d_avg,
+       revenue_w / 7e0 AS revenue_7d_avg, {_ratio('revenue_w', 'spend_w')} AS roas_7d
+FROM w
+"""
+
+# Per search term and country over responses reduced to one row per response_id.
+SEARCH_TERM_COVERAGE = """
+WITH r AS (SELECT DISTINCT ON (response_id) response_id, search_term, country, results FROM appstore_responses),
+s AS (SELECT search_term, country, count(*) AS responses,
+             count(*) FILTER (WHERE coalesce(len(results), 0) = 0) AS empty_responses,
+             coalesce(sum(len(results)), 0)::BIGINT AS results
+      FROM r GROUP BY search_term, country),
+a AS (SELECT search_term, country, count(DISTINCT t.trackId) AS distinct_apps
+      FROM (SELECT search_term, country, unnest(results) AS t FROM r) GROUP BY search_term, country)
+SELECT s.search_term, s.country, s.responses, s.empty_responses, 100e0 * s.empty_responses / s.responses AS empty_share,
+       s.results, coalesce(a.distinct_apps, 0) AS distinct_apps
+FROM s LEFT JOIN a ON s.search_term IS NOT DISTINCT FROM a.search_term AND s.country IS NOT DISTINCT FROM a.country
+"""
+
 SQL_BY_JOB = {
     "dedup_rows": DEDUP_ROWS,
     "filter_valid_rating": FILTER_VALID_RATING,
@@ -751,4 +798,8 @@ SQL_BY_JOB = {
     "top_seo_opportunities": TOP_SEO_OPPORTUNITIES,
     "traffic_potential_share": TRAFFIC_POTENTIAL_SHARE,
     "campaign_report": CAMPAIGN_REPORT,
+    "developer_portfolio": DEVELOPER_PORTFOLIO,
+    "category_rating_histogram": CATEGORY_RATING_HISTOGRAM,
+    "segment_daily_trend": SEGMENT_DAILY_TREND,
+    "search_term_coverage": SEARCH_TERM_COVERAGE,
 }

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import cleaning, profiling, store
+from marketlens.operators import cleaning, distributions, profiling, store
 from marketlens.plans.inputs import staged_store_catalog, store_catalog
 from marketlens.session import run_dir
 from marketlens.sources import sinks, tables
@@ -147,3 +147,8 @@ def top_rated_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.catalog_histograms(staged_store_catalog(spark, tables_dir))
+
+
+def category_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apps per category in 0.5-wide rating bins, to compare rating shapes across categories."""
+    return distributions.category_rating_histogram(store_catalog(spark, tables_dir))

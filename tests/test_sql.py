@@ -1,4 +1,7 @@
-"""Every job stated in SQL returns the same rows as that SQL run by DuckDB over the same tables (sf0.01)."""
+"""Every job stated in SQL returns the same rows as that SQL run by DuckDB over the same tables.
+
+Both the sf0.01 tables and the odd tables (nulls, repeated rows and keys) are used.
+"""
 
 import pytest
 
@@ -19,9 +22,10 @@ def job(name):
     raise KeyError(name)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL_BY_JOB))
-def test_matches_its_sql(spark, name):
-    folder = data_dir("sf0.01")
+def test_matches_its_sql(spark, name, scale):
+    folder = data_dir(scale)
     df = job(name)(spark, folder)
     got = df.collect()
     cols, want = duckdb_rows(SQL_BY_JOB[name], folder)

@@ -185,3 +185,87 @@ def test_workbook_cells_keep_whole_numbers(spark):
     assert got == {"16816": 16816, "16816.0": 16816, "1.6816E4": 16816, "2.5": None, "": None, None: None, "x": None}
     doubles = {r.x: r.y for r in df.select("x", typed_cell(F.col("x"), T.DoubleType()).alias("y")).collect()}
     assert doubles["2.5"] == 2.5 and doubles["16816.0"] == 16816.0
+
+
+def test_segment_daily_trend_worked_case(spark):
+    import datetime as dt
+
+    from marketlens.operators.search_terms import search_term_coverage
+
+    d = dt.date
+    # Made-up campaign rows: two rows on one day, a gap longer than the window, a null segment.
+    rows = spark.createDataFrame(
+        [
+            ("a", d(2024, 1, 1), 10.0, 20.0), ("a", d(2024, 1, 1), 10.0, 0.0), ("a", d(2024, 1, 7), 0.0, 7.0),
+            ("a", d(2024, 1, 8), 5.0, 5.0), ("a", d(2024, 1, 20), 0.0, 0.0), ("b", d(2024, 1, 7), None, 3.0),
+            (None, d(2024, 1, 1), 1.0, 1.0),
+        ],
+        "segment string, report_date date, spend double, revenue double",
+    )
+    got = {(r.segment, r.report_date.day): r for r in funnel.segment_daily_trend(rows).collect()}
+    assert set(got) == {("a", 1), ("a", 7), ("a", 8), ("a", 20), ("b", 7)}
+    assert (got["a", 1].spend, got["a", 1].revenue, got["a", 1].roas) == (20.0, 20.0, 1.0)
+    # Jan 7 still sees Jan 1 (six days back); Jan 8 no longer does.
+    assert math.isclose(got["a", 7].spend_7d_avg, 20 / 7) and math.isclose(got["a", 7].roas_7d, 27 / 20)
+    assert math.isclose(got["a", 8].spend_7d_avg, 5 / 7) and math.isclose(got["a", 8].roas_7d, 12 / 5)
+    assert got["a", 7].roas == 0.0 and got["a", 20].roas_7d == 0.0
+    assert (got["b", 7].spend, got["b", 7].roas) == (0.0, 0.0)
+
+    result = T.StructType([T.StructField("trackId", T.LongType())])
+    responses = spark.createDataFrame(
+        [
+            (1, "vpn", "us", [(10,), (11,)]), (1, "vpn", "us", [(10,), (11,)]), (2, "vpn", "us", [(11,), (12,)]),
+            (3, "vpn", "us", []), (4, "vpn", "de", None), (5, "maps", "us", [(None,)]),
+        ],
+        T.StructType([
+            T.StructField("response_id", T.LongType()), T.StructField("search_term", T.StringType()),
+            T.StructField("country", T.StringType()), T.StructField("results", T.ArrayType(result)),
+        ]),
+    )
+    cover = {(r.search_term, r.country): r for r in search_term_coverage(responses).collect()}
+    assert (cover["vpn", "us"].responses, cover["vpn", "us"].empty_responses, cover["vpn", "us"].results) == (3, 1, 4)
+    assert cover["vpn", "us"].distinct_apps == 3 and math.isclose(cover["vpn", "us"].empty_share, 100 / 3)
+    assert (cover["vpn", "de"].responses, cover["vpn", "de"].empty_share, cover["vpn", "de"].distinct_apps) == (1, 100.0, 0)
+    assert (cover["maps", "us"].results, cover["maps", "us"].distinct_apps) == (1, 0)
+
+
+def test_category_rating_histogram_edges(spark):
+    from marketlens.operators.distributions import category_rating_histogram
+
+    catalog = spark.createDataFrame(
+        [("T", 1.0), ("T", 1.5), ("T", 1.49), ("T", 4.5), ("T", 4.99), ("T", 5.0), ("T", 0.5), ("U", 3.3)],
+        "category string, rating double",
+    )
+    got = {(r.category, r.bin): (r.lower, r.upper, r.apps) for r in category_rating_histogram(catalog).collect()}
+    assert len(got) == 16
+    assert [got["T", b][2] for b in range(1, 9)] == [2, 1, 0, 0, 0, 0, 0, 3]
+    assert got["T", 1][:2] == (1.0, 1.5) and got["T", 8][:2] == (4.5, 5.0)
+    assert [got["U", b][2] for b in range(1, 9)] == [0, 0, 0, 0, 1, 0, 0, 0]
+
+
+def test_developer_portfolio_worked_case(spark):
+    from marketlens.operators.catalog import UNIFIED_COLUMNS
+
+    schema = ", ".join(f"{n} {t}" for n, t in UNIFIED_COLUMNS)
+    base = dict.fromkeys(n for n, _ in UNIFIED_COLUMNS)
+
+    def app(**kw):
+        row = dict(base, **kw)
+        return tuple(row[n] for n, _ in UNIFIED_COLUMNS)
+
+    unified = spark.createDataFrame(
+        [
+            app(developer="D", platform="Google Play", category="GAME", rating=4.0, review_count=10),
+            app(developer="D", platform="Google Play", category="GAME", rating=4.5, review_count=None),
+            app(developer="D", platform="App Store", category="Games", rating=0.0, review_count=5),
+            app(developer="E", platform="App Store", category=None, rating=None, review_count=None),
+            app(developer=None, platform="App Store", category="Games", rating=3.0, review_count=1),
+        ],
+        schema,
+    )
+    got = {r.developer: r for r in market.developer_portfolio(unified).collect()}
+    assert set(got) == {"D", "E"}
+    d, e = got["D"], got["E"]
+    assert (d.apps, d.play_apps, d.appstore_apps, d.platforms, d.categories) == (3, 2, 1, 2, 2)
+    assert (d.mean_rating, d.total_reviews) == (4.25, 15)
+    assert (e.apps, e.platforms, e.categories, e.mean_rating, e.total_reviews) == (1, 1, 0, None, 0)

@@ -4,10 +4,13 @@ Spark has no spreadsheet reader, so files are read with the ``binaryFile``
 source and decoded on the executors, in the scan's own tasks, with
 ``mapInPandas`` (the standard ``zipfile`` and ``xml.etree`` modules; an
 ``.xlsx`` file is a zip of XML parts). Each task decodes whole files, so the
-work is parallel per file. Every data line becomes one row holding the file
-name, the line number and a ``map<string,string>`` of header to cell text;
-the typed columns are then projected from the map with ``try_cast``, so files
-whose headers differ or come in another order still combine.
+work is parallel per file; a sheet is parsed incrementally and handed to
+Spark in batches of lines, so a task's memory does not grow with the file (a
+sheet holds at most 1,048,576 lines, which bounds the work of one file).
+Every data line becomes one row holding the file name, the line number and a
+``map<string,string>`` of header to cell text; the typed columns are then
+projected from the map with ``try_cast``, so files whose headers differ or
+come in another order still combine.
 
 Dates stored as spreadsheet serial numbers in a date format are returned as
 ISO dates; empty cells are absent from the map and so read as null.
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import itertools
 import re
 import sys
 import zipfile
@@ -124,40 +128,80 @@ def _cell_text(c: ET.Element, shared: list[str], date_styles: set[int]) -> str |
     return text if text != "" else None
 
 
-def decode_first_sheet(content: bytes) -> tuple[list[str], list[dict[str, str]]]:
-    """Header names and data lines (header -> non-empty cell text) of the first sheet."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        shared = _shared_strings(zf)
-        dates = _date_styles(zf)
-        sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
-    lines: list[dict[int, str]] = []
-    for row in sheet.iterfind("m:sheetData/m:row", _NS):
-        cells: dict[int, str] = {}
-        for pos, c in enumerate(row.findall("m:c", _NS)):
-            ref = c.get("r")
-            idx = _column_index(ref) if ref else pos
-            text = _cell_text(c, shared, dates)
-            if text is not None:
-                cells[idx] = text
-        lines.append(cells)
-    if not lines:
-        return [], []
-    header_cells = lines[0]
-    width = max(header_cells) + 1 if header_cells else 0
+# Data lines handed to Spark per Arrow batch while one file is decoded.
+LINES_PER_BATCH = 10_000
+_ROW_TAG = f"{{{_NS['m']}}}row"
+_SHEET_DATA_TAG = f"{{{_NS['m']}}}sheetData"
+
+
+def _sheet_lines(zf: zipfile.ZipFile, shared: list[str], dates: set[int]) -> Iterator[dict[int, str]]:
+    """Every line of the first sheet as column index -> non-empty cell text, in sheet order.
+
+    The sheet is parsed incrementally and each line is dropped from the tree
+    once read, so memory does not grow with the number of lines.
+    """
+    with zf.open(_first_sheet_path(zf)) as stream:
+        sheet_data = None
+        for event, el in ET.iterparse(stream, events=("start", "end")):
+            if event == "start":
+                if el.tag == _SHEET_DATA_TAG:
+                    sheet_data = el
+                continue
+            if el.tag != _ROW_TAG:
+                continue
+            cells: dict[int, str] = {}
+            for pos, c in enumerate(el.findall("m:c", _NS)):
+                ref = c.get("r")
+                idx = _column_index(ref) if ref else pos
+                text = _cell_text(c, shared, dates)
+                if text is not None:
+                    cells[idx] = text
+            yield cells
+            if sheet_data is not None:
+                sheet_data.clear()
+
+
+def iter_first_sheet(content: bytes) -> tuple[list[str], Iterator[dict[str, str]]]:
+    """Header names and a lazy iterator of data lines (header -> non-empty cell text).
+
+    The first line is the header; empty lines after it are skipped.
+    """
+    zf = zipfile.ZipFile(io.BytesIO(content))
+    lines = _sheet_lines(zf, _shared_strings(zf), _date_styles(zf))
+    header_cells = next(lines, None)
+    if not header_cells:
+        zf.close()
+        return [], iter(())
+    width = max(header_cells) + 1
     header = [header_cells.get(i, f"column_{i + 1}") for i in range(width)]
-    rows = [{header[i]: v for i, v in cells.items() if i < width} for cells in lines[1:] if cells]
-    return header, rows
+
+    def data() -> Iterator[dict[str, str]]:
+        with zf:
+            for cells in lines:
+                if cells:
+                    yield {header[i]: v for i, v in cells.items() if i < width}
+
+    return header, data()
+
+
+def decode_first_sheet(content: bytes) -> tuple[list[str], list[dict[str, str]]]:
+    """Header names and all data lines (header -> non-empty cell text) of the first sheet."""
+    header, rows = iter_first_sheet(content)
+    return header, list(rows)
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            _, rows = decode_first_sheet(bytes(content))
+            _, rows = iter_first_sheet(bytes(content))
             name = path.rstrip("/").rsplit("/", 1)[-1]
-            yield pd.DataFrame(
-                {"source_file": [name] * len(rows), "line": list(range(2, len(rows) + 2)), "cells": rows},
-                columns=["source_file", "line", "cells"],
-            )
+            line = 2
+            while chunk := list(itertools.islice(rows, LINES_PER_BATCH)):
+                yield pd.DataFrame(
+                    {"source_file": [name] * len(chunk), "line": range(line, line + len(chunk)), "cells": chunk},
+                    columns=["source_file", "line", "cells"],
+                )
+                line += len(chunk)
 
 
 def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:

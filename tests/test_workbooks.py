@@ -92,3 +92,22 @@ def test_reads_first_sheets_of_many_files(spark):
     tasks = cells.select(F.spark_partition_id().alias("p"), "source_file").distinct().collect()
     assert len({t.p for t in tasks}) > 1
     assert len({t.source_file for t in tasks}) == len(tasks)
+
+
+def test_long_sheet_is_decoded_in_batches_with_its_line_numbers(spark):
+    # Made-up lines: more than one batch of them, with empty lines in between.
+    n = workbooks.LINES_PER_BATCH + 2_345
+    body = "".join(
+        f'<row r="{i}"><c r="C{i}"><v>{i}</v></c></row>' + (f'<row r="{i}x"/>' if i % 1000 == 0 else "")
+        for i in range(2, n + 2)
+    )
+    content = _xlsx(HEADER + body, ["campaign"])
+    header, lines = workbooks.decode_first_sheet(content)
+    assert header == ["campaign", "report_date", "clicks", "spend"]
+    assert [line["clicks"] for line in lines] == [str(i) for i in range(2, n + 2)]
+    folder = tempfile.mkdtemp(prefix="workbooks-long-")
+    with open(os.path.join(folder, "long.xlsx"), "wb") as fh:
+        fh.write(content)
+    got = workbooks.read_workbook_cells(spark, folder).select("line", F.col("cells")["clicks"].alias("c")).collect()
+    assert len(got) == n
+    assert all(r.line == int(r.c) for r in got)

@@ -42,12 +42,15 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], few_groups: bool = T
     values = data.groupBy(*by, "_bx_v").agg(F.count(F.lit(1)).alias("_c"))
     joined = join_on_keys(values, F.broadcast(fences) if few_groups else fences, by)
     x = F.col("_bx_v")
-    whiskers = joined.groupBy(*by).agg(
+    # The fences are one row per group, so grouping by them as well keeps the
+    # groups and carries the quartiles through, without joining them back on
+    # (which would compute the percentiles a second time).
+    whiskers = joined.groupBy(*by, "n", "q1", "median", "q3").agg(
         F.min(F.when(x >= F.col("_lo"), x)).alias("whisker_low"),
         F.max(F.when(x <= F.col("_hi"), x)).alias("whisker_high"),
         F.coalesce(F.sum(F.when((x < F.col("_lo")) | (x > F.col("_hi")), F.col("_c"))), F.lit(0)).alias("outliers"),
     )
-    return join_on_keys(fences, whiskers, by).select(
+    return whiskers.select(
         *by, F.col("n").cast("bigint"), "q1", "median", "q3", "whisker_low", "whisker_high",
         F.col("outliers").cast("bigint"),
     )

@@ -192,3 +192,40 @@ def segment_daily_trend(conformed: DataFrame, days: int = TREND_DAYS) -> DataFra
         (revenue_w / F.lit(float(days))).alias("revenue_7d_avg"),
         guarded_ratio(revenue_w, spend_w).alias("roas_7d"),
     )
+
+
+# Campaign names end in ``_<channel>_<region>_<number>`` (for example ``brand_search_jp_00``);
+# the theme in front may itself hold underscores.
+CAMPAIGN_NAME_TAIL = r"_([^_]+)_([^_]+)_[0-9]+$"
+
+
+def campaign_name_parts(name) -> tuple[F.Column, F.Column]:
+    """Channel and region read from the end of a trimmed, lower-cased campaign name; null when it does not fit."""
+    clean = F.lower(F.trim(F.col(name) if isinstance(name, str) else name))
+    fits = clean.rlike(CAMPAIGN_NAME_TAIL)
+    channel = F.when(fits, F.regexp_extract(clean, CAMPAIGN_NAME_TAIL, 1))
+    region = F.when(fits, F.regexp_extract(clean, CAMPAIGN_NAME_TAIL, 2))
+    return channel, region
+
+
+def channel_region_funnel(conformed: DataFrame) -> DataFrame:
+    """The funnel table per advertising channel and region, read from the campaign names.
+
+    Segments whose name does not fit ``theme_channel_region_NN`` (an empty
+    name, for instance) are kept together under a null channel and region,
+    so the totals add up to those of the per-segment funnel table.
+    ``campaigns`` counts distinct trimmed, lower-cased names. The first
+    aggregate is per campaign (combined map-side, so a hot campaign is one
+    row per task before the shuffle); the roll-up to channel and region then
+    runs over at most one row per campaign.
+    """
+    channel, region = campaign_name_parts("segment")
+    keyed = conformed.where(F.col("segment").isNotNull()).select(
+        "*", channel.alias("channel"), region.alias("region"), F.lower(F.trim("segment")).alias("_campaign")
+    )
+    per_campaign = funnel_totals(keyed, by=("channel", "region", "_campaign"))
+    totals = per_campaign.groupBy("channel", "region").agg(
+        F.count(F.lit(1)).alias("campaigns"),
+        *[F.sum(name).cast(dtype).alias(name) for name, _, dtype in TOTALS],
+    )
+    return funnel_metrics(totals)

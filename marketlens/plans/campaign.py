@@ -72,6 +72,11 @@ def segment_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.segment_daily_trend(roles.conform_funnel_columns(_rows(spark, tables_dir), keep=("report_date",)))
 
 
+def channel_region_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The funnel table per advertising channel and region, both read from the campaign names."""
+    return funnel.channel_region_funnel(roles.conform_funnel_columns(_rows(spark, tables_dir)))
+
+
 def segments_by_roas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.segments_by_roas(funnel_metrics_table(spark, tables_dir))
 

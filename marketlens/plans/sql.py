@@ -707,6 +707,27 @@ SELECT segment, report_date, spend, revenue, {_ratio('revenue', 'spend')} AS roa
 FROM w
 """
 
+# The funnel per channel and region, read from the end of the trimmed, lower-cased campaign name
+# (theme_channel_region_NN); names that do not fit form one row with a null channel and region.
+_CAMPAIGN_TAIL = "_([^_]+)_([^_]+)_[0-9]+$"
+_CHANNEL_REGION_TOTALS = f"""
+SELECT channel, region, count(DISTINCT name) AS campaigns, coalesce(sum(spend_usd), 0e0) AS total_spend,
+       coalesce(sum(impressions), 0)::BIGINT AS total_impressions, coalesce(sum(clicks), 0)::BIGINT AS total_clicks,
+       coalesce(sum(installs), 0)::BIGINT AS total_installs, coalesce(sum(signups), 0)::BIGINT AS total_signups,
+       coalesce(sum(first_purchase), 0)::BIGINT AS total_first_purchases,
+       coalesce(sum(repeat_purchase), 0)::BIGINT AS total_repeat_purchases, coalesce(sum(revenue_usd), 0e0) AS total_revenue
+FROM (SELECT *, CASE WHEN regexp_matches(name, '{_CAMPAIGN_TAIL}') THEN regexp_extract(name, '{_CAMPAIGN_TAIL}', 1) END AS channel,
+             CASE WHEN regexp_matches(name, '{_CAMPAIGN_TAIL}') THEN regexp_extract(name, '{_CAMPAIGN_TAIL}', 2) END AS region
+      FROM (SELECT *, lower(trim(campaign)) AS name FROM campaign_rows WHERE campaign IS NOT NULL))
+GROUP BY channel, region
+"""
+CHANNEL_REGION_FUNNEL = f"""
+SELECT channel, region, campaigns, total_spend, total_impressions, total_clicks, total_installs, total_signups,
+       total_first_purchases, total_repeat_purchases, total_revenue, ctr, install_rate, signup_rate, first_purchase_rate,
+       repeat_purchase_rate, cac, roas, ltv AS estimated_ltv, ltv_cac_ratio
+FROM ({_funnel_metrics(_CHANNEL_REGION_TOTALS)})
+"""
+
 # Per search term and country over responses reduced to one row per response_id.
 SEARCH_TERM_COVERAGE = """
 WITH r AS (SELECT DISTINCT ON (response_id) response_id, search_term, country, results FROM appstore_responses),
@@ -802,4 +823,5 @@ SQL_BY_JOB = {
     "category_rating_histogram": CATEGORY_RATING_HISTOGRAM,
     "segment_daily_trend": SEGMENT_DAILY_TREND,
     "search_term_coverage": SEARCH_TERM_COVERAGE,
+    "channel_region_funnel": CHANNEL_REGION_FUNNEL,
 }

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from marketlens.functions import parsing
 from marketlens.functions.bands import SIZE_BANDS, STORE_PRICE_BANDS, UNIFIED_PRICE_BANDS, band_label
 from marketlens.operators import funnel, market, roles, seo, store
+from tests.compare import data_dir
 
 
 def one_column(spark, values, dtype="string"):
@@ -269,3 +270,47 @@ def test_developer_portfolio_worked_case(spark):
     assert (d.apps, d.play_apps, d.appstore_apps, d.platforms, d.categories) == (3, 2, 1, 2, 2)
     assert (d.mean_rating, d.total_reviews) == (4.25, 15)
     assert (e.apps, e.platforms, e.categories, e.mean_rating, e.total_reviews) == (1, 1, 0, None, 0)
+
+
+def test_channel_region_funnel_worked_case(spark):
+    # Made-up campaign rows: a theme with an underscore, one campaign spelt two ways, names that
+    # do not fit the naming scheme, and a null name (left out, as in the per-segment table).
+    rows = spark.createDataFrame(
+        [
+            ("brand_search_jp_00", 10.0, 100, 10, 5, 4, 2, 1, 30.0),
+            (" BRAND_SEARCH_JP_00", 10.0, 100, 10, 5, 4, 2, 1, 30.0),
+            ("spring_sale_search_jp_07", 5.0, 50, 5, 0, 0, 0, 0, 0.0),
+            ("promo_email_uk_01", 0.0, None, None, None, None, None, None, 4.0),
+            ("", 1.0, 10, 1, 1, 1, 1, 0, 2.0),
+            ("promo_email", 2.0, 20, 2, 2, 2, 0, 0, 0.0),
+            (None, 100.0, 1000, 100, 100, 100, 100, 100, 1000.0),
+        ],
+        "segment string, spend double, impressions bigint, clicks bigint, installs bigint, signups bigint, "
+        "first_purchase bigint, repeat_purchase bigint, revenue double",
+    )
+    got = {(r.channel, r.region): r for r in funnel.channel_region_funnel(rows).collect()}
+    assert set(got) == {("search", "jp"), ("email", "uk"), (None, None)}
+    jp = got["search", "jp"]
+    assert (jp.campaigns, jp.total_spend, jp.total_impressions, jp.total_first_purchases) == (2, 25.0, 250, 4)
+    assert (jp.ctr, jp.cac, jp.roas) == (10.0, 25.0 / 4, 60.0 / 25.0)
+    assert math.isclose(jp.estimated_ltv, 60.0 / 4 * 1.5) and math.isclose(jp.ltv_cac_ratio, (60.0 / 4 * 1.5) / (25.0 / 4))
+    uk = got["email", "uk"]
+    assert (uk.campaigns, uk.total_clicks, uk.ctr, uk.roas, uk.cac) == (1, 0, 0.0, 0.0, 0.0)
+    rest = got[None, None]
+    assert (rest.campaigns, rest.total_spend, rest.total_signups) == (2, 3.0, 3)
+
+
+def test_channel_region_funnel_adds_up_to_the_segment_funnel(spark):
+    from marketlens.plans import campaign
+
+    folder = data_dir("odd")
+    by_channel = campaign.channel_region_funnel(spark, folder)
+    by_segment = campaign.funnel_metrics_table(spark, folder)
+    cols = ["total_impressions", "total_clicks", "total_installs", "total_signups", "total_first_purchases",
+            "total_repeat_purchases"]
+    a = by_channel.agg(*[F.sum(c).alias(c) for c in cols], F.sum("total_spend").alias("s")).first()
+    b = by_segment.agg(*[F.sum(c).alias(c) for c in cols], F.sum("total_spend").alias("s")).first()
+    assert [a[c] for c in cols] == [b[c] for c in cols]
+    assert math.isclose(a.s, b.s, rel_tol=1e-9)
+    names = by_segment.select(F.lower(F.trim("segment"))).distinct().count()
+    assert by_channel.agg(F.sum("campaigns")).first()[0] == names

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import catalog, distributions, market, search_terms
 from marketlens.plans.inputs import (
-    staged_store_catalog, staged_unified_catalog, store_unified_catalog, unified_catalog,
+    staged_store_catalog, staged_unified_catalog, store_unified_catalog, unified_catalog, unified_play_catalog,
 )
 from marketlens.session import run_dir
 from marketlens.sources import appstore, sinks, tables
@@ -23,6 +23,16 @@ def unify_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def conform_play_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cross-platform cleaned Play catalog in the unified layout."""
+    return catalog.conform_play_apps(unified_play_catalog(spark, tables_dir))
+
+
+def conform_appstore_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every App Store search result in the unified layout, one row per result element."""
+    return catalog.conform_appstore_apps(tables.appstore_responses(spark, tables_dir))
+
+
 def unify_catalogs_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_unified_catalog(spark, tables_dir)
 

@@ -118,18 +118,30 @@ def _bytes_mb(e: str) -> str:
     return f"(CASE WHEN {_num(e)} <> 0 THEN {_num(e)} / 1048576e0 END)"
 
 
-# Both stores in the twelve-column unified layout.
-UNIFY_CATALOGS = f"""
+# The cleaned Play rows in the twelve-column unified layout.
+CONFORM_PLAY_APPS = f"""
 SELECT app AS app_name, 'Google Play' AS platform, category, rating, reviews AS review_count, price_usd, size_mb,
        installs_numeric AS installs, last_updated_date AS last_updated, content_rating, developer, "type"
 FROM ({CLEAN_PLAY_CATALOG_UNIFIED})
-UNION ALL
-SELECT r.trackName, 'App Store', r.primaryGenreName, r.averageUserRating, r.userRatingCount, r.price,
-       {_bytes_mb('r.fileSizeBytes')}, NULL::BIGINT, {_iso('r.currentVersionReleaseDate')},
-       r.contentAdvisoryRating, r.artistName, CASE WHEN r.price > 0 THEN 'Paid' ELSE 'Free' END
+"""
+
+# Every App Store search result in the same layout.
+CONFORM_APPSTORE_APPS = f"""
+SELECT r.trackName AS app_name, 'App Store' AS platform, r.primaryGenreName AS category, r.averageUserRating AS rating,
+       r.userRatingCount AS review_count, r.price AS price_usd, {_bytes_mb('r.fileSizeBytes')} AS size_mb,
+       NULL::BIGINT AS installs, {_iso('r.currentVersionReleaseDate')} AS last_updated,
+       r.contentAdvisoryRating AS content_rating, r.artistName AS developer,
+       CASE WHEN r.price > 0 THEN 'Paid' ELSE 'Free' END AS "type"
 FROM ({_APP_RESULTS})
 """
 
+# Both stores in the twelve-column unified layout.
+UNIFY_CATALOGS = f"""
+{CONFORM_PLAY_APPS}
+UNION ALL
+{CONFORM_APPSTORE_APPS}
+"""
+
 UNIFY_CATALOGS_STORE = f"""
 SELECT app AS app_name, 'Google Play' AS platform, category, rating, reviews AS review_count, price, size_mb,
        installs, last_updated, content_rating, developer
@@ -824,4 +836,6 @@ SQL_BY_JOB = {
     "segment_daily_trend": SEGMENT_DAILY_TREND,
     "search_term_coverage": SEARCH_TERM_COVERAGE,
     "channel_region_funnel": CHANNEL_REGION_FUNNEL,
+    "conform_play_apps": CONFORM_PLAY_APPS,
+    "conform_appstore_apps": CONFORM_APPSTORE_APPS,
 }

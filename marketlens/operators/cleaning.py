@@ -51,8 +51,27 @@ def _present(df: DataFrame, columns) -> list[str]:
     return [c for c in columns if c in have]
 
 
+# Column of ``distinct_with_copies`` holding how many input rows each distinct row stands for.
+COPIES = "_copies"
+
+
+def distinct_with_copies(raw: DataFrame) -> DataFrame:
+    """Distinct rows (every column compared, nulls equal) with the number of input rows each stands for.
+
+    One grouped aggregate, combined map-side: dropping ``_copies`` gives
+    ``dedup_rows``, and its sum and its excess over one give the row and
+    duplicate counts, so a job needing both pays for one shuffle.
+    """
+    return raw.groupBy(*[F.col(f"`{c}`") for c in raw.columns]).agg(F.count(F.lit(1)).alias(COPIES))
+
+
 def clean_play_catalog(raw: DataFrame) -> DataFrame:
     """The one-store cleaned catalog: dedup, parse and keep validly rated apps."""
+    return parse_store_catalog(dedup_rows(raw))
+
+
+def parse_store_catalog(deduped: DataFrame) -> DataFrame:
+    """Parse the columns of already distinct catalog rows and keep validly rated apps."""
     parsed: dict[str, Column] = {
         "rating": parsing.rating("rating"),
         "reviews": parsing.review_count("reviews"),
@@ -62,7 +81,6 @@ def clean_play_catalog(raw: DataFrame) -> DataFrame:
         "last_updated": parsing.update_date("last_updated"),
     }
     source_of = {"size_mb": "size"}
-    deduped = dedup_rows(raw)
     cols = []
     for name in STORE_COLUMNS:
         src = source_of.get(name, name)

@@ -51,15 +51,20 @@ def clean_play_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw catalog, write it as a table with a load report, and return it read back.
 
     The load report (JSON) holds the raw rows, the rows removed as exact
-    duplicates and the rows kept after the rating filter.
+    duplicates and the rows kept after the rating filter. The whole-row
+    dedup, the one shuffle of the raw rows, runs once: its distinct rows are
+    written with their copy counts, the catalog is parsed from them and the
+    report sums the counts.
     """
     out = run_dir(spark, "clean_play_catalog")
     raw = tables.play_apps(spark, tables_dir)
-    path = sinks.write_table(cleaning.clean_play_catalog(raw), f"{out}/catalog")
+    distinct = spark.read.parquet(sinks.write_table(cleaning.distinct_with_copies(raw), f"{out}/distinct_rows"))
+    path = sinks.write_table(cleaning.parse_store_catalog(distinct.drop(cleaning.COPIES)), f"{out}/catalog")
     cleaned = spark.read.parquet(path)
-    report = profiling.profile_duplicates(raw).select(
-        F.col("rows").alias("raw_rows"),
-        F.col("duplicate_rows").alias("duplicates_removed"),
+    copies = F.col(cleaning.COPIES)
+    report = distinct.agg(
+        F.coalesce(F.sum(copies), F.lit(0)).cast("bigint").alias("raw_rows"),
+        F.coalesce(F.sum(copies - 1), F.lit(0)).cast("bigint").alias("duplicates_removed"),
         F.lit(cleaned.count()).cast("bigint").alias("rows_kept"),
     )
     sinks.write_json(report, f"{out}/load_report")

@@ -209,3 +209,26 @@ def test_combined_store_report(spark, tables_dir, cleaned_pd):
     assert [i.position for i in report.insights] == [1, 2, 3, 4, 5]
     recs = rows(reports.store_recommendations(spark, tables_dir))
     assert sorted(r.type for r in report.recommendations) == sorted(r["type"] for r in recs)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_catalog_load_report_counts_raw_duplicate_and_kept_rows(spark, scale):
+    import glob
+    import json
+
+    from marketlens.session import shared_dir
+    from marketlens.sources import tables
+    from tests.compare import data_dir
+
+    folder = data_dir(scale)
+    root = shared_dir(spark).removeprefix("file:")
+    pattern = f"{root}/clean_play_catalog-*/load_report/*.json"
+    before = set(glob.glob(pattern))
+    cleaned = store.clean_play_catalog(spark, folder)
+    (written,) = set(glob.glob(pattern)) - before
+    with open(written) as fh:
+        (report,) = [json.loads(line) for line in fh if line.strip()]
+    raw = tables.play_apps(spark, folder).toPandas()
+    assert report["raw_rows"] == len(raw)
+    assert report["duplicates_removed"] == int(raw.duplicated(keep="first").sum())
+    assert report["rows_kept"] == cleaned.count() == store.store_catalog(spark, folder).count()

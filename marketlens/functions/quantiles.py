@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from marketlens.functions.joins import join_on_keys
 
 _V, _C, _B, _G = "_q_value", "_q_count", "_q_bucket", "_q_group"
+# The value and row-count columns of ``value_counts``.
+VALUE, COUNT = _V, _C
 _BT, _OFF, _N, _CUM, _LO, _HI = "_q_btotal", "_q_offset", "_q_n", "_q_cum", "_q_lo", "_q_hi"
 
 
@@ -36,12 +38,14 @@ def value_bucket(c: Column, resolution: int = 16) -> Column:
     return (F.signum(c) * F.floor(F.log2(F.abs(c) + 1.0) * resolution)).cast("bigint")
 
 
-def ranked_values(df: DataFrame, value: str | Column, by: Sequence[str] = (), resolution: int = 16) -> DataFrame:
-    """Distinct non-null values per group with the rank range they occupy.
+def value_counts(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per group and distinct non-null, non-NaN value (as a double).
 
-    Columns: ``by``, ``_q_value``, ``_q_count`` (rows with the value),
-    ``_q_lo`` and ``_q_hi`` (0-based ranks ``[lo, hi)`` of those rows in the
-    group's ascending order) and ``_q_n`` (non-null rows of the group).
+    Columns: ``by`` (or a constant ``_q_group`` when there is none),
+    ``_q_value`` and ``_q_count``. A partial aggregate, so a hot value or
+    group is one row per task before the shuffle. Analyses that need the
+    counts besides the percentiles build them once and pass them to
+    ``percentiles_of_counts``, so both read one shuffle.
     """
     vcol = (F.col(value) if isinstance(value, str) else value).cast("double")
     by = list(by)
@@ -50,8 +54,22 @@ def ranked_values(df: DataFrame, value: str | Column, by: Sequence[str] = (), re
     if not by:
         base = base.withColumn(_G, F.lit(0))
     base = base.where(F.col(_V).isNotNull() & ~F.isnan(F.col(_V)))
-    counts = base.groupBy(*keys, _V).agg(F.count(F.lit(1)).alias(_C)).withColumn(_B, value_bucket(F.col(_V), resolution))
+    return base.groupBy(*keys, _V).agg(F.count(F.lit(1)).alias(_C))
+
+
+def ranked_values(df: DataFrame, value: str | Column, by: Sequence[str] = (), resolution: int = 16) -> DataFrame:
+    """Distinct non-null values per group with the rank range they occupy.
+
+    Columns: ``by``, ``_q_value``, ``_q_count`` (rows with the value),
+    ``_q_lo`` and ``_q_hi`` (0-based ranks ``[lo, hi)`` of those rows in the
+    group's ascending order) and ``_q_n`` (non-null rows of the group).
+    """
+    return _rank_counts(value_counts(df, value, by), by, resolution)
 
+
+def _rank_counts(counts: DataFrame, by: Sequence[str], resolution: int) -> DataFrame:
+    keys = list(by) if by else [_G]
+    counts = counts.withColumn(_B, value_bucket(F.col(_V), resolution))
     totals = counts.groupBy(*keys, _B).agg(F.sum(_C).alias(_BT))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
@@ -82,9 +100,20 @@ def exact_percentiles(
     ``count_col`` the number of non-null values is returned as well. Groups
     without values are absent; a global call on an empty input returns no row.
     """
+    return percentiles_of_counts(value_counts(df, value, by), probs, by, count_col, resolution)
+
+
+def percentiles_of_counts(
+    counts: DataFrame,
+    probs: Mapping[str, float],
+    by: Sequence[str] = (),
+    count_col: str | None = None,
+    resolution: int = 16,
+) -> DataFrame:
+    """``exact_percentiles`` over the output of ``value_counts`` for the same ``by``."""
     by = list(by)
     keys = by if by else [_G]
-    ranked = ranked_values(df, value, by, resolution)
+    ranked = _rank_counts(counts, by, resolution)
     n1 = F.col(_N) - 1
     holds = []
     aggs = [F.max(_N).alias(_N)]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import bands as B
 from marketlens.functions.joins import join_on_keys
+from marketlens.functions import quantiles as Q
 from marketlens.functions.quantiles import exact_percentiles
 from marketlens.functions.stats import DESCRIBE_COLUMNS, attach, describe
 
@@ -31,24 +32,24 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], few_groups: bool = T
     then broadcast to the value counts.
     """
     by = list(by)
-    v = F.col(value).cast("double")
-    data = df.select(*by, v.alias("_bx_v")).where(F.col("_bx_v").isNotNull() & ~F.isnan("_bx_v"))
-    quarts = exact_percentiles(data, "_bx_v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=by, count_col="n")
+    # Value counts per group, built once: the quartiles and the whiskers both
+    # read them, so the input is scanned and shuffled once.
+    values = Q.value_counts(df, value, by)
+    quarts = Q.percentiles_of_counts(values, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=by, count_col="n")
     fences = quarts.select(
         *by, "n", "q1", "median", "q3",
         (F.col("q1") - F.lit(WHISKER_IQR) * (F.col("q3") - F.col("q1"))).alias("_lo"),
         (F.col("q3") + F.lit(WHISKER_IQR) * (F.col("q3") - F.col("q1"))).alias("_hi"),
     )
-    values = data.groupBy(*by, "_bx_v").agg(F.count(F.lit(1)).alias("_c"))
     joined = join_on_keys(values, F.broadcast(fences) if few_groups else fences, by)
-    x = F.col("_bx_v")
+    x, copies = F.col(Q.VALUE), F.col(Q.COUNT)
     # The fences are one row per group, so grouping by them as well keeps the
     # groups and carries the quartiles through, without joining them back on
     # (which would compute the percentiles a second time).
     whiskers = joined.groupBy(*by, "n", "q1", "median", "q3").agg(
         F.min(F.when(x >= F.col("_lo"), x)).alias("whisker_low"),
         F.max(F.when(x <= F.col("_hi"), x)).alias("whisker_high"),
-        F.coalesce(F.sum(F.when((x < F.col("_lo")) | (x > F.col("_hi")), F.col("_c"))), F.lit(0)).alias("outliers"),
+        F.coalesce(F.sum(F.when((x < F.col("_lo")) | (x > F.col("_hi")), copies)), F.lit(0)).alias("outliers"),
     )
     return whiskers.select(
         *by, F.col("n").cast("bigint"), "q1", "median", "q3", "whisker_low", "whisker_high",

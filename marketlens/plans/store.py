@@ -61,10 +61,9 @@ def clean_play_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     distinct = spark.read.parquet(sinks.write_table(cleaning.distinct_with_copies(raw), f"{out}/distinct_rows"))
     path = sinks.write_table(cleaning.parse_store_catalog(distinct.drop(cleaning.COPIES)), f"{out}/catalog")
     cleaned = spark.read.parquet(path)
-    copies = F.col(cleaning.COPIES)
-    report = distinct.agg(
-        F.coalesce(F.sum(copies), F.lit(0)).cast("bigint").alias("raw_rows"),
-        F.coalesce(F.sum(copies - 1), F.lit(0)).cast("bigint").alias("duplicates_removed"),
+    report = profiling.duplicate_summary(distinct).select(
+        F.col("rows").alias("raw_rows"),
+        F.col("duplicate_rows").alias("duplicates_removed"),
         F.lit(cleaned.count()).cast("bigint").alias("rows_kept"),
     )
     sinks.write_json(report, f"{out}/load_report")

@@ -216,14 +216,15 @@ def channel_region_funnel(conformed: DataFrame) -> DataFrame:
     so the totals add up to those of the per-segment funnel table.
     ``campaigns`` counts distinct trimmed, lower-cased names. The first
     aggregate is per campaign (combined map-side, so a hot campaign is one
-    row per task before the shuffle); the roll-up to channel and region then
-    runs over at most one row per campaign.
+    row per task before the shuffle); the name is parsed once per campaign
+    on its result, and the roll-up to channel and region runs over at most
+    one row per campaign.
     """
-    channel, region = campaign_name_parts("segment")
-    keyed = conformed.where(F.col("segment").isNotNull()).select(
-        "*", channel.alias("channel"), region.alias("region"), F.lower(F.trim("segment")).alias("_campaign")
+    keyed = conformed.where(F.col("segment").isNotNull()).withColumn("_campaign", F.lower(F.trim("segment")))
+    channel, region = campaign_name_parts("_campaign")
+    per_campaign = funnel_totals(keyed, by=("_campaign",)).select(
+        "*", channel.alias("channel"), region.alias("region")
     )
-    per_campaign = funnel_totals(keyed, by=("channel", "region", "_campaign"))
     totals = per_campaign.groupBy("channel", "region").agg(
         F.count(F.lit(1)).alias("campaigns"),
         *[F.sum(name).cast(dtype).alias(name) for name, _, dtype in TOTALS],

@@ -115,9 +115,11 @@ def rating_review_sample(unified: DataFrame, k: int = 1000, seed: int = 42) -> D
     row = ", ".join(f"`{c}`" for c in cols)
     uniform = f"((xxhash64({int(seed)}, {row}, j) & 9007199254740991) + 0.5D) / 9007199254740992D"
     spacing = f"(-ln({uniform}) / (_c - j + 1))"
+    # Running sums of the spacings in one pass: key i is the sum of the first i
+    # spacings, added in order, so each row costs min(c, k) hashes.
     keys = F.expr(
-        f"transform(sequence(1, cast(least(_c, {int(k)}) as int)), "
-        f"i -> aggregate(sequence(1, i), 0D, (acc, j) -> acc + {spacing}))"
+        f"aggregate(sequence(1, cast(least(_c, {int(k)}) as int)), cast(array() as array<double>), "
+        f"(acc, j) -> concat(acc, array(coalesce(try_element_at(acc, -1), 0D) + {spacing})))"
     )
     exploded = grouped.select(*cols, F.explode(keys).alias("_key"))
     order = [F.col("_key").asc()] + [F.col(c).asc_nulls_last() for c in cols]

@@ -129,3 +129,18 @@ def test_plans_stay_in_the_jvm(spark, name, fn):
     folder = f"{os.environ['TEST_DATA_DIR'].rstrip('/')}/sf0.001"
     plan = fn(spark, folder)._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in PYTHON_NODES), name
+
+
+def test_sample_draws_a_row_repeated_more_than_k_times_with_its_copies(spark):
+    from marketlens.operators.distributions import rating_review_sample
+
+    # Made-up catalog rows: one app row repeated 1,500 times and three single rows.
+    rows = [("hot", "Google Play", "GAME", 4.5, 10)] * 1500 + [(f"cold{i}", "App Store", None, 3.0, i) for i in range(3)]
+    unified = spark.createDataFrame(
+        rows, "app_name string, platform string, category string, rating double, review_count bigint"
+    )
+    got = rating_review_sample(unified, k=1000, seed=7).collect()
+    assert len(got) == 1000
+    names = [r.app_name for r in got]
+    assert names.count("hot") >= 997 and set(names) <= {"hot", "cold0", "cold1", "cold2"}
+    assert got == rating_review_sample(unified.repartition(5), k=1000, seed=7).collect()

@@ -1,0 +1,17 @@
+"""Intermediate tables of the operators, written below the session's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from marketlens.session import run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a new folder of the shared folder and read it back.
+
+    Later steps then read the table instead of computing it again, also after an executor is lost.
+    """
+    path = f"{run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

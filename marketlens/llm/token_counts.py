@@ -1,7 +1,7 @@
 """Exact token counts of whole texts by a tokenizer file, as lengths only.
 
-Texts are cut at whitespace, which the tokenizer's own splitting never joins across, so the pieces
-can be encoded apart and their lengths added up. Each distinct piece of a batch is encoded once, in
+Texts are cut at whitespace and after letters, where the tokenizer's own splitting never joins, so
+the pieces can be encoded apart and their lengths added up. Each distinct piece of a batch is encoded once, in
 calls of bounded size, and a bounded table of known pieces is kept from batch to batch.
 """
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from marketlens.llm.arrow_text import Words, add_columns, sums_by_text
+from marketlens.llm.arrow_text import LOWER_ASCII, Words, add_columns, sums_by_text, translate
 
 #: Bytes of text handed to the tokenizer in one call.
 CALL_BYTES = 1 << 20
@@ -29,7 +29,7 @@ BORDER = "\x01"
 def read_tokenizer(path: str) -> str:
     """The tokenizer file's content, to be sent to tasks.
 
-    It must be one whose normalizer and splitter treat whitespace as a border between tokens.
+    It must be one whose splitter keeps letters, other characters and whitespace apart.
     """
     with open(path, encoding="utf-8") as f:
         text = f.read()
@@ -37,7 +37,7 @@ def read_tokenizer(path: str) -> str:
     steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [spec.get("pre_tokenizer") or {}])
     patterns = [s["pattern"].get("Regex", "") for s in steps if s.get("type") == "Split" and s.get("invert")]
     if not any(r"[^\s" in p for p in patterns):
-        raise ValueError(f"{path}: whitespace is not a border between this tokenizer's tokens")
+        raise ValueError(f"{path}: this tokenizer's tokens may cross whitespace")
     return text
 
 
@@ -52,6 +52,17 @@ def _tokenizer(spec: str):
     return made, {}
 
 
+def split_pieces(spec: str, texts: pa.Array) -> Words:
+    """The texts cut where no token crosses: at whitespace, and between a letter and a full stop or comma.
+
+    If the tokenizer ignores case, so do the pieces, unless a text may hold a special token's name.
+    """
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    if '"Lowercase"' in spec[: spec.index('"model"')] and not pc.any(pc.match_substring(texts, "<|")).as_py():
+        texts = translate(texts, LOWER_ASCII)
+    return Words(pc.replace_substring_regex(texts, r"([A-Za-z])([.,])", r"\1 \2"))
+
+
 def byte_balanced(pieces: list[str], limit: int = CALL_BYTES) -> Iterator[list[str]]:
     """Cut a list of pieces into runs of about ``limit`` characters; a longer piece is a run of its own."""
     run, size = [], 0
@@ -108,7 +119,7 @@ def count_tokens(
     spec = read_tokenizer(tokenizer_path)
 
     def lengths(texts: pa.Array) -> dict[str, object]:
-        words = Words(texts)
+        words = split_pieces(spec, texts)
         each = np.array(encode_pieces(spec, words.distinct.to_pylist(), _count), np.int64)
         tokens = sums_by_text(each[words.codes] if len(each) else each, words.starts)
         n_bytes = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())

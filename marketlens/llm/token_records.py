@@ -23,9 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrow_text import Words
 from marketlens.llm.record_files import as_uri, open_at_random, open_existing, open_new
-from marketlens.llm.token_counts import encode_pieces, read_tokenizer
+from marketlens.llm.token_counts import encode_pieces, read_tokenizer, split_pieces
 
 MASK_DELTA = 0xA282EAD8
 #: A file is closed once it holds so many bytes.
@@ -67,7 +66,7 @@ def _ids(ids: bytes) -> bytes:
 
 def encode_texts(spec: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in one array, and where each text's ids start."""
-    words = Words(texts)
+    words = split_pieces(spec, texts)
     pieces = encode_pieces(spec, words.distinct.to_pylist(), _ids)
     sizes = np.array([len(p) // 4 for p in pieces], np.int64)
     pool, first = np.frombuffer(b"".join(pieces), np.uint32), np.cumsum(sizes) - sizes

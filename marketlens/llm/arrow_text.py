@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 #: Upper-case A-Z to lower case; every other byte stays, so UTF-8 text stays valid.
 LOWER_ASCII = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
+#: Bytes of text worked on at a time, whatever the size of Spark's batches.
+SLICE_BYTES = 8 << 20
+
 
 def translate(texts: pa.Array, table: bytes) -> pa.Array:
     """Map each byte of every text through ``table``, which must leave bytes above 127 as they are; null becomes empty."""
@@ -53,6 +56,14 @@ def sums_by_text(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return running[starts[1:]] - running[starts[:-1]]
 
 
+def byte_slices(texts: pa.Array) -> Iterator[slice]:
+    """Runs of rows of about SLICE_BYTES; a longer text is a run of its own or ends one."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
+    if len(texts):
+        yield from (slice(a, b) for a, b in zip([0, *edges.tolist()], [*edges.tolist(), len(texts)]))
+
+
 def add_columns(
     df: DataFrame,
     text_col: str,
@@ -60,7 +71,7 @@ def add_columns(
     compute: Callable[[pa.Array], dict[str, object]],
     carry: list[str] | None = None,
 ) -> DataFrame:
-    """Run ``compute`` on the texts of each Arrow batch and return its columns beside the carried ones.
+    """Run ``compute`` on the texts of each Arrow batch, in bounded slices, and return its columns beside the carried ones.
 
     ``outputs`` is the schema of the new columns; ``carry`` names the input columns to keep (all by
     default). An input column with the name of a new one is replaced.
@@ -72,12 +83,14 @@ def add_columns(
     arrow = {f.name: f.type for f in _arrow_fields(new)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for part in byte_slices(whole.column(text_at)):
+                batch = whole.slice(part.start, part.stop - part.start)
                 made = compute(batch.column(text_at))
                 columns = [batch.column(i) for i in range(len(kept))]
                 columns += [x if isinstance(x := made[n], pa.Array) else pa.array(x, arrow[n]) for n in arrow]
                 yield pa.RecordBatch.from_arrays(columns, names=[*kept, *arrow])
+        pa.default_memory_pool().release_unused()  # the worker may idle beside other work for long
 
     sent = [df[c] for c in kept]
     if text_col in kept:

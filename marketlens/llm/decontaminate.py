@@ -1,6 +1,6 @@
 """Finding passages of test sets in training documents.
 
-The training table is indexed shard by shard, a shard being one Arrow batch of documents: an
+The training table is indexed shard by shard, a shard being a slice of an Arrow batch of documents: an
 FM-index over its word sequence answers all test phrases at once by backward search and locates
 their occurrences, whose spans are merged. Phrases travel to the shards in blocks of bounded size.
 """

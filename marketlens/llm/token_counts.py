@@ -22,7 +22,7 @@ from marketlens.llm.arrow_text import LOWER_ASCII, Words, add_columns, sums_by_t
 #: Bytes of text handed to the tokenizer in one call.
 CALL_BYTES = 1 << 20
 #: Distinct pieces remembered by a worker; further ones are encoded again when they come.
-KNOWN_PIECES = 300_000
+KNOWN_PIECES = 150_000
 BORDER = "\x01"
 
 

@@ -23,14 +23,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.arrow_text import byte_slices
 from marketlens.llm.record_files import as_uri, open_at_random, open_existing, open_new
 from marketlens.llm.token_counts import encode_pieces, read_tokenizer, split_pieces
 
 MASK_DELTA = 0xA282EAD8
 #: A file is closed once it holds so many bytes.
 FILE_BYTES = 256 << 20
-#: Characters encoded and written at a time.
-SLICE_CHARS = 8 << 20
 
 
 def masked(data: bytes) -> int:
@@ -76,13 +75,6 @@ def encode_texts(spec: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ids, np.concatenate([[0], ends])[words.starts]
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows of about SLICE_CHARS bytes."""
-    sizes = np.array(pa.compute.fill_null(pa.compute.binary_length(texts), 0))
-    edges = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_CHARS)) + 1
-    yield from (slice(a, b) for a, b in zip([0, *edges], [*edges, len(texts)]))
-
-
 def write_token_records(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -101,7 +93,7 @@ def write_token_records(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, uri, out, at = TaskContext.get().partitionId(), 0, "", None, 0
         for batch in batches:
-            for run in _slices(batch.column(1)):
+            for run in byte_slices(batch.column(1)):
                 keys, texts = (batch.column(i).slice(run.start, run.stop - run.start) for i in (0, 1))
                 ids, starts = encode_texts(spec, texts)
                 rows = []

@@ -127,9 +127,16 @@ def update_date(c: str | Column = "last_updated") -> Column:
     return F.coalesce(*[F.try_to_timestamp(col, F.lit(fmt)) for fmt in UPDATE_DATE_FORMATS])
 
 
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+
+
 def iso_instant(c: str | Column) -> Column:
-    """ISO 8601 instant text such as '2023-12-26T01:33:04Z' to a timestamp, else null."""
-    return _col(c).try_cast("timestamp")
+    """ISO 8601 instant text such as '2023-12-26T01:33:04Z' to a timestamp, else null.
+
+    A date or time alone is no instant, nor is a time without its offset from UTC.
+    """
+    text = _col(c)
+    return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))
 
 
 def bytes_to_mb(c: str | Column) -> Column:

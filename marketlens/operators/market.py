@@ -267,8 +267,8 @@ def rating_crosstab(unified: DataFrame) -> DataFrame:
 def top_reviewed_apps(unified: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most reviewed apps; ties by name, platform, category, rating."""
     order = [
-        F.col("review_count").desc(), F.col("app_name").asc(), F.col("platform").asc(),
-        F.col("category").asc(), F.col("rating").asc_nulls_last(),
+        F.col("review_count").desc(), F.col("app_name").asc_nulls_last(), F.col("platform").asc_nulls_last(),
+        F.col("category").asc_nulls_last(), F.col("rating").asc_nulls_last(),
     ]
     return top_k(unified.where(F.col("review_count").isNotNull()), order, k).select(
         "rank", "app_name", "platform", "category", "rating", "review_count"
@@ -278,8 +278,8 @@ def top_reviewed_apps(unified: DataFrame, k: int = 20) -> DataFrame:
 def top_rated_apps(unified: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` highest rated apps, no minimum reviews; ties by name, platform, category, reviews."""
     order = [
-        F.col("rating").desc(), F.col("app_name").asc(), F.col("platform").asc(),
-        F.col("category").asc(), F.col("review_count").desc_nulls_last(),
+        F.col("rating").desc(), F.col("app_name").asc_nulls_last(), F.col("platform").asc_nulls_last(),
+        F.col("category").asc_nulls_last(), F.col("review_count").desc_nulls_last(),
     ]
     return top_k(unified.where(F.col("rating").isNotNull()), order, k).select(
         "rank", "app_name", "platform", "category", "rating", "review_count"

@@ -87,6 +87,8 @@ def _conform(df: DataFrame, roles, key_keywords, key_name: str, keep: Sequence[s
     cols.append((F.col(f"`{key}`").cast("string") if key else F.lit(None).cast("string")).alias(key_name))
     for role, _, dtype in roles:
         src = found[role]
+        if src and isinstance(df.schema[src].dataType, (T.FloatType, T.DoubleType, T.DecimalType)):
+            dtype = "double"  # a count column may hold fractions, such as a rate; they are summed as they are
         expr = F.col(f"`{src}`").try_cast(dtype) if src else F.lit(0).cast(dtype)
         cols.append(expr.alias(role))
     return df.select(*cols)

@@ -44,7 +44,7 @@ _NS = {
 }
 # Built-in number format ids that display a date or time.
 DATE_FORMAT_IDS = frozenset(range(14, 23)) | frozenset(range(45, 48))
-_EXCEL_EPOCH = dt.date(1899, 12, 30)
+_EPOCH_1900, _EPOCH_1904 = dt.date(1899, 12, 30), dt.date(1904, 1, 1)
 
 RAW_SCHEMA = T.StructType(
     [
@@ -93,6 +93,12 @@ def _date_styles(zf: zipfile.ZipFile) -> set[int]:
     return dates
 
 
+def _epoch(zf: zipfile.ZipFile) -> dt.date:
+    """Day 0 of the workbook's date numbers."""
+    settings = ET.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    return _EPOCH_1904 if settings is not None and settings.get("date1904") in ("1", "true") else _EPOCH_1900
+
+
 def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     wb = ET.fromstring(zf.read("xl/workbook.xml"))
     first = wb.find("m:sheets/m:sheet", _NS)
@@ -105,7 +111,7 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
-def _cell_text(c: ET.Element, shared: list[str], date_styles: set[int]) -> str | None:
+def _cell_text(c: ET.Element, shared: list[str], date_styles: set[int], epoch: dt.date) -> str | None:
     kind = c.get("t", "n")
     if kind == "inlineStr":
         node = c.find("m:is", _NS)
@@ -121,7 +127,7 @@ def _cell_text(c: ET.Element, shared: list[str], date_styles: set[int]) -> str |
             text = "true" if text == "1" else "false"
         elif kind == "n" and int(c.get("s", "0")) in date_styles:
             serial = float(text)
-            day = _EXCEL_EPOCH + dt.timedelta(days=int(serial))
+            day = epoch + dt.timedelta(days=int(serial))
             text = day.isoformat() if serial == int(serial) else (
                 dt.datetime.combine(day, dt.time()) + dt.timedelta(days=serial - int(serial))
             ).isoformat()
@@ -134,7 +140,7 @@ _ROW_TAG = f"{{{_NS['m']}}}row"
 _SHEET_DATA_TAG = f"{{{_NS['m']}}}sheetData"
 
 
-def _sheet_lines(zf: zipfile.ZipFile, shared: list[str], dates: set[int]) -> Iterator[dict[int, str]]:
+def _sheet_lines(zf: zipfile.ZipFile, shared: list[str], dates: set[int], epoch: dt.date) -> Iterator[dict[int, str]]:
     """Every line of the first sheet as column index -> non-empty cell text, in sheet order.
 
     The sheet is parsed incrementally and each line is dropped from the tree
@@ -153,7 +159,7 @@ def _sheet_lines(zf: zipfile.ZipFile, shared: list[str], dates: set[int]) -> Ite
             for pos, c in enumerate(el.findall("m:c", _NS)):
                 ref = c.get("r")
                 idx = _column_index(ref) if ref else pos
-                text = _cell_text(c, shared, dates)
+                text = _cell_text(c, shared, dates, epoch)
                 if text is not None:
                     cells[idx] = text
             yield cells
@@ -164,22 +170,31 @@ def _sheet_lines(zf: zipfile.ZipFile, shared: list[str], dates: set[int]) -> Ite
 def iter_first_sheet(content: bytes) -> tuple[list[str], Iterator[dict[str, str]]]:
     """Header names and a lazy iterator of data lines (header -> non-empty cell text).
 
-    The first line is the header; empty lines after it are skipped.
+    The first line with a value is the header; empty lines are skipped. A repeated header gets a
+    number from its second column on (``clicks``, ``clicks.1``), and columns without a header are
+    named by their place (``column_3``), so every value is kept.
     """
     zf = zipfile.ZipFile(io.BytesIO(content))
-    lines = _sheet_lines(zf, _shared_strings(zf), _date_styles(zf))
-    header_cells = next(lines, None)
+    lines = _sheet_lines(zf, _shared_strings(zf), _date_styles(zf), _epoch(zf))
+    header_cells = next(filter(None, lines), None)
     if not header_cells:
         zf.close()
         return [], iter(())
     width = max(header_cells) + 1
-    header = [header_cells.get(i, f"column_{i + 1}") for i in range(width)]
+    header: list[str] = []
+    for i in range(width):
+        name = unique = header_cells.get(i, f"column_{i + 1}")
+        count = 0
+        while unique in header:
+            count += 1
+            unique = f"{name}.{count}"
+        header.append(unique)
 
     def data() -> Iterator[dict[str, str]]:
         with zf:
             for cells in lines:
                 if cells:
-                    yield {header[i]: v for i, v in cells.items() if i < width}
+                    yield {header[i] if i < width else f"column_{i + 1}": v for i, v in cells.items()}
 
     return header, data()
 

@@ -111,3 +111,23 @@ def test_long_sheet_is_decoded_in_batches_with_its_line_numbers(spark):
     got = workbooks.read_workbook_cells(spark, folder).select("line", F.col("cells")["clicks"].alias("c")).collect()
     assert len(got) == n
     assert all(r.line == int(r.c) for r in got)
+
+
+def test_every_value_is_kept_whatever_the_headers():
+    # Made-up sheet: blank first line, a repeated header, a column without one and a cell beyond the last.
+    sheet = (
+        '<row r="1"></row><row r="2">' + _inline("A2", "clicks") + _inline("B2", "clicks") + _inline("D2", "spend") + "</row>"
+        '<row r="3"><c r="A3"><v>1</v></c><c r="B3"><v>2</v></c><c r="C3"><v>3</v></c><c r="D3"><v>4</v></c><c r="E3"><v>5</v></c></row>'
+    )
+    header, rows = workbooks.decode_first_sheet(_xlsx(sheet, []))
+    assert header == ["clicks", "clicks.1", "column_3", "spend"]
+    assert rows == [{"clicks": "1", "clicks.1": "2", "column_3": "3", "spend": "4", "column_5": "5"}]
+
+
+def test_dates_count_from_the_workbooks_own_day():
+    sheet = '<row r="1">' + _inline("A1", "day") + '</row><row r="2"><c r="A2" s="1"><v>43844</v></c></row>'
+    book, old = io.BytesIO(), zipfile.ZipFile(io.BytesIO(_xlsx(sheet, [])))
+    with zipfile.ZipFile(book, "w") as changed:
+        for name in old.namelist():
+            changed.writestr(name, old.read(name).replace(b"<sheets>", b'<workbookPr date1904="1"/><sheets>'))
+    assert workbooks.decode_first_sheet(book.getvalue())[1] == [{"day": "2024-01-15"}]

@@ -59,7 +59,7 @@ def banded_counts(df: DataFrame, value: str, bands: Sequence[tuple[float | None,
     )
 
 
-def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
+def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = (), copies: str | None = None) -> DataFrame:
     """Equal-width histogram from min to max, empty bins included.
 
     Edges are ``e_i = a + i * (b - a) / n``; a value's bin is 1 plus the
@@ -67,12 +67,14 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     left-closed and the last holds the maximum. A constant column is widened
     to [a - 0.5, a + 0.5]. The bin is found arithmetically and then corrected
     against the same edge expressions, so it agrees with edge comparison.
+    ``copies`` names the column that says how many rows each row stands for.
 
     Columns: ``by``, bin, lower, upper, count.
     """
     out_keys = list(by)
     v = F.col(value).cast("double")
-    data = df.select(*out_keys, v.alias("_h_v")).where(F.col("_h_v").isNotNull() & ~F.isnan("_h_v"))
+    n_rows = F.col(copies) if copies else F.lit(1)
+    data = df.select(*out_keys, v.alias("_h_v"), n_rows.alias("_h_n")).where(F.col("_h_v").isNotNull() & ~F.isnan("_h_v"))
     # A global histogram is one group under a constant key, so every join below is an equi-join.
     by = out_keys if out_keys else ["_h_g"]
     if not out_keys:
@@ -103,7 +105,7 @@ def histogram(df: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> D
     counted = (
         joined.withColumn("_h_k", k)
         .groupBy(*by, "_h_k")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("_h_n").alias("count"))
     )
     all_bins = ranges.select(*by, "_h_a", "_h_b", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("_h_k"))
     return join_on_keys(all_bins, counted, [*by, "_h_k"], how="left").select(

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from marketlens.functions import bands as B
 from marketlens.functions.joins import join_on_keys
 from marketlens.functions import quantiles as Q
-from marketlens.functions.quantiles import exact_percentiles
 from marketlens.functions.stats import DESCRIBE_COLUMNS, attach, describe
 
 BOX_COLUMNS = ("n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
@@ -24,17 +23,14 @@ BOX_COLUMNS = ("n", "q1", "median", "q3", "whisker_low", "whisker_high", "outlie
 WHISKER_IQR = 1.5
 
 
-def box_stats(df: DataFrame, value: str, by: Sequence[str], few_groups: bool = True) -> DataFrame:
-    """Quartiles, whiskers within 1.5 IQR and outlier count per group.
+def box_stats(values: DataFrame, by: Sequence[str], few_groups: bool = False) -> DataFrame:
+    """Quartiles, whiskers within 1.5 IQR and outlier count per group of ``quantiles.value_counts``.
 
     ``few_groups`` marks inputs with a known small number of groups (the
     platforms, or a top-k of categories); their one-row-per-group figures are
     then broadcast to the value counts.
     """
     by = list(by)
-    # Value counts per group, built once: the quartiles and the whiskers both
-    # read them, so the input is scanned and shuffled once.
-    values = Q.value_counts(df, value, by)
     quarts = Q.percentiles_of_counts(values, {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=by, count_col="n")
     fences = quarts.select(
         *by, "n", "q1", "median", "q3",
@@ -60,37 +56,37 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str], few_groups: bool = T
 def rating_box_by_platform(unified: DataFrame) -> DataFrame:
     """Box-plot figures of rating per platform."""
     # Two platforms: the group count is fixed.
-    return box_stats(unified, "rating", ["platform"], few_groups=True)
+    return box_stats(Q.value_counts(unified, "rating", ["platform"]), ["platform"], few_groups=True)
 
 
-def price_box_by_category(unified: DataFrame, k: int = 8) -> DataFrame:
-    """Box-plot figures of paid price in the ``k`` categories with most paid apps."""
-    paid = unified.where((F.col("price_usd") > 0) & F.col("category").isNotNull())
-    counts = paid.groupBy("category").agg(F.count(F.lit(1)).alias("_n"))
+def paid_price_counts(unified: DataFrame) -> DataFrame:
+    """How many apps have each paid price, per category."""
+    return Q.value_counts(unified.where((F.col("price_usd") > 0) & F.col("category").isNotNull()), "price_usd", ["category"])
+
+
+def price_box_by_category(paid: DataFrame, k: int = 8) -> DataFrame:
+    """Box-plot figures of paid price in the ``k`` categories with most paid apps, from ``paid_price_counts``."""
+    counts = paid.groupBy("category").agg(F.sum(Q.COUNT).alias("_n"))
     top = counts.orderBy(F.col("_n").desc(), F.col("category").asc()).limit(k).select("category")
     # At most k categories: a bounded broadcast for the semi-join.
     chosen = paid.join(F.broadcast(top), on="category", how="left_semi")
-    return box_stats(chosen, "price_usd", ["category"], few_groups=True)
+    return box_stats(chosen, ["category"], few_groups=True)
+
 
+def size_histogram_trimmed(sizes: DataFrame, bins: int = 30, p: float = 0.95) -> DataFrame:
+    """30-bin histogram of sizes up to their 95th percentile; empty unless the max size is > 0.
 
-def size_histogram_trimmed(unified: DataFrame, bins: int = 30, p: float = 0.95) -> DataFrame:
-    """30-bin histogram of sizes up to their 95th percentile; empty unless the max size is > 0."""
-    sizes = unified.select("size_mb").where(F.col("size_mb").isNotNull() & ~F.isnan("size_mb"))
-    cut = attach(exact_percentiles(sizes, "size_mb", {"_p": p}), sizes.agg(F.max("size_mb").alias("_max")))
-    kept = attach(sizes, cut).where((F.col("_max") > 0) & (F.col("size_mb") <= F.col("_p")))
-    return B.histogram(kept, "size_mb", bins)
+    ``sizes`` are the ``quantiles.value_counts`` of the sizes.
+    """
+    cut = attach(Q.percentiles_of_counts(sizes, {"_p": p}), sizes.agg(F.max(Q.VALUE).alias("_max")))
+    kept = attach(sizes, cut).where((F.col("_max") > 0) & (F.col(Q.VALUE) <= F.col("_p")))
+    return B.histogram(kept, Q.VALUE, bins, copies=Q.COUNT)
 
 
-def paid_price_stats(cleaned_store: DataFrame, unified: DataFrame) -> DataFrame:
-    """Describe of paid price: source 'store' (one-store catalog) and 'unified'."""
-    long_df = (
-        cleaned_store.where(F.col("price") > 0).select(F.lit("store").alias("source"), F.col("price").alias("value"))
-        .unionByName(
-            unified.where(F.col("price_usd") > 0).select(F.lit("unified").alias("source"), F.col("price_usd").alias("value"))
-        )
-    )
-    described = describe(long_df, by=["source"])
-    names = unified.sparkSession.createDataFrame([("store",), ("unified",)], "source string")
+def paid_price_stats(prices: DataFrame) -> DataFrame:
+    """Describe of the paid ones among ``prices`` (source, value): source 'store' (one-store catalog) and 'unified'."""
+    described = describe(prices.where(F.col("value") > 0), by=["source"])
+    names = prices.sparkSession.createDataFrame([("store",), ("unified",)], "source string")
     return F.broadcast(names).join(described, on="source", how="left").select(
         "source", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), *DESCRIBE_COLUMNS[1:]
     )

@@ -10,7 +10,7 @@ ranked with whole-table windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import bands as B
@@ -20,6 +20,10 @@ from marketlens.functions.ranking import rank_all, top_k, top_k_per_group
 from marketlens.functions.stats import attach, pct
 from marketlens.operators.catalog import APP_STORE, GOOGLE_PLAY
 
+# What the analyses of high performers and of category performance read of the unified catalog.
+PERFORMER_COLUMNS = ("app_name", "platform", "category", "rating", "review_count", "price_usd", "size_mb")
+PERFORMANCE_COLUMNS = ("category", "rating", "review_count", "price_usd", "size_mb")
+
 # Weights of the market opportunity score: competition, engagement, quality gap.
 OPPORTUNITY_WEIGHTS = (0.4, 0.3, 0.3)
 
@@ -55,31 +59,29 @@ def platform_prices(unified: DataFrame) -> DataFrame:
 
 def platform_profile(store_unified: DataFrame, top: int = 5) -> DataFrame:
     """Per platform of the one-store unified catalog: size, rating, price, share free, top categories."""
-    per = store_unified.groupBy("platform").agg(
-        F.count(F.lit(1)).alias("apps"),
-        F.avg("rating").alias("mean_rating"),
-        F.avg("price").alias("mean_price"),
+    # The only pass over the apps; every figure then comes from one row per platform and category.
+    cells = store_unified.groupBy("platform", "category").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("rating").alias("_rating"), F.count("rating").alias("_ratings"),
+        F.sum("price").alias("_price"), F.count("price").alias("_prices"),
         F.count_if(F.col("price") == 0).alias("_free"),
     )
-    per = _small_total(per, "apps")
-    counts = (
-        store_unified.where(F.col("category").isNotNull())
-        .groupBy("platform", "category")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    firsts = top_k_per_group(counts, ["platform"], [F.col("_n").desc(), F.col("category").asc()], top, "_r")
-    lists = firsts.groupBy("platform").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("_r", "category"))), lambda s: s["category"]).alias(
-            "top_categories"
-        )
+    largest = Window.partitionBy("platform").orderBy(F.col("category").isNull(), F.col("_n").desc(), F.col("category"))
+    listed = F.when((F.col("_r") <= top) & F.col("category").isNotNull(), F.struct("_r", "category"))
+    per = cells.withColumn("_r", F.row_number().over(largest)).groupBy("platform").agg(
+        F.sum("_n").alias("apps"),
+        F.try_divide(F.sum("_rating"), F.sum("_ratings")).alias("mean_rating"),
+        F.try_divide(F.sum("_price"), F.sum("_prices")).alias("mean_price"),
+        F.sum("_free").alias("_free"),
+        F.transform(F.sort_array(F.collect_list(listed)), lambda s: s["category"]).alias("top_categories"),
     )
-    return per.join(lists, on="platform", how="left").select(
+    return _small_total(per, "apps").select(
         "platform",
         "apps",
         "mean_rating",
         "mean_price",
         pct(F.col("_free"), F.col("apps")).alias("pct_free"),
-        F.coalesce("top_categories", F.array().cast("array<string>")).alias("top_categories"),
+        "top_categories",
         F.col("_total").cast("bigint").alias("total_apps"),
     )
 
@@ -221,7 +223,7 @@ def high_performers(unified: DataFrame, min_rating: float = 4.0, p: float = 0.8,
     return (
         attach(unified, q)
         .where((F.col("rating") >= min_rating) & (F.col("review_count") >= F.col("_threshold")))
-        .select("app_name", "platform", "category", "rating", "review_count", "price_usd", "size_mb")
+        .select(*PERFORMER_COLUMNS)
     )
 
 
@@ -243,8 +245,11 @@ def high_performer_profile(performers: DataFrame) -> DataFrame:
     )
 
 
-def market_summary(unified: DataFrame) -> DataFrame:
-    """Apps in total and per platform, distinct categories and developers, mean rating."""
+def market_summary(unified: DataFrame, *more: Column) -> DataFrame:
+    """Apps in total and per platform, distinct categories and developers, mean rating.
+
+    ``more`` are further aggregates to take in the same pass.
+    """
     return unified.agg(
         F.count(F.lit(1)).alias("total_apps"),
         F.count_if(F.col("platform") == GOOGLE_PLAY).alias("play_apps_n"),
@@ -252,6 +257,7 @@ def market_summary(unified: DataFrame) -> DataFrame:
         F.count_distinct("category").alias("categories"),
         F.count_distinct("developer").alias("developers"),
         F.avg("rating").alias("mean_rating"),
+        *more,
     )
 
 

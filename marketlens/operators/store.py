@@ -8,11 +8,12 @@ are one-row aggregates; medians and quartiles are exact and distributed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import bands as B
 from marketlens.functions.numeric import exact_mean
+from marketlens.functions import quantiles as Q
 from marketlens.functions.quantiles import exact_percentiles
 from marketlens.functions.ranking import rank_all, top_k
 from marketlens.functions.stats import attach, describe, describe_column, long_form, pct
@@ -28,6 +29,15 @@ def category_counts(cleaned: DataFrame, category: str = "category") -> DataFrame
     return rank_all(counts, [F.col("apps").desc(), F.col("category").asc()]).select("category", "apps", "rank")
 
 
+def category_totals(cleaned: DataFrame, price: str = "price") -> DataFrame:
+    """One row per category, null included, with the sums that recommendations are made from."""
+    paid = F.col(price) > 0
+    return cleaned.groupBy("category").agg(
+        F.count(F.lit(1)).alias("apps"), F.sum("rating").alias("rating_sum"), F.count("rating").alias("ratings"),
+        F.sum(F.when(paid, F.col(price))).alias("paid_sum"), F.count_if(paid).alias("paid_apps"),
+    )
+
+
 def category_ratings(cleaned: DataFrame, min_ratings: int = 10) -> DataFrame:
     """Mean rating (2 dp) per category with at least ``min_ratings`` ratings."""
     per = (
@@ -113,26 +123,37 @@ def category_summary(cleaned: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def pricing_summary(cleaned: DataFrame) -> DataFrame:
-    """Free and paid counts, mean paid price (0 if none), max price and percent free."""
+def pricing_summary(cleaned: DataFrame, *more: Column) -> DataFrame:
+    """Free and paid counts, mean paid price (0 if none), max price and percent free.
+
+    ``more`` are further aggregates to take in the same pass.
+    """
     return cleaned.agg(
         F.count_if(F.col("price") == 0).alias("free_apps"),
         F.count_if(F.col("price") > 0).alias("paid_apps"),
         F.coalesce(F.avg(F.when(F.col("price") > 0, F.col("price"))), F.lit(0.0)).alias("mean_paid_price"),
         F.max("price").alias("max_price"),
         pct(F.count_if(F.col("price") == 0), F.count(F.lit(1))).alias("pct_free"),
+        *more,
     )
 
 
 def quality_summary(cleaned: DataFrame) -> DataFrame:
     """Mean and median rating, apps rated 4 or more (count, percent), apps rated 2 or less."""
-    one = cleaned.agg(
-        F.avg("rating").alias("mean_rating"),
-        F.count_if(F.col("rating") >= 4).alias("rated_4_plus"),
-        pct(F.count_if(F.col("rating") >= 4), F.count(F.lit(1))).alias("pct_4_plus"),
-        F.count_if(F.col("rating") <= 2).alias("rated_2_or_less"),
+    # Every app of the cleaned catalog is rated, so the few distinct ratings and their counts tell it all.
+    ratings = Q.value_counts(cleaned, "rating")
+    rating, apps = F.col(Q.VALUE), F.col(Q.COUNT)
+
+    def counted(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, apps)), F.lit(0))
+
+    one = ratings.agg(
+        F.try_divide(F.sum(rating * apps), F.sum(apps)).alias("mean_rating"),
+        counted(rating >= 4).alias("rated_4_plus"),
+        F.try_divide(F.lit(100.0) * counted(rating >= 4), F.sum(apps)).alias("pct_4_plus"),
+        counted(rating <= 2).alias("rated_2_or_less"),
     )
-    med = exact_percentiles(cleaned, "rating", {"median_rating": 0.5})
+    med = Q.percentiles_of_counts(ratings, {"median_rating": 0.5})
     return attach(one, med).select(
         "mean_rating", "median_rating", F.col("rated_4_plus").cast("bigint"), "pct_4_plus",
         F.col("rated_2_or_less").cast("bigint"),
@@ -179,15 +200,19 @@ def top_engagement_categories_store(cleaned: DataFrame, k: int = 5) -> DataFrame
     )
 
 
-def catalog_histograms(cleaned: DataFrame) -> DataFrame:
-    """Equal-width histograms of rating (20 bins), paid price (30) and size (30)."""
-    parts = [
-        ("rating", cleaned, "rating", 20),
-        ("paid_price", cleaned.where(F.col("price") > 0), "price", 30),
-        ("size_mb", cleaned, "size_mb", 30),
-    ]
+HISTOGRAM_BINS = {"rating": 20, "paid_price": 30, "size_mb": 30}
+
+
+def histogram_values(cleaned: DataFrame) -> DataFrame:
+    """How many apps have each rating, paid price and size: the value counts of each measure."""
+    paid = F.when(F.col("price") > 0, F.col("price")).alias("paid_price")
+    return Q.value_counts(long_form(cleaned.select("rating", paid, "size_mb"), list(HISTOGRAM_BINS)), "value", ["measure"])
+
+
+def catalog_histograms(values: DataFrame) -> DataFrame:
+    """Equal-width histograms of rating, paid price and size, from ``histogram_values``."""
     out = None
-    for measure, data, column, bins in parts:
-        h = B.histogram(data, column, bins).select(F.lit(measure).alias("measure"), "bin", "lower", "upper", "count")
+    for measure, bins in HISTOGRAM_BINS.items():
+        h = B.histogram(values.where(F.col("measure") == measure), Q.VALUE, bins, copies=Q.COUNT).select(F.lit(measure).alias("measure"), "bin", "lower", "upper", "count")
         out = h if out is None else out.unionByName(h)
     return out

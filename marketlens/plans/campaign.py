@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from marketlens.functions.numeric import truncate_to_long
 from marketlens.operators import creative, funnel, profiling, roles, rules, seo
 from marketlens.plans import reporting
-from marketlens.plans.inputs import staged
 from marketlens.session import run_dir
 from marketlens.sources import sinks, tables
+from marketlens.sources.staging import staged
 
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def traffic_potential_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def funnel_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.funnel_recommendations(staged(spark, funnel_metrics_table(spark, tables_dir), "funnel_table"))
+    return rules.funnel_recommendations(staged(funnel_metrics_table(spark, tables_dir), "funnel_table"))
 
 
 def seo_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,8 +217,13 @@ def campaign_report(spark: SparkSession, tables_dir: str, report_time: str | Non
     Profiles the loaded rows for missing values, writes the funnel and search
     tables, writes the nested JSON report and returns its headline figures.
     """
+    return report_on_campaigns(_rows(spark, tables_dir), report_time)
+
+
+def report_on_campaigns(rows: DataFrame, report_time: str | None = None) -> DataFrame:
+    """The campaign report over rows from any source, such as ``workbooks.read_workbooks``."""
+    spark = rows.sparkSession
     out = run_dir(spark, "campaign_report")
-    rows = _rows(spark, tables_dir)
     sinks.write_json(profiling.profile_missing(rows), f"{out}/load_profile")
     funnel_t = spark.read.parquet(sinks.write_table(funnel_of(rows), f"{out}/funnel"))
     seo_t = None
@@ -232,8 +237,8 @@ def campaign_report(spark: SparkSession, tables_dir: str, report_time: str | Non
 def campaign_brief(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The aggregate brief of the campaign analysis, as one nested row."""
     rows = _rows(spark, tables_dir)
-    funnel_t = staged(spark, funnel_of(rows), "funnel_table")
-    seo_t = staged(spark, seo_of(rows), "seo_table")
+    funnel_t = staged(funnel_of(rows), "funnel_table")
+    seo_t = staged(seo_of(rows), "seo_table")
     shape = rows.agg(F.count(F.lit(1)).alias("rows")).select(
         "rows", F.array(*[F.lit(c) for c in rows.columns]).alias("columns")
     )

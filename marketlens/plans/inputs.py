@@ -1,28 +1,19 @@
 """The cleaned and unified catalogs every analysis starts from, built from a tables folder.
 
-Analyses that read their input in many branches (percentiles, box plots,
-briefs, several summaries combined) take a *staged* input: the cleaned or
-unified catalog is written once as a Parquet table in a new folder of the
-shared folder and read back. Every branch then scans that table, with column
-pruning and filter pushdown, instead of re-running the dedup shuffle and the
-parsing once per branch; the written table also cuts the lineage, so a lost
-executor costs a re-read of the table rather than a recomputation from the
-raw input.
+An analysis that needs several passes stages what it reads more than once: value counts or
+per-category totals where they are enough, else the few columns it uses (``sources.staging``). The
+raw catalog is then read and deduplicated once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import catalog, cleaning
-from marketlens.session import run_dir
-from marketlens.sources import sinks, tables
-
-
-def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a Parquet table in a new folder below the shared folder and read it back."""
-    path = sinks.write_table(df, f"{run_dir(spark, name)}/table")
-    return spark.read.parquet(path)
+from marketlens.sources import tables
+from marketlens.sources.staging import staged
 
 
 def store_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +23,7 @@ def store_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staged_store_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one-store cleaned catalog, written once and read back."""
-    return staged(spark, store_catalog(spark, tables_dir), "store_catalog")
+    return staged(store_catalog(spark, tables_dir), "store_catalog")
 
 
 def unified_play_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,9 +38,9 @@ def unified_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def staged_unified_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The unified catalog, written once and read back."""
-    return staged(spark, unified_catalog(spark, tables_dir), "unified_catalog")
+def staged_unified_catalog(spark: SparkSession, tables_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The named columns of the unified catalog, written once and read back."""
+    return staged(unified_catalog(spark, tables_dir).select(*columns), "unified_catalog")
 
 
 def store_unified_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:

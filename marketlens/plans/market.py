@@ -8,13 +8,18 @@ runs one analysis of ``marketlens.operators.market``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlens.functions import parsing
+from marketlens.functions.quantiles import value_counts
+from marketlens.functions.stats import long_form
 from marketlens.operators import catalog, distributions, market, search_terms
 from marketlens.plans.inputs import (
-    staged_store_catalog, staged_unified_catalog, store_unified_catalog, unified_catalog, unified_play_catalog,
+    staged_unified_catalog, store_unified_catalog, unified_catalog, unified_play_catalog,
 )
 from marketlens.session import run_dir
 from marketlens.sources import appstore, sinks, tables
+from marketlens.sources.staging import staged
 
 
 def unify_catalogs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +65,7 @@ def platform_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.category_performance(staged_unified_catalog(spark, tables_dir))
+    return market.category_performance(staged_unified_catalog(spark, tables_dir, market.PERFORMANCE_COLUMNS))
 
 
 def market_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,19 +89,19 @@ def category_paid_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.high_performers(staged_unified_catalog(spark, tables_dir))
+    return market.high_performers(staged_unified_catalog(spark, tables_dir, market.PERFORMER_COLUMNS))
 
 
 def high_performers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.high_performers_approx(unified_catalog(spark, tables_dir))
+    return market.high_performers_approx(staged_unified_catalog(spark, tables_dir, market.PERFORMER_COLUMNS))
 
 
 def high_performer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.high_performer_profile(market.high_performers(staged_unified_catalog(spark, tables_dir)))
+    return market.high_performer_profile(market.high_performers(staged_unified_catalog(spark, tables_dir, market.PERFORMER_COLUMNS)))
 
 
 def high_performer_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.high_performer_categories(market.high_performers(staged_unified_catalog(spark, tables_dir)))
+    return market.high_performer_categories(market.high_performers(staged_unified_catalog(spark, tables_dir, market.PERFORMER_COLUMNS)))
 
 
 def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,19 +125,21 @@ def top_categories_per_platform(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def top_engagement_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return market.top_engagement_categories(market.category_performance(staged_unified_catalog(spark, tables_dir)))
+    return market.top_engagement_categories(market.category_performance(staged_unified_catalog(spark, tables_dir, market.PERFORMANCE_COLUMNS)))
 
 
 def size_histogram_trimmed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distributions.size_histogram_trimmed(staged_unified_catalog(spark, tables_dir))
+    return distributions.size_histogram_trimmed(staged(value_counts(unified_catalog(spark, tables_dir), "size_mb"), "sizes"))
 
 
 def rating_box_by_platform(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distributions.rating_box_by_platform(staged_unified_catalog(spark, tables_dir))
+    return distributions.rating_box_by_platform(unified_catalog(spark, tables_dir))
 
 
 def price_box_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distributions.price_box_by_category(staged_unified_catalog(spark, tables_dir))
+    return distributions.price_box_by_category(
+        staged(distributions.paid_price_counts(unified_catalog(spark, tables_dir)), "paid_prices")
+    )
 
 
 def rating_review_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
@@ -140,9 +147,15 @@ def rating_review_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -
 
 
 def paid_price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Describe of paid prices in the one-store and in the unified catalog."""
-    return distributions.paid_price_stats(staged_store_catalog(spark, tables_dir), staged_unified_catalog(spark, tables_dir))
-
+    """Describe of paid prices in the one-store and in the unified catalog.
+
+    Both catalogs keep the same apps of the first store and differ in how they read the price.
+    """
+    play = unified_play_catalog(spark, tables_dir).select(parsing.price_store("price").alias("store"), F.col("price_usd").alias("unified"))
+    second = catalog.conform_appstore_apps(tables.appstore_responses(spark, tables_dir))
+    return distributions.paid_price_stats(
+        long_form(play, ["store", "unified"], "source").unionByName(second.select(F.lit("unified").alias("source"), F.col("price_usd").alias("value")))
+    )
 
 
 def flatten_appstore_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

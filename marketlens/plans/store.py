@@ -6,13 +6,14 @@ reads ``play_apps``, cleans it and runs one analysis.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import cleaning, distributions, profiling, store
 from marketlens.plans.inputs import staged_store_catalog, store_catalog
 from marketlens.session import run_dir
 from marketlens.sources import sinks, tables
+from marketlens.sources.staging import staged
 
 
 def dedup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -51,22 +52,22 @@ def clean_play_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the raw catalog, write it as a table with a load report, and return it read back.
 
     The load report (JSON) holds the raw rows, the rows removed as exact
-    duplicates and the rows kept after the rating filter. The whole-row
-    dedup, the one shuffle of the raw rows, runs once: its distinct rows are
-    written with their copy counts, the catalog is parsed from them and the
-    report sums the counts.
+    duplicates and the rows kept after the rating filter. Spark counts the
+    first two while the catalog is written, so the raw rows are read and
+    shuffled once.
     """
     out = run_dir(spark, "clean_play_catalog")
     raw = tables.play_apps(spark, tables_dir)
-    distinct = spark.read.parquet(sinks.write_table(cleaning.distinct_with_copies(raw), f"{out}/distinct_rows"))
+    seen = Observation("raw rows")
+    distinct = cleaning.distinct_with_copies(raw).observe(seen, *profiling.duplicate_figures())
     path = sinks.write_table(cleaning.parse_store_catalog(distinct.drop(cleaning.COPIES)), f"{out}/catalog")
     cleaned = spark.read.parquet(path)
-    report = profiling.duplicate_summary(distinct).select(
-        F.col("rows").alias("raw_rows"),
-        F.col("duplicate_rows").alias("duplicates_removed"),
+    report = spark.range(1).select(
+        F.lit(seen.get["rows"]).cast("bigint").alias("raw_rows"),
+        F.lit(seen.get["duplicate_rows"]).cast("bigint").alias("duplicates_removed"),
         F.lit(cleaned.count()).cast("bigint").alias("rows_kept"),
     )
-    sinks.write_json(report, f"{out}/load_report")
+    sinks.write_report(report, f"{out}/load_report")
     return cleaned
 
 
@@ -106,7 +107,7 @@ def category_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_review_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.rating_review_stats(staged_store_catalog(spark, tables_dir))
+    return store.rating_review_stats(store_catalog(spark, tables_dir))
 
 
 def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +123,7 @@ def price_bands_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def size_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.size_stats(staged_store_catalog(spark, tables_dir))
+    return store.size_stats(store_catalog(spark, tables_dir))
 
 
 def size_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,11 +139,11 @@ def pricing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.quality_summary(staged_store_catalog(spark, tables_dir))
+    return store.quality_summary(store_catalog(spark, tables_dir))
 
 
 def engagement_size_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.engagement_size_summary(staged_store_catalog(spark, tables_dir))
+    return store.engagement_size_summary(store_catalog(spark, tables_dir))
 
 
 def top_rated_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +151,7 @@ def top_rated_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return store.catalog_histograms(staged_store_catalog(spark, tables_dir))
+    return store.catalog_histograms(staged(store.histogram_values(store_catalog(spark, tables_dir)), "histogram_values"))
 
 
 def category_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import stored
+from marketlens.sources.staging import staged
 
 
 def _stars(edges: DataFrame, upwards: bool) -> DataFrame:
@@ -30,9 +30,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Each step writes its links to the shared folder. A node's row holds its own minimum, combined
     before the shuffle, so a node with very many links costs one row per task.
     """
-    links, before = stored(edges.filter("a <> b"), "links"), None
+    links, before = staged(edges.filter("a <> b"), "links"), None
     while True:
-        links = stored(_stars(_stars(links, upwards=True), upwards=False), "links")
+        links = staged(_stars(_stars(links, upwards=True), upwards=False), "links")
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             return links.select(F.col("b").alias("node"), F.col("a").alias("root")).union(

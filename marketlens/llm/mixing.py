@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import stored
+from marketlens.sources.staging import staged
 
 #: No document is taken more often.
 MOST_COPIES = 3
@@ -68,7 +68,7 @@ def _tilts(cells: DataFrame, targets: DataFrame, most: int) -> DataFrame:
     while True:
         now = cells.join(found, F.col("key").eqNullSafe(F.col("source"))).withColumn("relative", F.col("size") / F.col("mean"))
         words, rate = F.col("n") * F.col("size"), _rate(most)
-        sums = stored(now.groupBy("source", "target", "mean", "tilt", "low", "high").agg(
+        sums = staged(now.groupBy("source", "target", "mean", "tilt", "low", "high").agg(
             F.sum(words * rate).alias("taken"),
             F.sum(F.when(rate < most, words * F.col("relative") * rate).otherwise(0.0)).alias("slope"),
         ).withColumn("error", F.col("taken") - F.col("target")), "tilts")
@@ -97,10 +97,10 @@ def mix_sources(
     """
     size = F.regexp_count(F.coalesce(docs[text_col], F.lit("")), F.lit(r"[^ \t-\r]+")).cast("long")
     part = F.pmod(F.xxhash64(docs[id_col]), F.lit(PARTS))
-    sized = stored(docs.select(docs[id_col].alias("id"), docs[source_col].alias("key"), size.alias("size"), part.alias("part")), "sizes")
-    cells = stored(sized.filter("size > 0").groupBy("key", "size", "part").agg(F.count("*").alias("n")), "size_counts")
+    sized = staged(docs.select(docs[id_col].alias("id"), docs[source_col].alias("key"), size.alias("size"), part.alias("part")), "sizes")
+    cells = staged(sized.filter("size > 0").groupBy("key", "size", "part").agg(F.count("*").alias("n")), "size_counts")
     totals = sized.groupBy(F.col("key").alias("source")).agg(F.sum("size").alias("source_size"), F.count(F.when(F.col("size") > 0, 1)).alias("filled"))
-    targets = stored(source_targets(totals.select("source", "source_size"), weights, share, most).join(
+    targets = staged(source_targets(totals.select("source", "source_size"), weights, share, most).join(
         totals.select(F.col("source").alias("same"), (F.col("source_size") / F.greatest("filled", F.lit(1))).alias("mean")), F.col("source").eqNullSafe(F.col("same"))
     ).drop("same"), "targets")
     tilts = _tilts(cells.groupBy("key", "size").agg(F.sum("n").alias("n")), targets.filter("source_size > 0"), most)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.arrow_text import Words, add_columns
 from marketlens.llm.examples import class_weights, labelled_sample
-from marketlens.llm.storage import stored
+from marketlens.sources.staging import staged
 
 #: Words share BUCKETS vectors of SIZE numbers by hash.
 BUCKETS, SIZE, REACH = 1 << 14, 32, 2
@@ -148,7 +148,7 @@ class QualityNetwork:
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "quality", id_col: str = "doc_id", text_col: str = "text") -> tuple[np.ndarray, QualityNetwork]:
     """Word vectors from all of ``docs`` and a network trained on a bounded sample of the labelled ones."""
     vectors = word_vectors(docs, text_col)
-    examples = stored(labelled_sample(docs, labels, label_col, id_col, text_col, EXAMPLES_PER_LABEL), "examples")
+    examples = staged(labelled_sample(docs, labels, label_col, id_col, text_col, EXAMPLES_PER_LABEL), "examples")
     rows = add_columns(examples, "text", "inputs array<double>", lambda texts: {"inputs": list(document_vectors(texts, vectors))}, carry=["id", "label"])
     found = rows.orderBy("id").collect()
     label = np.array([r["label"] for r in found], np.int64)

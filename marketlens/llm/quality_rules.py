@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.storage import stored
+from marketlens.sources.staging import staged
 from marketlens.llm.text_statistics import text_statistics
 
 #: Each statistic's transform and its least standard deviation: smaller differences never matter.
@@ -97,16 +97,16 @@ def quality_verdicts(
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     keys = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), F.to_json(F.struct(docs[language])).alias("language"),
                        F.to_json(F.struct(docs[language], docs[source])).alias("own"))
-    counted = stored(text_statistics(keys, carry=["id", "language", "own"]).withColumn("base_failed", _base_failed()), "text_statistics")
+    counted = staged(text_statistics(keys, carry=["id", "language", "own"]).withColumn("base_failed", _base_failed()), "text_statistics")
     passed = counted.filter(~F.col("base_failed"))
     large = passed.groupBy("own").count().filter(F.col("count") >= LEAST_GROUP).select("own", F.col("own").alias("group"))
     grouped = passed.join(large, "own", "left").select(
         "id", *names, F.coalesce("group", "language").alias("group"), *[make().alias(name) for name, (make, _) in VECTOR.items()]
     )
-    vectors = stored(grouped, "text_vectors")
-    fits = stored(_first_fits(vectors), "group_fits")
+    vectors = staged(grouped, "text_vectors")
+    fits = staged(_first_fits(vectors), "group_fits")
     for _ in range(STEPS):
-        fits = stored(_concentrated(vectors, fits), "group_fits")
+        fits = staged(_concentrated(vectors, fits), "group_fits")
     judged = vectors.join(fits, "group").select("id", *names, F.lit(False).alias("base_failed"), _distance().alias("distance"))
     failed = counted.filter("base_failed").select("id", *names, "base_failed", F.lit(None).cast("double").alias("distance"))
     return judged.union(failed).select(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.arrow_text import LOWER_ASCII, Words, add_columns, translate
 from marketlens.llm.components import component_roots
-from marketlens.llm.storage import stored
+from marketlens.sources.staging import staged
 
 SHINGLE_WORDS = 3
 #: The method finds all pairs up to this many differing bits.
@@ -81,7 +81,7 @@ def links(prints: DataFrame, paired: int = PAIRED_MEMBERS) -> DataFrame:
     """
     keyed = prints.select("fingerprint").distinct().select("fingerprint", F.explode(_variants(F.col("fingerprint"))).alias("variant"))
     shared = keyed.groupBy("variant").agg(F.count("*").alias("members")).filter("members > 1")
-    members = stored(keyed.join(shared, "variant"), "variants")
+    members = staged(keyed.join(shared, "variant"), "variants")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS
     small = members.filter(F.col("members") <= paired)
     pairs = small.select("variant", F.col("fingerprint").alias("a")).join(
@@ -104,7 +104,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     share fingerprint 0 and are linked like any others. Rows without an id take part; a component
     of such rows alone has a null id. Repeated rows are each returned.
     """
-    prints = stored(fingerprints(docs, text_col, shingle, carry=[id_col]), "fingerprints")
+    prints = staged(fingerprints(docs, text_col, shingle, carry=[id_col]), "fingerprints")
     firsts = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first"))
     roots = component_roots(links(prints))
     rooted = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select(

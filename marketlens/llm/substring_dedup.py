@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.arrow_text import add_columns
-from marketlens.llm.storage import stored
+from marketlens.sources.staging import staged
 
 #: A chunk ends after one word in so many, on average, and after LONGEST_CHUNK words at the latest.
 CHUNK_WORDS, LONGEST_CHUNK = 6, 30
@@ -81,7 +81,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     null and blank texts have no passages.
     """
     named = docs.filter(docs[id_col].isNotNull())
-    made = stored(add_columns(named, text_col, "digests array<long>, places array<long>", chunk, carry=[id_col]), "chunks")
+    made = staged(add_columns(named, text_col, "digests array<long>, places array<long>", chunk, carry=[id_col]), "chunks")
     chunks = made.select(F.col(id_col).alias("id"), F.explode(F.arrays_zip("digests", "places")).alias("chunk")).select(
         "id", F.col("chunk.digests").alias("digest"), F.col("chunk.places").alias("place")
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.arrow_text import Words, add_columns, translate
 from marketlens.llm.decontaminate import WORD_BYTES
 from marketlens.llm.examples import class_weights, labelled_sample
-from marketlens.llm.storage import stored
+from marketlens.sources.staging import staged
 
 #: At most so many examples of each label, and so many terms, make the model.
 EXAMPLES_PER_LABEL, TERMS = 3_000, 1_000
@@ -175,7 +175,7 @@ class NearestExamples:
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text") -> NearestExamples:
     """Choose examples among the labelled documents and index them; term weights count all of ``docs``."""
-    examples = stored(labelled_sample(docs, labels, label_col, id_col, text_col, EXAMPLES_PER_LABEL), "examples")
+    examples = staged(labelled_sample(docs, labels, label_col, id_col, text_col, EXAMPLES_PER_LABEL), "examples")
     counts = dict(examples.groupBy("label").count().collect())
     terms = pa.array(_telling_terms(examples, (counts.get(0, 0), counts.get(1, 0))), pa.large_string())
     n, frequency = _document_frequencies(docs, text_col, terms)

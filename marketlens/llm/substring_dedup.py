@@ -85,8 +85,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     chunks = made.select(F.col(id_col).alias("id"), F.explode(F.arrays_zip("digests", "places")).alias("chunk")).select(
         "id", F.col("chunk.digests").alias("digest"), F.col("chunk.places").alias("place")
     )
-    # A frequent chunk is one row per task here; in the join, its rows are split over tasks.
-    shared = chunks.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("other")).filter("first < other").drop("other")
+    # A frequent chunk is one row per task here. In the join, Spark splits its rows over tasks, which it
+    # can't do right after an aggregate by the same key; hence the table between them.
+    found = chunks.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("other")).filter("first < other")
+    shared = staged(found.drop("other"), "shared_chunks")
     start, size = F.shiftright("place", 5), F.col("place").bitwiseAND(F.lit(31))
     repeats = chunks.join(shared, "digest").filter("first < id").select("id", "first", start.alias("start"), size.alias("size"))
     # Only one document's chunks meet in a window. Chunks that follow each other make one passage.

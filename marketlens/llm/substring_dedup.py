@@ -1,102 +1,139 @@
-"""Passages that repeat across documents, found by content-defined chunks.
+"""Passages that repeat across documents, found by their windows of consecutive words.
 
-A gear rolling hash over the text decides where chunks end, so an insertion moves only the borders
-next to it and equal passages fall into equal chunks wherever they stand. Chunks are compared by
-digest. Consecutive chunks of a document that all occurred before form a repeated passage.
+A repeated passage consists of windows of PASSAGE_WORDS + 1 words that an earlier document has too.
+Each window has an anchor, the smallest hash of the stretches of half its length in it. Equal windows
+have equal anchors, and neighbours mostly share theirs, so the few anchors tell which windows can
+repeat at all. Neighbours that stand together wherever their anchor occurs are compared as one run,
+all others window by window.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketlens.llm.arrow_text import add_columns
+from marketlens.llm.arrow_text import Words, add_columns, byte_slices
 from marketlens.sources.staging import staged
 
-#: A chunk ends after one word in so many, on average, and after LONGEST_CHUNK words at the latest.
-CHUNK_WORDS, LONGEST_CHUNK = 6, 30
-#: Bytes that decide about a border: each shift of the 16-bit hash drops the oldest.
-GEAR_BYTES = 16
-#: A repeated passage has over PASSAGE_WORDS words. Its first and last words lie in chunks that it
-#: shares with its surroundings, so whole repeated chunks of LEAST_WORDS words tell of one.
-PASSAGE_WORDS, LEAST_WORDS = 50, 30
-GEAR = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 16, 256, dtype=np.uint16)
-
-
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The gear hash after each byte, h = 2 h + GEAR[byte] modulo 2^16, for all bytes at once."""
-    hashes, width = GEAR[data], 1
-    while width < GEAR_BYTES:
-        hashes[width:] = hashes[width:] + (hashes[:-width] << width)
-        width *= 2
-    return hashes
-
-
-def chunk(texts: pa.Array) -> dict[str, object]:
-    """Digest and place of each chunk of each text; a place is the first word's number times 32 plus the number of words."""
-    texts = pc.ascii_trim_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    if offsets[0] == offsets[-1]:
-        return {"digests": [[] for _ in texts], "places": [[] for _ in texts]}
-    buffer = bytes(memoryview(texts.buffers()[2])[offsets[0] : offsets[-1]])
-    offsets, data = offsets - offsets[0], np.frombuffer(buffer, np.uint8)
-    space = (data == 32) | (data - np.uint8(9) < 5)
-    # A word ends before each whitespace run and at the end of its text.
-    word_end = np.append(space[1:], True) & ~space
-    word_end[offsets[1:][offsets[1:] > offsets[:-1]] - 1] = True
-    ends = np.flatnonzero(word_end)
-    text_of = np.searchsorted(offsets, ends, side="right") - 1
-    last = np.append(text_of[1:] != text_of[:-1], True)
-    inside = ends - offsets[text_of] >= GEAR_BYTES
-    cut = last | inside & (gear_hashes(data)[ends] < (1 << 16) // CHUNK_WORDS)
-    # Text that repeats one word may have no border of its own: count words from the border before.
-    borders = np.append(-1, np.flatnonzero(cut))
-    since = np.arange(len(ends)) - borders[np.searchsorted(borders, np.arange(len(ends)), side="left") - 1]
-    cut |= since % LONGEST_CHUNK == 0
-    stops, text_of = ends[cut] + 1, text_of[cut]
-    sizes = np.diff(np.flatnonzero(cut), prepend=-1)
-    first = np.append(True, text_of[1:] != text_of[:-1])
-    starts = np.where(first, offsets[text_of], np.append(0, stops[:-1]))
-    starts = starts + (space[starts])
-    digests = np.frombuffer(b"".join([xxhash.xxh64_digest(buffer[a:b]) for a, b in zip(starts.tolist(), stops.tolist())]), ">i8")
-    before = np.cumsum(sizes) - sizes
-    places = (before - np.maximum.accumulate(np.where(first, before, 0))) * 32 + sizes
-    lists = np.append(0, np.cumsum(np.bincount(text_of, minlength=len(texts)))).astype(np.int32)
-    return {
-        "digests": pa.ListArray.from_arrays(pa.array(lists), pa.array(digests.astype(np.int64))),
-        "places": pa.ListArray.from_arrays(pa.array(lists), pa.array(places)),
-    }
+#: A repeated passage has over PASSAGE_WORDS words.
+PASSAGE_WORDS = 50
+WINDOW = PASSAGE_WORDS + 1
+#: Words of the stretches that anchors are chosen from.
+STRETCH = WINDOW // 2 + 1
+
+
+def _fold(values: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """``join`` over each stretch of ``width`` values, from stretches of half the length or more that may overlap."""
+    have = 1
+    while have < width:
+        step = min(have, width - have)
+        values = join(values[:-step], values[step:])
+        have += step
+    return values
+
+
+def _hash_pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    mixed = a * np.uint64(0x9E3779B97F4A7C15) + b
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= np.uint64(0xD6E8FEB86659FD93)
+    mixed ^= mixed >> np.uint64(32)
+    return mixed
+
+
+def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The text, first word, anchor and hash of every window, in reading order."""
+    words = Words(texts)
+    known = np.array([xxhash.xxh64_intdigest(w) for w in words.distinct.to_pylist()], np.uint64)
+    stretches = _fold(known[words.codes], STRETCH, _hash_pair)
+    anchors = _fold(stretches, WINDOW - STRETCH + 1, np.minimum)
+    hashes = _hash_pair(stretches[: len(anchors)], stretches[WINDOW - STRETCH :])
+    text_of = np.repeat(np.arange(len(texts)), words.counts)
+    at = np.flatnonzero(text_of[: len(anchors)] == text_of[WINDOW - 1 :])
+    text_of = text_of[at]
+    return text_of, at - words.starts[text_of], anchors[at].view(np.int64), hashes[at].view(np.int64)
+
+
+def _run_starts(text_of: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Whether each window is the first of a run: consecutive windows of a text with the same anchor."""
+    return np.append(True, (anchors[1:] != anchors[:-1]) | (text_of[1:] != text_of[:-1]))[: len(anchors)]
+
+
+def anchored_runs(texts: pa.Array) -> dict[str, object]:
+    """The anchor of each run of each text, and a digest of the run's windows."""
+    text_of, _, anchors, hashes = windows(texts)
+    at = np.flatnonzero(_run_starts(text_of, anchors))
+    digests = np.add.reduceat(hashes, at) if len(at) else hashes
+    lists = pa.array(np.append(0, np.cumsum(np.bincount(text_of[at], minlength=len(texts)))).astype(np.int32))
+    return {"anchors": pa.ListArray.from_arrays(lists, pa.array(anchors[at])), "digests": pa.ListArray.from_arrays(lists, pa.array(digests))}
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    """The runs of ``text`` whose anchor is in ``shared``, split into single windows where it is in ``varied``.
+
+    ``piece`` is equal for equal pieces; ``start`` and ``last`` are the first words of its first and last window.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for part in byte_slices(whole.column("text")):
+                batch = whole.slice(part.start, part.stop - part.start)
+                text_of, starts, anchors, hashes = windows(batch.column("text"))
+                # An anchor that one row lists is listed by every row that has it.
+                shared, varied = (np.isin(anchors, batch.column(c).flatten().to_numpy()) for c in ("shared", "varied"))
+                at = np.flatnonzero(_run_starts(text_of, anchors) | varied)
+                sizes = np.diff(np.append(at, len(anchors)))[shared[at]]
+                at = at[shared[at]]
+                rows = pa.array(text_of[at])
+                columns = [batch.column("id").take(rows), batch.column("version").take(rows), pa.array(starts[at])]
+                columns += [pa.array(starts[at] + sizes - 1), pa.array(np.where(varied, hashes, anchors)[at])]
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        pa.default_memory_pool().release_unused()  # the worker may idle beside other work for long
+
+    schema = T.StructType([docs.schema["id"], docs.schema["version"], *(T.StructField(c, T.LongType()) for c in ("start", "last", "piece"))])
+    return docs.select("id", "version", "text", "shared", "varied").mapInArrow(run, schema)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per passage that an earlier document (by id) already has.
+    """One row per passage of over PASSAGE_WORDS words that an earlier document (by id) already has.
 
     Columns: the document's id, ``first_<id>`` the document that has most of the passage first,
-    ``start_word`` and ``n_words`` of its whole repeated chunks, counted in words between ASCII
-    whitespace. Rows without an id take no part, and rows with the same id count as one document;
-    null and blank texts have no passages.
+    ``start_word`` and ``n_words``, counted in words between ASCII whitespace. Passages that overlap
+    or touch are one. Rows without an id take no part, and rows with the same id count as one
+    document; null and blank texts have no passages.
     """
-    named = docs.filter(docs[id_col].isNotNull())
-    made = staged(add_columns(named, text_col, "digests array<long>, places array<long>", chunk, carry=[id_col]), "chunks")
-    chunks = made.select(F.col(id_col).alias("id"), F.explode(F.arrays_zip("digests", "places")).alias("chunk")).select(
-        "id", F.col("chunk.digests").alias("digest"), F.col("chunk.places").alias("place")
+    named = docs.filter(docs[id_col].isNotNull()).select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    made = staged(add_columns(named, "text", "anchors array<long>, digests array<long>", anchored_runs, carry=["id"]), "runs")
+    runs = made.select("id", F.explode(F.arrays_zip("anchors", "digests")).alias("run")).select("id", "run.anchors", "run.digests")
+    # A frequent value is one row per task in these aggregates. In the joins, Spark splits its rows over
+    # tasks, which it can't do right after an aggregate by the same key; hence the tables between them.
+    several = F.min("id") < F.max("id")
+    shared = staged(
+        runs.groupBy("anchors").agg(several.alias("several"), (F.min("digests") < F.max("digests")).alias("varied")).filter("several").drop("several"),
+        "shared_anchors",
+    )
+    listed = runs.join(shared, "anchors").groupBy("id").agg(
+        F.collect_set("anchors").alias("shared"), F.collect_set(F.when(F.col("varied"), F.col("anchors"))).alias("varied")
+    )
+    # Texts with the same id are told apart by their hash.
+    pieces = staged(_pieces(named.withColumn("version", F.hash("text")).join(listed, "id")), "pieces")
+    firsts = staged(
+        pieces.groupBy("piece").agg(F.min("id").alias("first"), several.alias("several")).filter("several").drop("several"), "shared_pieces"
     )
-    # A frequent chunk is one row per task here. In the join, Spark splits its rows over tasks, which it
-    # can't do right after an aggregate by the same key; hence the table between them.
-    found = chunks.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("other")).filter("first < other")
-    shared = staged(found.drop("other"), "shared_chunks")
-    start, size = F.shiftright("place", 5), F.col("place").bitwiseAND(F.lit(31))
-    repeats = chunks.join(shared, "digest").filter("first < id").select("id", "first", start.alias("start"), size.alias("size"))
-    # Only one document's chunks meet in a window. Chunks that follow each other make one passage.
-    in_order = Window.partitionBy("id").orderBy("start")
-    follows = F.coalesce(F.lag(F.col("start") + F.col("size")).over(in_order) == F.col("start"), F.lit(False))
-    passages = repeats.withColumn("begins", (~follows).cast("int")).withColumn("passage", F.sum("begins").over(in_order))
-    return passages.groupBy("id", "passage").agg(
-        F.mode("first", deterministic=True).alias("first"), F.min("start").alias("start_word"), F.sum("size").alias("n_words")
-    ).filter(F.col("n_words") >= LEAST_WORDS).select(
-        F.col("id").alias(id_col), F.col("first").alias(f"first_{id_col}"), "start_word", "n_words"
+    repeats = pieces.join(firsts, "piece").filter("first < id").select("id", "version", "start", "last", "first")
+    # Only one text's pieces meet in a window function.
+    in_order = Window.partitionBy("id", "version").orderBy("start")
+    begins = F.coalesce(F.col("start") - F.lag("last").over(in_order) > WINDOW, F.lit(True))
+    passages = repeats.withColumn("begins", begins.cast("int")).withColumn("passage", F.sum("begins").over(in_order))
+    by_first = passages.groupBy("id", "version", "passage", "first").agg(
+        F.sum(F.col("last") - F.col("start") + 1).alias("windows"), F.min("start").alias("start"), F.max("last").alias("last")
     )
+    return by_first.groupBy("id", "version", "passage").agg(
+        F.max_by("first", F.struct("windows", -F.col("start"))).alias("first"),
+        F.min("start").alias("start_word"), (F.max("last") - F.min("start") + WINDOW).alias("n_words"),
+    ).select(F.col("id").alias(id_col), F.col("first").alias(f"first_{id_col}"), "start_word", "n_words")

@@ -193,6 +193,36 @@ def test_repeated_passages_are_found_wherever_they_stand(docs, no_docs):
     assert substring_dedup.repeated_passages(no_docs).count() == 0
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    # Made-up documents of words of their own and passages cut from three sources, just below and above the limit.
+    pick, sources = random.Random(3), [prose(s, 400).split() for s in (21, 22, 23)]
+    texts = [[] for _ in range(120)]
+    for i, text in enumerate(texts):
+        for _ in range(pick.randint(1, 4)):
+            text += prose(1000 + i, pick.randint(0, 30)).split()
+            at, size = pick.randint(0, 300), pick.choice([30, 49, 50, 51, 52, 55, 60, 90])
+            text += pick.choice(sources)[at : at + size]
+    texts += [["go"] * 70, ["go"] * 200, texts[5], texts[5][:-1] + ["end"]]
+    first, expected = {}, {}
+    for i, text in enumerate(texts):
+        windows = [tuple(text[a : a + 51]) for a in range(len(text) - 50)]
+        passages = []
+        for a, w in enumerate(windows):
+            if first.setdefault(w, i) < i:
+                if not passages or a > passages[-1][1]:
+                    passages.append([a, a, Counter()])
+                passages[-1][1] = a + 51
+                passages[-1][2][first[w]] += 1
+        expected |= {(i, a, b - a): firsts for a, b, firsts in passages}
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert sorted((r["doc_id"], r["start_word"], r["n_words"]) for r in found) == sorted(expected)
+    assert any(n == 51 for _, _, n in expected)
+    for r in found:
+        firsts = expected[r["doc_id"], r["start_word"], r["n_words"]]
+        assert firsts[r["first_doc_id"]] == max(firsts.values())
+
+
 def test_mix_meets_its_targets(spark, docs, no_docs):
     rows = [(i, prose(i, 5 + i % 90), "en", "abc"[min(2, i % 7)] if i % 11 else None, "") for i in range(1500)] + [(5000, None, "en", "z", "")]
     table = spark.createDataFrame(rows, SCHEMA)

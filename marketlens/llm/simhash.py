@@ -117,12 +117,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Keep, of each group of near-duplicates, the document with the smallest id, in its columns.
+    """Keep exactly one row of each group of near-duplicates, in its columns: the one with the smallest id.
 
-    Rows that repeat an id count once. Rows without an id can't be named as kept or dropped and stay.
+    Rows with the same id but different texts are told apart. A row without an id is kept only if its
+    group has none with an id.
     """
-    groups = near_duplicates(docs, id_col, text_col)
-    kept = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    number = F.row_number().over(Window.partitionBy(id_col).orderBy(F.xxhash64(text_col)))
-    named = docs.join(kept, id_col, "left_semi").withColumn("__number", number).filter("__number = 1").drop("__number")
-    return named.unionByName(docs.filter(F.col(id_col).isNull()))
+    keyed = docs.withColumn("__row", F.xxhash64(id_col, text_col))
+    prints = staged(fingerprints(keyed, text_col, carry=[id_col, "__row"]), "fingerprints")
+    roots = component_roots(links(prints))
+    rooted = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    order = F.struct(F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id"), "__row")
+    kept = rooted.groupBy("root").agg(F.min(order).alias("kept")).select("kept.__row")
+    # What is left of a group are copies of one row.
+    number = F.row_number().over(Window.partitionBy("__row").orderBy("__row"))
+    return keyed.join(kept, "__row", "left_semi").withColumn("__number", number).filter("__number = 1").select(*docs.columns)

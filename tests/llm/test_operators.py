@@ -135,6 +135,14 @@ def test_near_duplicate_groups_equal_brute_force(spark, docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_each_near_duplicate_group_keeps_one_row(spark):
+    # Made-up rows: id 2 stands for a copy and for two texts of its own, and some rows have no id.
+    first, second, third, fourth = (prose(s, 200) for s in (31, 32, 33, 34))
+    rows = [(1, first), (2, first), (2, second), (2, third), (3, second), (None, first), (None, fourth), (None, fourth)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, first), (2, second), (2, third), (None, fourth)])
+
+
 def test_crowded_variants_lose_no_link(spark):
     pick = random.Random(3)
     base = pick.getrandbits(63)

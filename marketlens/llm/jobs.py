@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    decontaminate, mixing, quality_model, quality_rules, simhash, substring_dedup, token_counts, token_records, toxicity, warc,
+    decontaminate, lexical_search, mixing, quality_model, quality_rules, simhash, substring_dedup, token_counts, token_records, toxicity,
+    url_filter, warc,
 )
 from marketlens.session import run_dir
 from marketlens.sources.tables import read_table
@@ -21,6 +22,14 @@ from marketlens.sources.tables import read_table
 TOKENIZER = "word_bpe_49k.json"
 #: Ends every document in the token files.
 END_ID = 1
+#: Which hosts and paths are wanted; the longest rule that fits a page decides.
+URL_RULES = (
+    url_filter.Rule("com/", True),
+    url_filter.Rule("example.com/en/", False),
+    url_filter.Rule("www.example.com/en/", True),
+    url_filter.Rule("net/es/", False),
+    url_filter.Rule("net/fr/", False),
+)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,3 +126,13 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each document is taken so that the sources meet their target shares."""
     return mixing.mix_sources(_documents(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken", "rate", "copies")
+
+
+def benchmark_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark text, word by word."""
+    return lexical_search.search_documents(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to keep by their address."""
+    return url_filter.filter_urls(read_table(spark, tables_dir, "pages"), URL_RULES, carry=["page_id"])

@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Tells which file a row came from; never a role, whatever its name holds.
+FILE_COLUMN = "source_file"
+
 # Keywords of the campaign segment key, in no particular order.
 SEGMENT_KEYWORDS = ("campaign", "category", "channel", "source", "segment")
 
@@ -54,7 +57,7 @@ def match_role(columns: Sequence[str], keywords: Sequence[str]) -> str | None:
     """The first column whose lower-cased name contains any keyword."""
     for c in columns:
         name = c.lower()
-        if any(k in name for k in keywords):
+        if name != FILE_COLUMN and any(k in name for k in keywords):
             return c
     return None
 
@@ -65,7 +68,7 @@ def key_column(schema: T.StructType, keywords: Sequence[str]) -> str | None:
     if found is not None:
         return found
     for f in schema.fields:
-        if isinstance(f.dataType, T.StringType):
+        if isinstance(f.dataType, T.StringType) and f.name.lower() != FILE_COLUMN:
             return f.name
     return None
 

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import truncate_to_long
-from marketlens.operators import creative, funnel, profiling, roles, rules, seo
+from marketlens.operators import creative, forecast, funnel, profiling, roles, rules, seo
 from marketlens.plans import reporting
 from marketlens.session import run_dir
-from marketlens.sources import sinks, tables
+from marketlens.sources import ledger, sinks, tables, workbooks
 from marketlens.sources.staging import staged
 
 
@@ -221,7 +221,7 @@ def campaign_report(spark: SparkSession, tables_dir: str, report_time: str | Non
 
 
 def report_on_campaigns(rows: DataFrame, report_time: str | None = None) -> DataFrame:
-    """The campaign report over rows from any source, such as ``workbooks.read_workbooks``."""
+    """The campaign report over rows from any source. Read more than once, they are best a stored table."""
     spark = rows.sparkSession
     out = run_dir(spark, "campaign_report")
     sinks.write_json(profiling.profile_missing(rows), f"{out}/load_profile")
@@ -234,6 +234,26 @@ def report_on_campaigns(rows: DataFrame, report_time: str | None = None) -> Data
     return campaign_figures(funnel_t, seo_t if seo_t is not None else seo_of(rows).limit(0))
 
 
+def campaign_report_from_workbooks(spark: SparkSession, folder: str, report_time: str | None = None) -> DataFrame:
+    """The campaign run over all workbooks of a folder, whatever their headings.
+
+    Segment, category and figures are found by heading; the file's name is none of them.
+    """
+    return report_on_campaigns(workbooks.read_any_workbooks(spark, folder), report_time)
+
+
+def forecast_campaign_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each campaign's revenue in the latest month as forecast from its past, beside what came."""
+    return forecast.forecast_revenue(_rows(spark, tables_dir))
+
+
+def load_campaign_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all rows into a new ledger and sum up per workbook what was received and what was new."""
+    rows, folder = _rows(spark, tables_dir), run_dir(spark, "campaign_ledger")
+    ledger.load_rows(rows, folder)
+    return ledger.received_by_file(spark, folder, rows.schema)
+
+
 def campaign_brief(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The aggregate brief of the campaign analysis, as one nested row."""
     rows = _rows(spark, tables_dir)

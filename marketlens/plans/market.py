@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import parsing
 from marketlens.functions.quantiles import value_counts
 from marketlens.functions.stats import long_form
-from marketlens.operators import catalog, distributions, market, search_terms
+from marketlens.operators import app_matching, catalog, distributions, market, search_terms
 from marketlens.plans.inputs import (
     staged_unified_catalog, store_unified_catalog, unified_catalog, unified_play_catalog,
 )
@@ -173,3 +173,8 @@ def developer_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_term_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per search term and country: responses, empty share, results and distinct apps found."""
     return search_terms.search_term_coverage(tables.appstore_responses(spark, tables_dir))
+
+
+def match_apps_across_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apps offered in both stores under one name, compared by rating and reviews."""
+    return app_matching.match_apps_across_stores(unified_play_catalog(spark, tables_dir), tables.appstore_responses(spark, tables_dir))

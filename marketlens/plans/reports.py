@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions import parsing
 from marketlens.functions.quantiles import exact_percentiles
 from marketlens.functions.ranking import top_k
 from marketlens.operators import catalog, cleaning, market, profiling, rules, store
 from marketlens.plans import reporting
 from marketlens.plans.inputs import staged_store_catalog, staged_unified_catalog, store_catalog, unified_catalog
 from marketlens.session import run_dir
-from marketlens.sources import sinks, tables
+from marketlens.sources import catalog_csv, sinks, tables
 from marketlens.sources.staging import staged
 
 STORE_FIGURES = (
@@ -89,6 +90,12 @@ def report_on_store(raw: DataFrame, report_time: str | None = None) -> DataFrame
     return figures.select(*STORE_FIGURES)
 
 
+def store_report_from_csv(spark: SparkSession, path: str, report_time: str | None = None) -> DataFrame:
+    """The one-store report over a catalog exported as CSV; rows that differ only in how a rating is written count once."""
+    raw = catalog_csv.read_catalog_csv(spark, path)
+    return report_on_store(raw.withColumn("rating", parsing.rating("rating").cast("string")), report_time)
+
+
 def combined_store_report(spark: SparkSession, tables_dir: str, report_time: str | None = None) -> DataFrame:
     """The store report plus a flag for second-store data and the store recommendations, as one row."""
     out = run_dir(spark, "combined_store_report")
@@ -128,6 +135,11 @@ def market_report(spark: SparkSession, tables_dir: str, report_time: str | None
     return report_on_market(tables.play_apps(spark, tables_dir), tables.appstore_responses(spark, tables_dir), report_time)
 
 
+def market_report_one_store(spark: SparkSession, tables_dir: str, report_time: str | None = None) -> DataFrame:
+    """The market run for users who have the first store's catalog alone."""
+    return report_on_market(tables.play_apps(spark, tables_dir), None, report_time)
+
+
 def report_on_market(play_apps: DataFrame | None, responses: DataFrame | None, report_time: str | None = None) -> DataFrame:
     """The market report over a raw catalog and saved responses from any source; one of them may be missing."""
     spark = (play_apps if play_apps is not None else responses).sparkSession

@@ -754,6 +754,136 @@ SELECT s.search_term, s.country, s.responses, s.empty_responses, 100e0 * s.empty
 FROM s LEFT JOIN a ON s.search_term IS NOT DISTINCT FROM a.search_term AND s.country IS NOT DISTINCT FROM a.country
 """
 
+# ---- searches of the second store ------------------------------------------
+
+# Saved responses, each once, and their results with the place of each.
+_SEARCHES = "(SELECT DISTINCT ON (response_id) * FROM appstore_responses)"
+_LISTED = f"""(SELECT response_id, search_term, country, fetched_at, pos, results[pos] AS r
+    FROM (SELECT *, unnest(range(1, len(results) + 1)) AS pos FROM {_SEARCHES}))"""
+
+COMPETING_APPS = f"""
+WITH listed AS (SELECT DISTINCT response_id, r.trackId AS app FROM {_LISTED} WHERE r.trackId IS NOT NULL),
+pairs AS (SELECT a.app, b.app AS rival, count(*) AS shared FROM listed a JOIN listed b USING (response_id) WHERE a.app <> b.app GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY app ORDER BY shared DESC, rival) AS rank FROM pairs)
+SELECT app AS track_id, rank::INT AS rank, rival AS rival_id, shared AS shared_responses, 100e0 * shared / responses AS share_pct
+FROM ranked JOIN (SELECT app, count(*) AS responses FROM listed GROUP BY app) USING (app) WHERE rank <= 5
+"""
+
+SEARCH_RANK_CHANGES = f"""
+WITH ordered AS (
+    SELECT search_term, country, response_id, fetched_at,
+           lag(response_id) OVER (PARTITION BY search_term, country ORDER BY fetched_at, response_id) AS before
+    FROM {_SEARCHES} WHERE results IS NOT NULL),
+ranks AS (SELECT response_id, r.trackId AS track_id, min(pos)::INT AS rank FROM {_LISTED} WHERE r.trackId IS NOT NULL GROUP BY ALL),
+now AS (SELECT o.response_id, track_id, rank FROM ordered o JOIN ranks USING (response_id) WHERE before IS NOT NULL),
+earlier AS (SELECT o.response_id, track_id, rank AS previous_rank FROM ordered o JOIN ranks r ON r.response_id = o.before)
+SELECT search_term, country, response_id, fetched_at, track_id, rank, previous_rank, previous_rank - rank AS rank_change,
+       CASE WHEN previous_rank IS NULL THEN 'new' WHEN rank IS NULL THEN 'gone' WHEN rank < previous_rank THEN 'up'
+            WHEN rank > previous_rank THEN 'down' ELSE 'same' END AS movement
+FROM now FULL JOIN earlier USING (response_id, track_id) JOIN ordered USING (response_id)
+"""
+
+
+def _newest(field: str) -> str:
+    return f"arg_max(r.{field}, (fetched_at, response_id, -pos)) FILTER (WHERE r.{field} IS NOT NULL)"
+
+
+# The record that the streamed app catalog must hold in the end, from all responses at once.
+APP_CATALOG = f"""
+SELECT r.trackId AS track_id, {_newest('trackName')} AS track_name, {_newest('primaryGenreName')} AS primary_genre_name,
+       {_newest('averageUserRating')} AS average_user_rating, {_newest('userRatingCount')} AS user_rating_count,
+       {_newest('price')} AS price, {_newest('artistName')} AS artist_name, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM {_LISTED} WHERE r.trackId IS NOT NULL GROUP BY r.trackId
+"""
+
+
+def _name(e: str) -> str:
+    return f"nullif(lower(trim(regexp_replace({e}, '\\s+', ' ', 'g'))), '')"
+
+
+MATCH_APPS_ACROSS_STORES = f"""
+WITH play AS (SELECT {_name('app')} AS name_key, {_name('developer')} AS developer, rating, reviews FROM ({CLEAN_PLAY_CATALOG_UNIFIED})),
+store AS (SELECT {_name('r.trackName')} AS name_key, {_name('r.artistName')} AS developer, r.trackId AS id,
+                 nullif(r.averageUserRating, 0) AS rating, r.userRatingCount AS reviews FROM {_LISTED} WHERE r.trackId IS NOT NULL),
+p AS (SELECT name_key, count(*) AS play_listings, max(rating) AS play_rating, max(reviews) AS play_reviews FROM play GROUP BY 1),
+s AS (SELECT name_key, count(DISTINCT id) AS appstore_apps, max(rating) AS appstore_rating, max(reviews) AS appstore_reviews FROM store GROUP BY 1)
+SELECT name_key, play_listings, appstore_apps,
+       EXISTS (SELECT 1 FROM play JOIN store USING (name_key, developer) WHERE play.name_key = p.name_key) AS same_developer,
+       play_rating, appstore_rating, appstore_rating - play_rating AS rating_gap, play_reviews, appstore_reviews
+FROM p JOIN s USING (name_key)
+"""
+
+_FAILURES = {
+    "rating": (f"{_rating('rating')} NOT BETWEEN 1 AND 5 OR {_rating('rating')} IS NULL", "row dropped"),
+    "reviews": (f"{_reviews('reviews')} IS NULL", "value lost"),
+    "size": (f"{_size_store('size')} IS NULL AND size <> 'Varies with device'", "value lost"),
+    "installs": (f"{_installs_store('installs')} IS NULL", "value lost"),
+    "price": (_num("replace(price, '$', '')") + " IS NULL", "read as free"),
+    "last_updated": (f"{_updated('last_updated')} IS NULL", "value lost"),
+}
+CATALOG_READ_FAILURES = "WITH d AS (SELECT DISTINCT * FROM play_apps)" + " UNION ALL ".join(
+    f"""
+SELECT '{column}' AS column_name, {column} AS raw_value, count(*) AS affected_rows, '{effect}' AS effect
+FROM d WHERE {column} <> 'NaN' AND ({fails}) GROUP BY 2"""
+    for column, (fails, effect) in _FAILURES.items()
+)
+
+# ---- campaign money --------------------------------------------------------
+
+CAMPAIGN_LEDGER = """
+WITH firsts AS (SELECT * EXCLUDE (row_id), min(row_id) AS row_id FROM campaign_rows GROUP BY ALL),
+told AS (SELECT *, row_id IN (SELECT row_id FROM firsts) AS kept FROM campaign_rows)
+SELECT source_file, count(*) AS rows_received, count(*) FILTER (WHERE kept) AS rows_kept, count(*) FILTER (WHERE NOT kept) AS rows_copied,
+       coalesce(sum(spend_usd), 0e0) AS spend_received, coalesce(sum(spend_usd) FILTER (WHERE kept), 0e0) AS spend_kept,
+       coalesce(sum(revenue_usd), 0e0) AS revenue_received, coalesce(sum(revenue_usd) FILTER (WHERE kept), 0e0) AS revenue_kept
+FROM told GROUP BY source_file
+"""
+
+FORECAST_CAMPAIGN_REVENUE = """
+WITH target AS (SELECT date_trunc('month', max(report_date))::DATE AS month FROM campaign_rows),
+monthly AS (SELECT campaign, date_trunc('month', report_date)::DATE AS month, coalesce(sum(revenue_usd), 0e0) AS revenue
+            FROM campaign_rows WHERE campaign IS NOT NULL GROUP BY ALL),
+past AS (SELECT campaign, sum(ln(1 + greatest(revenue, 0))) / date_diff('month', min(m.month), any_value(t.month)) AS typical
+         FROM monthly m JOIN target t ON m.month < t.month GROUP BY campaign)
+SELECT campaign, t.month AS target_month,
+       coalesce((SELECT revenue FROM monthly m WHERE m.campaign = p.campaign AND m.month = t.month - INTERVAL 1 MONTH), 0e0) AS last_month_revenue,
+       coalesce((SELECT revenue FROM monthly m WHERE m.campaign = p.campaign AND m.month = t.month), 0e0) AS actual_revenue,
+       exp(typical) - 1 AS forecast_revenue
+FROM past p, target t
+"""
+
+# ---- single customers and users --------------------------------------------
+
+
+def _stage(number: int, event: str) -> str:
+    """The first ``event`` later than the stage before, per user who reached that."""
+    return f"""s{number} AS (SELECT user_id, min(ts) AS reached FROM events JOIN s{number - 1} USING (user_id)
+    WHERE event_type = '{event}' AND ts > reached GROUP BY user_id)"""
+
+
+USER_JOURNEYS = f"""
+WITH s1 AS (SELECT user_id, min(ts) AS reached FROM events WHERE event_type = 'view' AND user_id IS NOT NULL AND ts IS NOT NULL GROUP BY user_id),
+{_stage(2, 'click')}, {_stage(3, 'signup')}, {_stage(4, 'purchase')}, {_stage(5, 'purchase')}
+SELECT user_id, s1.reached AS viewed_at, s2.reached AS clicked_at, s3.reached AS signed_up_at, s4.reached AS purchased_at, s5.reached AS repeated_at,
+       (1 + (s2.reached IS NOT NULL)::INT + (s3.reached IS NOT NULL)::INT + (s4.reached IS NOT NULL)::INT + (s5.reached IS NOT NULL)::INT)::INT AS stages
+FROM s1 LEFT JOIN s2 USING (user_id) LEFT JOIN s3 USING (user_id) LEFT JOIN s4 USING (user_id) LEFT JOIN s5 USING (user_id)
+"""
+
+CUSTOMER_COHORT_VALUE = """
+WITH o AS (SELECT o_custkey AS c, date_trunc('month', o_orderdate)::DATE AS month, o_totalprice AS price,
+                  row_number() OVER (PARTITION BY o_custkey ORDER BY o_orderdate) AS nth
+           FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
+c AS (SELECT c, min(month) AS cohort, min(month) FILTER (WHERE nth = 2) AS again FROM o GROUP BY c),
+sizes AS (SELECT cohort, count(*) AS customers FROM c GROUP BY cohort),
+grid AS (SELECT cohort, customers, unnest(range(0, date_diff('month', cohort, (SELECT max(month) FROM o)) + 1)) AS since FROM sizes),
+f AS (SELECT g.cohort, customers, since, count(DISTINCT o.c) AS active, coalesce(sum(price), 0e0) AS revenue
+      FROM grid g LEFT JOIN (o JOIN c USING (c)) ON c.cohort = g.cohort AND o.month = g.cohort + to_months(since::INT) GROUP BY ALL)
+SELECT cohort AS cohort_month, since::INT AS months_since, customers, active AS active_customers, 100e0 * active / customers AS retention_pct,
+       100e0 * (SELECT count(*) FROM c WHERE c.cohort = f.cohort AND c.again <= f.cohort + to_months(since::INT)) / customers AS repeat_pct,
+       revenue, sum(revenue) OVER (PARTITION BY cohort ORDER BY since) / customers AS value_per_customer
+FROM f
+"""
+
 SQL_BY_JOB = {
     "dedup_rows": DEDUP_ROWS,
     "filter_valid_rating": FILTER_VALID_RATING,
@@ -838,4 +968,12 @@ SQL_BY_JOB = {
     "channel_region_funnel": CHANNEL_REGION_FUNNEL,
     "conform_play_apps": CONFORM_PLAY_APPS,
     "conform_appstore_apps": CONFORM_APPSTORE_APPS,
+    "competing_apps": COMPETING_APPS,
+    "search_rank_changes": SEARCH_RANK_CHANGES,
+    "match_apps_across_stores": MATCH_APPS_ACROSS_STORES,
+    "catalog_read_failures": CATALOG_READ_FAILURES,
+    "load_campaign_ledger": CAMPAIGN_LEDGER,
+    "forecast_campaign_revenue": FORECAST_CAMPAIGN_REVENUE,
+    "user_journeys": USER_JOURNEYS,
+    "customer_cohort_value": CUSTOMER_COHORT_VALUE,
 }

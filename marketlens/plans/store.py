@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import cleaning, distributions, profiling, store
+from marketlens.operators import cleaning, distributions, profiling, read_failures, store
 from marketlens.plans.inputs import staged_store_catalog, store_catalog
 from marketlens.session import run_dir
 from marketlens.sources import sinks, tables
@@ -157,3 +157,10 @@ def catalog_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apps per category in 0.5-wide rating bins, to compare rating shapes across categories."""
     return distributions.category_rating_histogram(store_catalog(spark, tables_dir))
+
+
+def catalog_read_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog texts that cleaning can't read; the rows that hold them are written apart with their failing columns."""
+    rows = read_failures.rows_with_failures(cleaning.dedup_rows(tables.play_apps(spark, tables_dir)))
+    path = sinks.write_table(rows, f"{run_dir(spark, 'catalog_read_failures')}/rows")
+    return read_failures.read_failures(spark.read.parquet(path))

@@ -14,7 +14,7 @@ from marketlens.session import run_dir
 _STAGED: dict[str, list[str]] = {}
 
 
-def _located(spark: SparkSession, folder: str):
+def located(spark: SparkSession, folder: str):
     """The Hadoop file system that holds ``folder``, and the folder as its path."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
@@ -26,7 +26,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     folder = run_dir(spark, name)
     _STAGED.setdefault(spark.sparkContext.applicationId, []).append(folder)
     df.write.parquet(f"{folder}/table")
-    system, path = _located(spark, folder)
+    system, path = located(spark, folder)
     system.deleteOnExit(path)
     return spark.read.parquet(f"{folder}/table")
 
@@ -34,5 +34,5 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 def release_staged(spark: SparkSession) -> None:
     """Delete what this session has staged so far; results that read it can't be used any more."""
     for folder in _STAGED.pop(spark.sparkContext.applicationId, []):
-        system, path = _located(spark, folder)
+        system, path = located(spark, folder)
         system.delete(path, True)

@@ -10,7 +10,8 @@ sheet holds at most 1,048,576 lines, which bounds the work of one file).
 Every data line becomes one row holding the file name, the line number and a
 ``map<string,string>`` of header to cell text; the typed columns are then
 projected from the map with ``try_cast``, so files whose headers differ or
-come in another order still combine.
+come in another order still combine. Without a declared schema the headers are
+normalised and a column whose every value is a number is read as numbers.
 
 Dates stored as spreadsheet serial numbers in a date format are returned as
 ISO dates; empty cells are absent from the map and so read as null.
@@ -33,6 +34,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions import parsing
+from marketlens.sources.catalog_csv import normalize_name
+from marketlens.sources.staging import staged
+
 # The decoding functions run in Python workers; ship this module's code with
 # them so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,7 +73,12 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
         root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
     except KeyError:
         return []
-    return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in root.findall("m:si", _NS)]
+    return [_text(si) for si in root.findall("m:si", _NS)]
+
+
+def _text(item: ET.Element) -> str:
+    """The text of a string item and its runs; phonetic hints beside them are no part of it."""
+    return "".join(t.text or "" for path in ("m:t", "m:r/m:t") for t in item.findall(path, _NS))
 
 
 def _date_styles(zf: zipfile.ZipFile) -> set[int]:
@@ -115,7 +125,7 @@ def _cell_text(c: ET.Element, shared: list[str], date_styles: set[int], epoch: d
     kind = c.get("t", "n")
     if kind == "inlineStr":
         node = c.find("m:is", _NS)
-        text = "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t")) if node is not None else ""
+        text = _text(node) if node is not None else ""
     else:
         v = c.find("m:v", _NS)
         if v is None or v.text is None:
@@ -206,11 +216,13 @@ def decode_first_sheet(content: bytes) -> tuple[list[str], list[dict[str, str]]]
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The header of each file as line 1, with the place of each name, and its data lines from 2 on."""
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            _, rows = iter_first_sheet(bytes(content))
+            header, rows = iter_first_sheet(bytes(content))
+            rows = itertools.chain([{name: str(i) for i, name in enumerate(header)}], rows)
             name = path.rstrip("/").rsplit("/", 1)[-1]
-            line = 2
+            line = 1
             while chunk := list(itertools.islice(rows, LINES_PER_BATCH)):
                 yield pd.DataFrame(
                     {"source_file": [name] * len(chunk), "line": range(line, line + len(chunk)), "cells": chunk},
@@ -219,8 +231,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 line += len(chunk)
 
 
-def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
-    """Every data line of every workbook's first sheet: source_file, line, cells."""
+def _read_lines(spark: SparkSession, path: str, glob: str) -> DataFrame:
     files = (
         spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
     )
@@ -232,6 +243,11 @@ def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") ->
     return files.select("path", "content").mapInPandas(_decode_batches, RAW_SCHEMA)
 
 
+def read_workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Every data line of every workbook's first sheet: source_file, line, cells."""
+    return _read_lines(spark, path, glob).where(F.col("line") > 1)
+
+
 def read_workbooks(spark: SparkSession, path: str, schema: T.StructType, glob: str = "*.xlsx") -> DataFrame:
     """Workbook rows typed by ``schema`` (header name -> type), tagged with ``source_file``.
 
@@ -260,3 +276,29 @@ def typed_cell(text: Column, data_type: T.DataType) -> Column:
     number = text.try_cast("double")
     integral = F.when(number == F.floor(number), number.try_cast(data_type))
     return F.coalesce(text.try_cast(data_type), integral)
+
+
+def read_any_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
+    """Workbook rows of unknown layout, tagged with ``source_file``; files are decoded once and kept as a table.
+
+    Columns are named by their normalised headers and come in the order of their first place in any
+    file. Headers that normalise alike are one column. A column is of doubles if every value in it reads
+    as a number, else text.
+    """
+    lines = staged(_read_lines(spark, path, glob), "workbook_lines")
+    cells = lines.select("line", F.explode("cells").alias("header", "value"))
+    is_number = parsing.to_number("value").isNotNull()
+    headers = cells.groupBy("header").agg(
+        F.min(F.when(F.col("line") == 1, F.col("value").cast("int"))).alias("place"),
+        F.coalesce(F.bool_and(F.when(F.col("line") > 1, is_number)), F.lit(False)).alias("numeric"),
+        F.count_if(F.col("line") > 1).alias("values"),
+    ).collect()  # one row per distinct header
+    columns: dict[str, list] = {}
+    for row in sorted(headers, key=lambda r: (r["place"] is None, r["place"], r["header"])):
+        columns.setdefault(normalize_name(row["header"]), []).append(row)
+    typed = []
+    for name, rows in columns.items():
+        text = F.coalesce(*[F.col("cells")[r["header"]] for r in rows])
+        numeric = all(r["numeric"] or not r["values"] for r in rows) and any(r["values"] for r in rows)
+        typed.append((parsing.to_number(text) if numeric else text).alias(name))
+    return lines.where(F.col("line") > 1).select("source_file", *typed)

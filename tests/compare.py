@@ -13,7 +13,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("play_apps", "appstore_responses", "campaign_rows")
+TABLES = ("play_apps", "appstore_responses", "campaign_rows", "orders", "customer", "events")
 
 
 def data_dir(scale: str) -> str:

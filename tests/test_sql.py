@@ -5,7 +5,7 @@ Both the sf0.01 tables and the odd tables (nulls, repeated rows and keys) are us
 
 import pytest
 
-from marketlens.plans import campaign, market, reports, store
+from marketlens.plans import campaign, customers, market, reports, search, store
 from marketlens.plans.sql import SQL_BY_JOB
 from tests.compare import data_dir, duckdb_rows, same_rows
 
@@ -16,7 +16,7 @@ RENAMED = {"funnel_metrics": campaign.funnel_metrics_table, "seo_metrics": campa
 def job(name):
     if name in RENAMED:
         return RENAMED[name]
-    for module in (store, market, campaign, reports):
+    for module in (store, market, campaign, reports, search, customers):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

@@ -131,3 +131,42 @@ def test_dates_count_from_the_workbooks_own_day():
         for name in old.namelist():
             changed.writestr(name, old.read(name).replace(b"<sheets>", b'<workbookPr date1904="1"/><sheets>'))
     assert workbooks.decode_first_sheet(book.getvalue())[1] == [{"day": "2024-01-15"}]
+
+
+def test_phonetic_hints_are_no_text(spark):
+    # Made-up place name with its reading, as a shared string of two runs and as an inline string.
+    shared = ["campaign", 'TO</t></r><r><t>KYO</t></r><rPh sb="0" eb="5"><t>toukyou']
+    content = _xlsx('<row r="1"><c r="A1" t="s"><v>0</v></c></row><row r="2"><c r="A2" t="s"><v>1</v></c></row>'
+                    '<row r="3"><c r="A3" t="inlineStr"><is><t>OSAKA</t><rPh sb="0" eb="5"><t>oosaka</t></rPh></is></c></row>', shared)
+    content = _rezipped(content, "xl/sharedStrings.xml", lambda xml: xml.replace("<si><t>TO", "<si><r><t>TO").replace("toukyou</t></si>", "toukyou</t></rPh></si>"))
+    _, rows = workbooks.decode_first_sheet(content)
+    assert rows == [{"campaign": "TOKYO"}, {"campaign": "OSAKA"}]
+
+
+def _rezipped(content, part, change):
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            new.writestr(name, change(text) if name == part else text)
+    return buf.getvalue()
+
+
+def test_workbooks_of_unknown_layout(spark):
+    # Two made-up workbooks whose headings differ in case, space and order; a code column with one word stays text.
+    folder = tempfile.mkdtemp()
+    cell = lambda ref, v: f'<c r="{ref}"><v>{v}</v></c>'
+    first = '<row r="1">' + _inline("A1", " Spend Usd ") + _inline("B1", "Campaign") + _inline("C1", "Code") + "</row>"
+    second = '<row r="1">' + _inline("A1", "campaign") + _inline("B1", "spend usd") + _inline("C1", "Empty") + "</row>"
+    for name, sheet in {
+        "a.xlsx": first + '<row r="2">' + cell("A2", 1.5) + _inline("B2", " x ") + cell("C2", 7) + "</row>",
+        "b.xlsx": second + '<row r="2">' + _inline("A2", "y") + cell("B2", 2) + "</row>" + '<row r="3">' + _inline("A3", "z") + "</row>",
+        "c.xlsx": first + '<row r="2">' + _inline("C2", "none") + "</row>",
+    }.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(_xlsx(sheet, []))
+    table = workbooks.read_any_workbooks(spark, folder)
+    assert dict(table.dtypes) == {"source_file": "string", "spend_usd": "double", "campaign": "string", "code": "string", "empty": "string"}
+    assert sorted(map(tuple, table.select("source_file", "spend_usd", "campaign", "code", "empty").collect()), key=str) == [
+        ("a.xlsx", 1.5, " x ", "7", None), ("b.xlsx", 2.0, "y", None, None), ("b.xlsx", None, "z", None, None), ("c.xlsx", None, None, "none", None),
+    ]

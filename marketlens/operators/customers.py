@@ -83,3 +83,24 @@ def customer_cohort_value(orders: DataFrame) -> DataFrame:
         (F.lit(100.0) * F.sum("repeaters").over(running) / F.col("customers")).alias("repeat_pct"),
         "revenue", (F.sum("revenue").over(running) / F.col("customers")).alias("value_per_customer"),
     )
+
+
+def customers_to_win_back(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customers away for longer than ever between two of their order days, up to the latest order day of all.
+
+    Orders are summed per customer and day first. Customers with a single order day have no rhythm to
+    compare and are left out; one missing from ``customers`` has a null name and segment.
+    """
+    daily = orders.where(F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull()).groupBy(
+        F.col("o_custkey").alias("custkey"), F.to_date("o_orderdate").alias("day")
+    ).agg(F.count(F.lit(1)).alias("orders"), F.sum("o_totalprice").alias("revenue"))
+    gap = F.datediff("day", F.lag("day").over(Window.partitionBy("custkey").orderBy("day")))
+    today = daily.agg(F.max("day").alias("today"))
+    worth = daily.withColumn("gap", gap).groupBy("custkey").agg(
+        F.max("day").alias("last_order_date"), F.max("gap").alias("longest_gap_days"),
+        F.sum("orders").alias("orders"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+    ).join(F.broadcast(today)).withColumn("days_away", F.datediff("today", "last_order_date"))
+    named = customers.select(F.col("c_custkey").alias("custkey"), F.col("c_name").alias("name"), F.col("c_mktsegment").alias("market_segment"))
+    return worth.where("days_away > longest_gap_days").join(named, "custkey", "left").select(
+        "custkey", "name", "market_segment", "last_order_date", "days_away", "longest_gap_days", "orders", "revenue"
+    )

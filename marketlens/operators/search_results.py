@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.joins import join_on_keys
 from marketlens.functions.ranking import top_k_per_group
+from marketlens.streaming.app_catalog import app_records
 
 TERM_KEYS = ("search_term", "country")
 #: Rivals returned for each app.
@@ -88,3 +89,36 @@ def competing_apps(responses: DataFrame, k: int = RIVALS) -> DataFrame:
     return best.join(apps, "track_id").select(
         "track_id", "rank", "rival_id", "shared_responses", (F.lit(100.0) * F.col("shared_responses") / F.col("responses")).alias("share_pct")
     )
+
+
+#: Percentage of searchers who click a result, by its place; then for places 11 to 20, and beyond.
+CLICK_RATES = (28.0, 15.0, 11.0, 8.0, 7.0, 5.0, 4.0, 3.0, 2.0, 2.0)
+SECOND_PAGE, BEYOND = 1.0, 0.5
+
+
+def publisher_search_share(responses: DataFrame) -> DataFrame:
+    """Each publisher's share of the clicks that a month's searches for a term in a country may expect.
+
+    Every result counts by its place. One without a publisher takes the newest that any response names
+    for its app; what is left unnamed forms a publisher of its own. Results are summed per app first, so
+    neither a popular term nor a popular app gathers its results in one task.
+    """
+    keys = [*TERM_KEYS, "month"]
+    place = F.col("at") + 1
+    rate = F.coalesce(F.get(F.array(*map(F.lit, CLICK_RATES)), F.col("at")), F.when(place <= 20, SECOND_PAGE).otherwise(BEYOND))
+    once = responses.groupBy("response_id").agg(
+        *[F.any_value(c).alias(c) for c in (*TERM_KEYS, "fetched_at")],
+        F.any_value("results.trackId").alias("ids"), F.any_value("results.artistName").alias("artists"),
+    )
+    listed = once.select(*TERM_KEYS, F.trunc("fetched_at", "month").alias("month"), F.posexplode(F.arrays_zip("ids", "artists")).alias("at", "r"))
+    by_app = listed.groupBy(*keys, F.col("r.ids").alias("track_id"), F.col("r.artists").alias("artist")).agg(F.sum(rate).alias("clicks"), F.min(place).alias("best"))
+    known = app_records(responses).select("track_id", "artist_name").where(F.col("artist_name").isNotNull())
+    named = by_app.where(F.col("artist").isNotNull()).select(*keys, "track_id", F.col("artist").alias("publisher"), "clicks", "best")
+    unnamed = by_app.where(F.col("artist").isNull()).join(known, "track_id", "left").select(*keys, "track_id", F.col("artist_name").alias("publisher"), "clicks", "best")
+    shares = named.union(unnamed).groupBy(*keys, "publisher").agg(
+        F.count_distinct("track_id").alias("apps"), F.min("best").cast("int").alias("best_position"), F.sum("clicks").alias("clicks")
+    )
+    totals = by_app.groupBy(*keys).agg(F.sum("clicks").alias("all_clicks"))
+    return join_on_keys(shares, totals, keys).select(
+        "country", "search_term", "month", "publisher", "apps", "best_position", (F.lit(100.0) * F.col("clicks") / F.col("all_clicks")).alias("share_pct")
+    )

@@ -247,6 +247,11 @@ def forecast_campaign_revenue(spark: SparkSession, tables_dir: str) -> DataFrame
     return forecast.forecast_revenue(_rows(spark, tables_dir))
 
 
+def explain_revenue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each campaign's change in revenue from month to month by the funnel stages that caused it."""
+    return forecast.explain_revenue_changes(_rows(spark, tables_dir))
+
+
 def load_campaign_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all rows into a new ledger and sum up per workbook what was received and what was new."""
     rows, folder = _rows(spark, tables_dir), run_dir(spark, "campaign_ledger")

@@ -20,3 +20,8 @@ def user_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_cohort_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retention and value of customers by month of first order."""
     return customers.customer_cohort_value(tables.read_table(spark, tables_dir, "orders"))
+
+
+def customers_to_win_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who have stayed away longer than ever before, with their worth so far."""
+    return customers.customers_to_win_back(tables.read_table(spark, tables_dir, "orders"), tables.read_table(spark, tables_dir, "customer"))

@@ -19,3 +19,8 @@ def search_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def competing_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five apps most often listed beside each app."""
     return search_results.competing_apps(tables.appstore_responses(spark, tables_dir))
+
+
+def publisher_search_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which publishers win the attention of people searching, month by month, per term and country."""
+    return search_results.publisher_search_share(tables.appstore_responses(spark, tables_dir))

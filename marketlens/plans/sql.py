@@ -884,6 +884,42 @@ SELECT cohort AS cohort_month, since::INT AS months_since, customers, active AS
 FROM f
 """
 
+CUSTOMERS_TO_WIN_BACK = """
+WITH o AS (SELECT o_custkey AS k, o_orderdate::DATE AS day, o_totalprice AS price FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
+gaps AS (SELECT k, max(day - before) AS longest FROM (SELECT k, day, lag(day) OVER (PARTITION BY k ORDER BY day) AS before FROM (SELECT DISTINCT k, day FROM o)) GROUP BY k),
+worth AS (SELECT k, max(day) AS last, count(*) AS orders, coalesce(sum(price), 0e0) AS revenue FROM o GROUP BY k)
+SELECT k AS custkey, c_name AS name, c_mktsegment AS market_segment, last AS last_order_date, ((SELECT max(day) FROM o) - last)::INT AS days_away,
+       longest::INT AS longest_gap_days, orders, revenue
+FROM worth JOIN gaps USING (k) LEFT JOIN customer ON c_custkey = k WHERE (SELECT max(day) FROM o) - last > longest
+"""
+
+_MONEY = ("impressions", "clicks", "installs", "signups", "first_purchase", "revenue_usd")
+EXPLAIN_REVENUE_CHANGES = f"""
+WITH m AS (SELECT campaign, date_trunc('month', report_date)::DATE AS month, {', '.join(f'coalesce(sum({c}), 0)::DOUBLE AS {c}' for c in _MONEY)}
+           FROM campaign_rows WHERE campaign IS NOT NULL GROUP BY ALL),
+pairs AS (SELECT coalesce(a.campaign, b.campaign) AS campaign, coalesce(a.month, (b.month + INTERVAL 1 MONTH)::DATE) AS month,
+                 {', '.join(f'coalesce(a.{c}, 0e0) AS {c}, coalesce(b.{c}, 0e0) AS old_{c}' for c in _MONEY)}
+          FROM m a FULL JOIN m b ON a.campaign = b.campaign AND a.month = b.month + INTERVAL 1 MONTH),
+w AS (SELECT *, revenue_usd - old_revenue_usd AS change,
+             CASE WHEN {' AND '.join(f'{c} > 0 AND old_{c} > 0' for c in _MONEY)}
+                  THEN CASE WHEN revenue_usd = old_revenue_usd THEN revenue_usd ELSE (revenue_usd - old_revenue_usd) / ln(revenue_usd / old_revenue_usd) END END AS weight
+      FROM pairs WHERE month > (SELECT date_trunc('month', min(report_date)) FROM campaign_rows) AND month <= (SELECT max(report_date) FROM campaign_rows))
+SELECT campaign, month, revenue_usd AS revenue, old_revenue_usd AS previous_revenue, change,
+       CASE WHEN weight IS NOT NULL THEN weight * ln(impressions / old_impressions) END AS impressions_effect,
+       {', '.join(f'CASE WHEN weight IS NOT NULL THEN weight * ln(({b} / {a}) / (old_{b} / old_{a})) END AS {name}_effect'
+                  for a, b, name in zip(_MONEY, _MONEY[1:], ('click', 'install', 'signup', 'purchase', 'value')))}
+FROM w
+"""
+
+PUBLISHER_SEARCH_SHARE = f"""
+WITH e AS (SELECT country, search_term, date_trunc('month', fetched_at)::DATE AS month, pos, r.trackId AS id, coalesce(r.artistName, c.artist_name) AS publisher,
+                  CASE WHEN pos <= 10 THEN [28, 15, 11, 8, 7, 5, 4, 3, 2, 2][pos] WHEN pos <= 20 THEN 1 ELSE 0.5e0 END AS clicks
+           FROM {_LISTED} LEFT JOIN ({APP_CATALOG}) c ON c.track_id = r.trackId)
+SELECT country, search_term, month, publisher, count(DISTINCT id) AS apps, min(pos)::INT AS best_position,
+       100e0 * sum(clicks) / any_value(total) AS share_pct
+FROM e JOIN (SELECT country, search_term, month, sum(clicks) AS total FROM e GROUP BY ALL) USING (country, search_term, month) GROUP BY ALL
+"""
+
 SQL_BY_JOB = {
     "dedup_rows": DEDUP_ROWS,
     "filter_valid_rating": FILTER_VALID_RATING,
@@ -976,4 +1012,7 @@ SQL_BY_JOB = {
     "forecast_campaign_revenue": FORECAST_CAMPAIGN_REVENUE,
     "user_journeys": USER_JOURNEYS,
     "customer_cohort_value": CUSTOMER_COHORT_VALUE,
+    "customers_to_win_back": CUSTOMERS_TO_WIN_BACK,
+    "explain_revenue_changes": EXPLAIN_REVENUE_CHANGES,
+    "publisher_search_share": PUBLISHER_SEARCH_SHARE,
 }

@@ -5,7 +5,8 @@ give every source its target number of words, the chosen ones stay closest to ta
 once, by relative entropy. They have the form exp(tilt * size), cut off at the largest allowed
 rate, with one tilt for each source: the solution of a convex problem in the tilt, found by Newton
 steps whose sums Spark gathers for all sources at once. Rates are then rounded to whole copies so
-that running totals are kept.
+that running totals are kept, and what a source still lacks or has too much of is made up by single
+copies of documents of fitting sizes.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ WEIGHTS = (1.0, 2.0, 3.0)
 TOLERANCE = 1e-4
 #: Rates are whole multiples of this, so that running totals add up exactly.
 RATE_UNIT = 1_000_000
+#: Documents of each source and power of two in size that may take or give a copy in the end.
+SPARE = 256
 #: Documents of one source and size are dealt into so many parts, to be ranked apart.
 PARTS = 64
 
@@ -83,6 +86,52 @@ def _tilts(cells: DataFrame, targets: DataFrame, most: int) -> DataFrame:
         )
 
 
+def _copies(offset: Column, units: Column) -> Column:
+    """Whole copies between a running total and the same with ``units`` more."""
+    return F.floor((offset + units) / RATE_UNIT) - F.floor(offset / RATE_UNIT)
+
+
+def _offsets(rated: DataFrame) -> DataFrame:
+    """The running total of rates of each source before each of its cells, by size; sizes are summed in bands first."""
+    banded = rated.withColumn("band", F.floor(F.log2("size") * 16).cast("int"))
+    bands = banded.groupBy("key", "band").agg(F.sum(F.col("n") * F.col("units")).alias("total"))
+    so_far = lambda value, window: F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    bases = bands.select(F.col("key").alias("source"), F.col("band").alias("same"), so_far("total", Window.partitionBy("key").orderBy("band")).alias("base"))
+    within = so_far(F.col("n") * F.col("units"), Window.partitionBy("key", "band").orderBy("size", "part"))
+    placed = banded.select("key", "size", "part", "n", "units", "band", within.alias("within"))
+    return placed.join(bases, F.col("key").eqNullSafe(F.col("source")) & (F.col("band") == F.col("same"))).select(
+        "key", "size", "part", "n", "units", (F.col("base") + F.col("within") + RATE_UNIT // 2).alias("offset")
+    )
+
+
+def _with_corrections(offsets: DataFrame, targets: DataFrame, most: int) -> DataFrame:
+    """Add ``extra``: 1 or -1 where the first document of a cell takes one copy more or less, so that its source meets its target.
+
+    A few documents of each order of size stand ready in every source. From the longest down, each is used if
+    the source still lacks, or has too much of, as many words.
+    """
+    taken = offsets.groupBy("key").agg(F.sum(F.col("size") * _copies(F.col("offset"), F.col("n") * F.col("units"))).alias("taken"))
+    lacking = taken.join(targets, F.col("key").eqNullSafe(F.col("source"))).select("source", (F.col("target") - F.col("taken")).alias("lacking"))
+    own = _copies(F.col("offset"), F.col("units"))
+    able = offsets.join(lacking, F.col("key").eqNullSafe(F.col("source"))).filter(
+        (F.col("size") <= F.abs("lacking")) & F.when(F.col("lacking") > 0, own < most).otherwise(own > 0)
+    )
+    first = F.row_number().over(Window.partitionBy("source", F.floor(F.log2("size"))).orderBy("size", "part"))
+    ready = able.withColumn("number", first).filter(F.col("number") <= SPARE).groupBy("source", "lacking").agg(
+        F.sort_array(F.collect_list(F.struct("size", "part")), asc=False).alias("ready")
+    )
+    start = F.struct(F.abs("lacking").alias("left"), F.array().cast("array<struct<size:bigint,part:bigint>>").alias("used"))
+    chosen = F.aggregate("ready", start, lambda done, doc: F.when(
+        doc["size"] <= done["left"],
+        F.struct((done["left"] - doc["size"]).alias("left"), F.concat(done["used"], F.array(doc)).alias("used")),
+    ).otherwise(done))
+    extras = ready.select("source", F.signum("lacking").cast("int").alias("extra"), F.explode(chosen["used"]).alias("doc"))
+    return offsets.join(
+        extras.select("source", "extra", F.col("doc.size").alias("long"), F.col("doc.part").alias("dealt")),
+        F.col("key").eqNullSafe(F.col("source")) & (F.col("size") == F.col("long")) & (F.col("part") == F.col("dealt")), "left",
+    ).select("key", "size", "part", "units", "offset", F.coalesce("extra", F.lit(0)).alias("extra"))
+
+
 def mix_sources(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
     weights: tuple[float, ...] = WEIGHTS, share: float = 1.0, most: int = MOST_COPIES, whole_rows: bool = False,
@@ -109,15 +158,14 @@ def mix_sources(
     # rate adds. Totals of the parts come first, then the place within a part.
     units = F.round(_rate(most) * RATE_UNIT).cast("long")
     rated = cells.join(tilts, F.col("key").eqNullSafe(F.col("source"))).withColumn("relative", F.col("size") / F.col("mean")).withColumn("units", units)
-    before = Window.partitionBy("key").orderBy("size", "part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rated.select("key", "size", "part", "units", (F.coalesce(F.sum(F.col("n") * F.col("units")).over(before), F.lit(0)) + RATE_UNIT // 2).alias("offset"))
+    offsets = _with_corrections(staged(_offsets(rated), "rate_offsets"), targets, most)
     place = F.row_number().over(Window.partitionBy("key", "size", "part").orderBy(F.xxhash64("id", F.lit(1)), "id"))
     whole = F.struct(*[docs[c] for c in docs.columns]).alias("row")
     rows = docs.select(docs[id_col].alias("id"), docs[source_col].alias("key"), size.alias("size"), part.alias("part"), whole) if whole_rows else sized
     placed = rows.withColumn("place", place).alias("d").join(
         offsets.alias("o"), F.col("d.key").eqNullSafe(F.col("o.key")) & (F.col("d.size") == F.col("o.size")) & (F.col("d.part") == F.col("o.part")), "left"
-    ).select("d.id", "d.key", "d.size", *["d.row"] * whole_rows, "units", (F.col("offset") + (F.col("place") - 1) * F.col("units")).alias("from"))
-    copies = F.coalesce(F.floor((F.col("from") + F.col("units")) / RATE_UNIT) - F.floor(F.col("from") / RATE_UNIT), F.lit(0)).cast("int")
+    ).select("d.id", "d.key", "d.size", *["d.row"] * whole_rows, "units", "place", "extra", (F.col("offset") + (F.col("place") - 1) * F.col("units")).alias("from"))
+    copies = F.coalesce(_copies(F.col("from"), F.col("units")) + F.when(F.col("place") == 1, F.col("extra")).otherwise(0), F.lit(0)).cast("int")
     return placed.withColumn("copies", copies).join(targets, F.col("key").eqNullSafe(F.col("source"))).select(
         F.col("id").alias(id_col), "size", "source_size", "target", (F.col("units") / RATE_UNIT).alias("rate"), "copies", (F.col("copies") * F.col("size")).alias("taken"), *["row"] * whole_rows,
     )

@@ -3,8 +3,9 @@
 Four transformed statistics of each text (mean word length, symbols per word, repeated lines and
 repeated passages) form a vector. For each language and source, a minimum-covariance-determinant
 estimate gives the centre and covariance of the tightest part of the vectors, found by
-concentration steps: fit on the nearest documents, measure all again, repeat. Documents far from
-their own group's centre by Mahalanobis distance are rejected.
+concentration steps: fit on the nearest documents, measure all again, repeat. The steps run from
+several starts, and the result with the smallest determinant counts. Documents far from their own
+group's centre by Mahalanobis distance are rejected.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ NAMES = list(VECTOR)
 #: multiplied by to hold for normal data in four dimensions.
 CORE_SHARE, CORE_FACTOR = 0.75, 1.486
 STEPS = 4
+#: Estimates are sent to every task if there are no more of them, else to copies of their group.
+FEW_FITS, SALTS = 50_000, 16
 #: Smaller groups of a language share one estimate.
 LEAST_GROUP = 50
 #: Squared distance beyond which a document is an outlier; of normal data 5 in a million are.
@@ -56,33 +59,54 @@ def _factored(fits: DataFrame) -> DataFrame:
             for k in range(j):
                 rest = rest - F.col(f"l_{i}_{k}") * F.col(f"l_{j}_{k}")
             fits = fits.withColumn(f"l_{i}_{j}", F.sqrt(rest) if i == j else rest / F.col(f"l_{j}_{j}"))
-    return fits.select("group", *[c for c in fits.columns if c[:2] in ("m_", "l_")])
+    return fits.select("group", "start", *[c for c in fits.columns if c[:2] in ("m_", "l_")])
+
+
+def _beside(vectors: DataFrame, per_group: DataFrame, keys: list[str]) -> DataFrame:
+    """Join what is known of each group to its documents, however many a group has."""
+    if per_group.count() <= FEW_FITS:
+        return vectors.join(F.broadcast(per_group), keys)
+    copies = per_group.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return vectors.withColumn("salt", F.pmod(F.xxhash64(*NAMES), F.lit(SALTS)).cast("int")).join(copies, [*keys, "salt"]).drop("salt")
 
 
 def _first_fits(vectors: DataFrame) -> DataFrame:
-    """Medians and quartile ranges, statistic by statistic."""
-    quartiles = vectors.groupBy("group").agg(*[
-        F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i, name in enumerate(NAMES)
+    """Three estimates of each group: its medians with quartile ranges, or with least deviations, and its means with deviations."""
+    found = vectors.groupBy("group").agg(*[
+        F.struct(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias("q"), F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation")).alias(f"s_{i}")
+        for i, name in enumerate(NAMES)
     ])
-    return quartiles.select(
-        "group", *[F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(len(NAMES))],
-        *[(F.greatest((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349, F.lit(VECTOR[name][1])) if i == j else F.lit(0.0)).alias(f"l_{i}_{j}")
-          for i, name in enumerate(NAMES) for j in range(i + 1)],
-    )
+
+    def start(number: int, centre: str, spread: str) -> DataFrame:
+        return found.select(
+            "group", F.lit(number).alias("start"), *[F.expr(centre.format(f"s_{i}")).alias(f"m_{i}") for i in range(len(NAMES))],
+            *[(F.greatest(F.expr(spread.format(f"s_{i}")), F.lit(VECTOR[name][1])) if i == j else F.lit(0.0)).alias(f"l_{i}_{j}")
+              for i, name in enumerate(NAMES) for j in range(i + 1)],
+        )
+
+    return start(0, "{0}.q[1]", "({0}.q[2] - {0}.q[0]) / 1.349").union(start(1, "{0}.q[1]", "0D")).union(start(2, "{0}.mean", "{0}.deviation"))
 
 
 def _concentrated(vectors: DataFrame, fits: DataFrame) -> DataFrame:
-    """Fit each group again on the share of its documents nearest to the last centre."""
-    measured = vectors.join(fits, "group").select("group", *NAMES, _distance().alias("distance"))
-    borders = measured.groupBy("group").agg(F.percentile_approx("distance", CORE_SHARE, 10_000).alias("border"))
-    core = measured.join(borders, "group").filter("distance <= border")
-    return _factored(core.groupBy("group").agg(
+    """Fit each group again, for every start, on the share of its documents nearest to the last centre."""
+    measured = _beside(vectors, fits, ["group"]).select("group", "start", *NAMES, _distance().alias("distance"))
+    borders = staged(measured.groupBy("group", "start").agg(F.percentile_approx("distance", CORE_SHARE, 10_000).alias("border")), "group_borders")
+    core = _beside(measured, borders, ["group", "start"]).filter("distance <= border")
+    return _factored(core.groupBy("group", "start").agg(
         *[F.avg(name).alias(f"m_{i}") for i, name in enumerate(NAMES)],
         *[(F.covar_pop(a, b) * CORE_FACTOR + F.lit(VECTOR[a][1] ** 2 if a == b else 0.0)).alias(f"c_{i}_{j}")
           for i, a in enumerate(NAMES) for j, b in enumerate(NAMES[: i + 1])],
     ))
 
 
+def _tightest(fits: DataFrame) -> DataFrame:
+    """The estimate of each group with the smallest determinant."""
+    determinant = sum(F.log(f"l_{i}_{i}") for i in range(len(NAMES)))
+    fields = [c for c in fits.columns if c[:2] in ("m_", "l_")]
+    best = F.min_by(F.struct(*fields), F.struct(F.round(determinant, 9), "start")).alias("fit")
+    return fits.groupBy("group").agg(best).select("group", "fit.*")
+
+
 def quality_verdicts(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_cols: tuple[str, str] = ("lang", "source")
 ) -> DataFrame:
@@ -95,10 +119,11 @@ def quality_verdicts(
     """
     language, source = group_cols
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    keys = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), F.to_json(F.struct(docs[language])).alias("language"),
-                       F.to_json(F.struct(docs[language], docs[source])).alias("own"))
+    name = lambda *columns: F.to_json(F.struct(*[docs[c] for c in columns]), {"ignoreNullFields": "false"})  # a null source isn't no source column
+    keys = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), name(language).alias("language"), name(language, source).alias("own"))
     counted = staged(text_statistics(keys, carry=["id", "language", "own"]).withColumn("base_failed", _base_failed()), "text_statistics")
     passed = counted.filter(~F.col("base_failed"))
+    # Spark sends the names of the large groups to all tasks if they are few, and splits hot groups if not.
     large = passed.groupBy("own").count().filter(F.col("count") >= LEAST_GROUP).select("own", F.col("own").alias("group"))
     grouped = passed.join(large, "own", "left").select(
         "id", *names, F.coalesce("group", "language").alias("group"), *[make().alias(name) for name, (make, _) in VECTOR.items()]
@@ -107,7 +132,7 @@ def quality_verdicts(
     fits = staged(_first_fits(vectors), "group_fits")
     for _ in range(STEPS):
         fits = staged(_concentrated(vectors, fits), "group_fits")
-    judged = vectors.join(fits, "group").select("id", *names, F.lit(False).alias("base_failed"), _distance().alias("distance"))
+    judged = _beside(vectors, staged(_tightest(fits), "group_fits"), ["group"]).select("id", *names, F.lit(False).alias("base_failed"), _distance().alias("distance"))
     failed = counted.filter("base_failed").select("id", *names, "base_failed", F.lit(None).cast("double").alias("distance"))
     return judged.union(failed).select(
         F.col("id").alias(id_col), *names, "base_failed", "distance",

@@ -79,7 +79,9 @@ def links(prints: DataFrame, paired: int = PAIRED_MEMBERS) -> DataFrame:
     Every linked pair is found. A variant shared by more than ``paired`` fingerprints isn't compared
     pair by pair: its members look up each of the 2,080 values within two bits of them instead.
     """
-    keyed = prints.select("fingerprint").distinct().select("fingerprint", F.explode(_variants(F.col("fingerprint"))).alias("variant"))
+    # A stated number of partitions: distinct fingerprints are few bytes, but 64 times as many variants.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = prints.select("fingerprint").distinct().repartition(parts, "fingerprint").select("fingerprint", F.explode(_variants(F.col("fingerprint"))).alias("variant"))
     shared = keyed.groupBy("variant").agg(F.count("*").alias("members")).filter("members > 1")
     members = staged(keyed.join(shared, "variant"), "variants")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS

@@ -1,11 +1,11 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-Examples and documents are vectors over the terms that tell the two labels apart. The examples lie
-in an inverted index cut into blocks; each block knows the largest weight it has for a term, which
-bounds the cosine of everything in it, so blocks that can't reach a document's best examples are
-skipped and the result is still exact. The similarity-weighted votes of the nearest examples are
-turned into probabilities by a logistic curve fitted on the examples themselves, each left out of
-its own vote.
+Examples and documents are vectors over all words that the examples hold; words that tell the two labels
+apart weigh more. The examples lie in an inverted index. What rare words add to a cosine is summed over
+their postings; for frequent words, blocks of examples know the largest weight they have, which bounds
+the cosine of everything in them. Blocks that can't reach a document's best examples are skipped and the
+result is still exact. The similarity-weighted votes of the nearest examples are turned into
+probabilities by a logistic curve fitted on the examples themselves, each left out of its own vote.
 """
 
 from __future__ import annotations
@@ -23,11 +23,14 @@ from marketlens.llm.decontaminate import WORD_BYTES
 from marketlens.llm.examples import class_weights, labelled_sample
 from marketlens.sources.staging import staged
 
-#: At most so many examples of each label, and so many terms, make the model.
-EXAMPLES_PER_LABEL, TERMS = 3_000, 1_000
-#: A term is used if its log odds ratio between the labels is so many standard errors from 0.
-LEAST_EVIDENCE = 3.0
-NEIGHBOURS, BLOCK, SLICE = 10, 64, 1_000
+#: At most so many examples of each label make the model.
+EXAMPLES_PER_LABEL = 3_000
+#: A word's weight grows with the standard errors by which its log odds ratio between the labels exceeds
+#: CHANCE; one that doesn't keeps the share LEAST_SHARE.
+CHANCE, LEAST_SHARE = 2.0, 0.3
+#: Words in at least this share of the examples are frequent.
+FREQUENT = 1 / 32
+NEIGHBOURS, BLOCK, SLICE = 10, 64, 250
 OUTPUTS = "score double, predicted int, evidence array<struct<example:string,label:int,similarity:double>>"
 
 
@@ -43,24 +46,23 @@ def _term_counts(texts: pa.Array, terms: pa.Array) -> tuple[np.ndarray, np.ndarr
     return pairs // len(terms), pairs % len(terms), counts
 
 
-def _telling_terms(examples: DataFrame, sizes: tuple[int, int]) -> list[str]:
-    """The terms whose presence differs most between the labels."""
+def _words_of(examples: DataFrame) -> pa.Array:
+    """The distinct words of the examples."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = Words(translate(batch.column("text"), WORD_BYTES))
-            label, n = batch.column("label").to_numpy(zero_copy_only=False), max(1, len(words.distinct))
-            pairs = np.unique(np.repeat(np.arange(batch.num_rows), words.counts) * n + words.codes)
-            both = np.bincount(pairs % n, minlength=len(words.distinct))
-            with_one = np.bincount(pairs % n, label[pairs // n], len(words.distinct)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([words.distinct.cast(pa.string()), pa.array(both - with_one), pa.array(with_one)], ["term", "n0", "n1"])
+            yield pa.RecordBatch.from_arrays([Words(translate(batch.column(0), WORD_BYTES)).distinct.cast(pa.string())], ["term"])
+
+    found = examples.select("text").mapInArrow(distinct, "term string").distinct().toArrow()
+    return found.column(0).combine_chunks().cast(pa.large_string()).sort()
+
 
-    n0, n1 = (F.col(f"n{k}") + 0.5 for k in (0, 1))
-    odds = F.log(n1 / (sizes[1] + 1 - n1)) - F.log(n0 / (sizes[0] + 1 - n0))
-    evidence = F.abs(odds) / F.sqrt(1 / n0 + 1 / n1)
-    counted = examples.mapInArrow(count, "term string, n0 long, n1 long").groupBy("term").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-    best = counted.withColumn("evidence", evidence).filter(F.col("evidence") >= LEAST_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(TERMS)
-    return [r["term"] for r in best.collect()]
+def _telling(labels: np.ndarray, text: np.ndarray, term: np.ndarray, n_terms: int) -> np.ndarray:
+    """The factor by which each word counts more the better it tells the labels apart."""
+    sizes = [(labels == k).sum() for k in (0, 1)]
+    held = [np.bincount(term[labels[text] == k], minlength=n_terms) + 0.5 for k in (0, 1)]
+    odds = [np.log(h / (n + 1 - h)) for h, n in zip(held, sizes)]
+    return LEAST_SHARE + np.maximum(0, np.abs(odds[1] - odds[0]) / np.sqrt(1 / held[0] + 1 / held[1]) - CHANCE)
 
 
 def _document_frequencies(docs: DataFrame, text_col: str, terms: pa.Array) -> tuple[int, np.ndarray]:
@@ -71,7 +73,8 @@ def _document_frequencies(docs: DataFrame, text_col: str, terms: pa.Array) -> tu
         for batch in batches:
             n += batch.num_rows
             found += np.bincount(_term_counts(batch.column(0), terms)[1], minlength=len(terms))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(terms))), pa.array(np.append(n, found))], ["term", "n"])
+        held = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, held)), pa.array(np.append(n, found[held]))], ["term", "n"])
 
     rows = docs.select(text_col).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect()
     found = np.zeros(len(terms) + 1, np.int64)
@@ -80,32 +83,77 @@ def _document_frequencies(docs: DataFrame, text_col: str, terms: pa.Array) -> tu
     return int(found[0]), found[1:]
 
 
+class Vectors:
+    """Sparse unit vectors: entries (row, term, value), sorted by row."""
+
+    def __init__(self, n: int, row: np.ndarray, term: np.ndarray, value: np.ndarray) -> None:
+        norm = np.sqrt(np.bincount(row, value * value, n))
+        self.n, self.row, self.term = n, row, term
+        self.value = (value / np.maximum(norm, 1e-9)[row]).astype(np.float32)
+
+    def slices(self, rows: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        for at in range(0, self.n, rows):
+            part = slice(*np.searchsorted(self.row, [at, at + rows]))
+            yield slice(at, min(at + rows, self.n)), self.row[part] - at, self.term[part], self.value[part]
+
+
 class ExampleIndex:
-    """Inverted index of unit vectors in blocks, searched for the largest cosines."""
-
-    def __init__(self, vectors: np.ndarray) -> None:
-        self.n = len(vectors)
-        # Examples with the same strongest term share blocks, which makes the bounds tight.
-        self.order = np.lexsort((np.arange(self.n), vectors.argmax(1))) if self.n else np.zeros(0, np.int64)
-        self.blocks, bounds = [], []
-        for at in range(0, self.n, BLOCK):
-            block = vectors[self.order[at : at + BLOCK]]
-            terms = np.flatnonzero(block.any(0))
-            self.blocks.append((at, terms, np.ascontiguousarray(block[:, terms].T)))
-            bounds.append(block.max(0))
-        self.bounds = np.array(bounds, np.float32).reshape(len(self.blocks), vectors.shape[1]).T
-
-    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Inverted index of example vectors in blocks, searched for the largest cosines."""
+
+    def __init__(self, vectors: Vectors, n_terms: int) -> None:
+        self.n = vectors.n
+        self.blocks = -(-self.n // BLOCK)
+        # Examples with the same strongest word share blocks, which makes the bounds tight.
+        strongest = np.zeros(self.n, np.int64)
+        rising = np.argsort(vectors.value, kind="stable")
+        strongest[vectors.row[rising]] = vectors.term[rising]
+        self.order = np.argsort(strongest, kind="stable")
+        place = np.empty(self.n, np.int64)
+        place[self.order] = np.arange(self.n)
+        often = np.bincount(vectors.term, minlength=n_terms) >= max(2, FREQUENT * self.n)
+        self.frequent = np.where(often, np.cumsum(often) - 1, -1)
+        dense = often[vectors.term]
+        self.table = np.zeros((int(often.sum()), self.blocks * BLOCK), np.float32)
+        self.table[self.frequent[vectors.term[dense]], place[vectors.row[dense]]] = vectors.value[dense]
+        self.bounds = self.table.reshape(len(self.table), self.blocks, BLOCK).max(2)
+        rare = np.flatnonzero(~dense)[np.argsort(vectors.term[~dense], kind="stable")]
+        self.starts = np.searchsorted(vectors.term[rare], np.arange(n_terms + 1))
+        self.examples, self.values = place[vectors.row[rare]].astype(np.int32), vectors.value[rare]
+
+    def _rare_parts(self, n: int, row: np.ndarray, term: np.ndarray, value: np.ndarray) -> np.ndarray:
+        """What rare words add to the cosine of every query and example."""
+        times = self.starts[term + 1] - self.starts[term]
+        posting = np.repeat(self.starts[term] - (np.cumsum(times) - times), times) + np.arange(times.sum())
+        cell = np.repeat(row * (self.blocks * BLOCK), times) + self.examples[posting]
+        added = np.bincount(cell, np.repeat(value, times) * self.values[posting], n * self.blocks * BLOCK)
+        return added.astype(np.float32).reshape(n, self.blocks * BLOCK)
+
+    def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Similarities and numbers of the k nearest examples of each query; -1 where there are fewer."""
-        best = np.zeros((len(queries), k), np.float32)
-        who = np.full((len(queries), k), -1)
-        reachable = queries @ self.bounds * 1.00001  # above any rounding of the sums
-        for number, (at, terms, postings) in enumerate(self.blocks):
-            some = np.flatnonzero(reachable[:, number] > best[:, -1])
+        best, who = np.zeros((queries.n, k), np.float32), np.full((queries.n, k), -1)
+        if self.n:
+            for rows, row, term, value in queries.slices(SLICE):
+                best[rows], who[rows] = self._nearest(rows.stop - rows.start, row, term, value, k)
+        return best, who
+
+    def _nearest(self, n: int, row: np.ndarray, term: np.ndarray, value: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        best, who = np.zeros((n, k), np.float32), np.full((n, k), -1)
+        parts = self._rare_parts(n, row, term, value)
+        wide = np.zeros((n, len(self.table)), np.float32)
+        dense = self.frequent[term] >= 0
+        wide[row[dense], self.frequent[term[dense]]] = value[dense]
+        # Frequent words can only add to the parts, so a query's k best parts are a floor for its k best sums.
+        floor = np.partition(parts, -k, axis=1)[:, -k] if parts.shape[1] >= k else np.zeros(n, np.float32)
+        reachable = (wide @ self.bounds + parts.reshape(n, self.blocks, BLOCK).max(2)) * 1.00001  # above any rounding of the sums
+        for number in range(self.blocks):
+            some = np.flatnonzero((reachable[:, number] > best[:, -1]) & (reachable[:, number] >= floor))
             if len(some):
-                found = queries[np.ix_(some, terms)] @ postings
+                block = slice(number * BLOCK, (number + 1) * BLOCK)
+                found = wide[some] @ self.table[:, block] + parts[some, block]
+                names = self.order[block]
+                found = found[:, : len(names)]
                 values = np.concatenate([best[some], found], 1)
-                names = np.concatenate([who[some], np.broadcast_to(self.order[at : at + BLOCK], found.shape)], 1)
+                names = np.concatenate([who[some], np.broadcast_to(names, found.shape)], 1)
                 top = np.argsort(-values, axis=1, kind="stable")[:, :k]
                 best[some], who[some] = np.take_along_axis(values, top, 1), np.take_along_axis(names, top, 1)
         who[best <= 0] = -1
@@ -113,32 +161,34 @@ class ExampleIndex:
 
 
 class NearestExamples:
-    """The fitted model: terms, their weights, the index and the curve from votes to probabilities."""
+    """The fitted model: words, their weights, the index and the curve from votes to probabilities."""
 
     def __init__(self, terms: pa.Array, idf: np.ndarray, ids: list[str], labels: np.ndarray, texts_terms: tuple, weights: tuple[float, float]) -> None:
-        self.terms, self.idf, self.ids, self.labels = terms, idf.astype(np.float32), ids, labels
+        self.terms, self.ids, self.labels = terms, ids, labels
+        text, term, _ = texts_terms
+        self.term_weight = idf * _telling(labels, text, term, len(terms))
         self.weight = np.where(labels == 1, weights[1], weights[0])
-        vectors = self.vectors(len(ids), *texts_terms)
-        filled = vectors.any(1)
+        filled = np.bincount(text, minlength=len(ids)) > 0
         self.members = np.flatnonzero(filled)
-        self.index = ExampleIndex(vectors[filled])
+        vectors = self.vectors(*texts_terms)
+        self.index = ExampleIndex(vectors, len(terms))
         all_weight, ones = self.weight.sum(), (self.weight * labels).sum()
         self.prior = ones / (all_weight + 1)
         rest = ~filled
         self.without_terms = ((self.weight * labels)[rest].sum() + self.prior) / (self.weight[rest].sum() + 1)
         self.slope, self.shift = 1.0, 0.0
         if filled.sum() > 1:
-            near, who = self.index.nearest(vectors[filled], NEIGHBOURS + 1)
+            near, who = self.index.nearest(vectors, NEIGHBOURS + 1)
             own = who == np.arange(len(who))[:, None]
             own[~own.any(1), -1] = True
             keep = np.argsort(own, axis=1, kind="stable")[:, :NEIGHBOURS]
             votes = self._votes(np.take_along_axis(near, keep, 1), np.take_along_axis(who, keep, 1))
             self._fit_curve(votes, labels[filled], self.weight[filled])
 
-    def vectors(self, n: int, text: np.ndarray, term: np.ndarray, count: np.ndarray) -> np.ndarray:
-        made = np.zeros((n, len(self.terms)), np.float32)
-        made[text, term] = (1 + np.log(count)) * self.idf[term]
-        return made / np.maximum(np.linalg.norm(made, axis=1, keepdims=True), 1e-9)
+    def vectors(self, text: np.ndarray, term: np.ndarray, count: np.ndarray) -> Vectors:
+        """The vectors of the texts that have known words, in order."""
+        present, row = np.unique(text, return_inverse=True)
+        return Vectors(len(present), row, term, (1 + np.log(count)) * self.term_weight[term])
 
     def _votes(self, near: np.ndarray, who: np.ndarray) -> np.ndarray:
         """Log odds of the similarity-weighted votes; the prior has one vote."""
@@ -162,22 +212,20 @@ class NearestExamples:
         scores, evidence = np.full(len(texts), self.without_terms), [[] for _ in range(len(texts))]
         text, term, count = _term_counts(texts, self.terms)
         present = np.unique(text)
-        for at in range(0, len(present), SLICE):
-            some = present[at : at + SLICE]
-            mine = slice(*np.searchsorted(text, [some[0], some[-1] + 1]))
-            vectors = self.vectors(len(some), np.searchsorted(some, text[mine]), term[mine], count[mine])
-            near, who = self.index.nearest(vectors, NEIGHBOURS)
-            scores[some] = 1 / (1 + np.exp(-(self.slope * self._votes(near, who) + self.shift)))
-            for t, values, names in zip(some, near[:, :3].tolist(), who[:, :3].tolist()):
-                evidence[t] = [{"example": self.ids[m := self.members[w]], "label": int(self.labels[m]), "similarity": v} for v, w in zip(values, names) if w >= 0]
+        near, who = self.index.nearest(self.vectors(text, term, count), NEIGHBOURS)
+        scores[present] = 1 / (1 + np.exp(-(self.slope * self._votes(near, who) + self.shift)))
+        for t, values, names in zip(present, near[:, :3].tolist(), who[:, :3].tolist()):
+            evidence[t] = [{"example": self.ids[m := self.members[w]], "label": int(self.labels[m]), "similarity": v} for v, w in zip(values, names) if w >= 0]
         return {"score": scores, "predicted": (scores >= least).astype(np.int32), "evidence": evidence}
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text") -> NearestExamples:
-    """Choose examples among the labelled documents and index them; term weights count all of ``docs``."""
+    """Choose examples among the labelled documents and index them; word weights count all of ``docs``.
+
+    The driver and each task hold the examples' words and vectors, which EXAMPLES_PER_LABEL bounds.
+    """
     examples = staged(labelled_sample(docs, labels, label_col, id_col, text_col, EXAMPLES_PER_LABEL), "examples")
-    counts = dict(examples.groupBy("label").count().collect())
-    terms = pa.array(_telling_terms(examples, (counts.get(0, 0), counts.get(1, 0))), pa.large_string())
+    terms = _words_of(examples)
     n, frequency = _document_frequencies(docs, text_col, terms)
 
     def listed(texts: pa.Array) -> dict[str, object]:
@@ -197,7 +245,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
 def score_toxicity(docs: DataFrame, model: NearestExamples, text_col: str = "text", least: float = 0.5, carry: list[str] | None = None) -> DataFrame:
     """Add ``score`` (0 to 1), ``predicted`` (1 from ``least`` on) and ``evidence``, the three nearest examples.
 
-    Whole texts are scored. Texts without any of the model's terms, null and empty ones included, get
-    the share of toxic ones among such examples. Input columns with the new names are replaced.
+    Whole texts are scored; words that no example holds can't bring a text nearer to any and don't count.
+    Texts without any other word, null and empty ones included, get the share of toxic ones among such
+    examples. Input columns with the new names are replaced.
     """
     return add_columns(docs, text_col, OUTPUTS, lambda texts: model.score(texts, least), carry)

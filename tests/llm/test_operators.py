@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -268,6 +269,9 @@ def test_models_hold_on_labels_they_have_not_seen(spark, tables_dir, name, label
     seen = scored.join(labels, "doc_id").filter("held_out").select(label, "predicted", "score").collect()
     assert all(0 <= r["score"] <= 1 for r in seen)
     assert sum(r[label] == r["predicted"] for r in seen) >= 0.93 * len(seen)
+    common, rare = Counter(r[label] for r in seen).most_common()
+    for (value, n), least in ((common, 0.95), (rare, 0.6)):  # the rare label has half a dozen documents here
+        assert sum(r["predicted"] == value for r in seen if r[label] == value) >= least * n
     assert {r["doc_id"] for r in scored.filter("held_out").limit(50).collect()} <= {i for i in range(10**6) if zlib.crc32(str(i).encode()) % 5 == 0}
 
 
@@ -278,6 +282,61 @@ def test_models_without_labels_or_rows(spark, docs, no_docs):
         assert quality_model.score_quality(table, quality_model.fit(table, labels)).count() == table.count()
 
 
+def test_nearest_examples_equal_brute_force():
+    pick = random.Random(4)
+    # Made-up word counts: two common words, many rare ones, some examples alike, one query without words.
+    rows = [{0: 1.0, 1: pick.random(), **{int(pick.paretovariate(0.4)) % 400: pick.random() for _ in range(8)}} for _ in range(700)]
+    rows[5] = dict(rows[4])
+    queries = [rows[pick.randrange(700)] if n % 3 else {pick.randrange(500): 1.0, 1: 0.2} for n in range(600)]
+
+    def vectors(entries):
+        flat = [(i, t, v) for i, e in enumerate(entries) for t, v in sorted(e.items())]
+        return toxicity.Vectors(len(entries), *(np.array(x) for x in zip(*flat)))
+
+    def dense(found):
+        table = np.zeros((found.n, 500))
+        table[found.row, found.term] = found.value
+        return table
+
+    examples, asked = vectors(rows), vectors(queries)
+    near, who = toxicity.ExampleIndex(examples, 500).nearest(asked, 10)
+    cosines = dense(asked) @ dense(examples).T
+    assert near == pytest.approx(-np.sort(-cosines, axis=1)[:, :10], abs=1e-5)
+    found = np.take_along_axis(cosines, np.maximum(who, 0), 1)
+    assert np.where(who >= 0, found, 0) == pytest.approx(near, abs=1e-5)
+    assert all(len(set(w[w >= 0])) == (w >= 0).sum() for w in who)
+
+
+def test_every_source_meets_its_target_in_words(spark):
+    # Made-up sources with a few very long documents; whole copies alone would miss by half of one.
+    rows = [(i, "w " * (3000 if i % 40 == 0 else 5 + i * 7 % 90), "en", "ab"[i % 2], "") for i in range(400)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()
+    for source in (0, 1):
+        mine = [r for r in got if r["doc_id"] % 2 == source]
+        assert sum(r["taken"] for r in mine) == pytest.approx(mine[0]["target"], abs=10)
+        assert all(0 <= r["copies"] <= 3 for r in mine)
+
+
+def test_documents_without_a_source_are_judged_by_themselves(spark):
+    # Made-up documents: 60 without a source, judged with and without a small source of another style beside them.
+    plain = [(i, prose(i, 80), "en", None, "") for i in range(60)]
+    other = [(100 + i, "#$% " * 60 + prose(i, 80), "en", "small", "") for i in range(30)]
+    alone, beside = [by_id(quality_rules.quality_verdicts(spark.createDataFrame(rows, SCHEMA))) for rows in (plain, plain + other)]
+    assert {i: r["distance"] for i, r in alone.items()} == pytest.approx({i: beside[i]["distance"] for i in alone})
+
+
+def test_filtering_stages_keep_columns_with_their_own_names(spark, tables_dir):
+    import corpus_pipeline
+
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    named = docs.withColumns({"score": F.lit("mine"), "predicted": F.lit("mine"), "spans": F.lit("mine"), "n_words": F.lit("mine"), "fingerprint": F.lit("mine")})
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, named, tables_dir)
+        assert kept.dtypes == named.dtypes
+        assert set(map(tuple, kept.select("score", "predicted", "spans", "n_words", "fingerprint").distinct().collect())) == {("mine",) * 5}
+        assert stage(spark, named.limit(0), tables_dir).count() == 0
+
+
 def test_pipeline_drops_what_it_should(spark, tables_dir):
     import corpus_pipeline
 

@@ -76,10 +76,9 @@ def _document_frequencies(docs: DataFrame, text_col: str, terms: pa.Array) -> tu
         held = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, held)), pa.array(np.append(n, found[held]))], ["term", "n"])
 
-    rows = docs.select(text_col).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect()
+    rows = docs.select(text_col).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     found = np.zeros(len(terms) + 1, np.int64)
-    for term, n in rows:
-        found[term + 1] = n
+    found[rows["term"].to_numpy() + 1] = rows["n"].to_numpy()
     return int(found[0]), found[1:]
 
 
@@ -231,14 +230,14 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: st
     def listed(texts: pa.Array) -> dict[str, object]:
         text, term, count = _term_counts(texts, terms)
         starts = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32))
-        return {"terms": pa.ListArray.from_arrays(starts, pa.array(term)), "counts": pa.ListArray.from_arrays(starts, pa.array(count))}
+        return {name: pa.ListArray.from_arrays(starts, pa.array(x, pa.int32())) for name, x in (("terms", term), ("counts", count))}
 
-    rows = add_columns(examples, "text", "terms array<long>, counts array<long>", listed, carry=["id", "label"]).orderBy("id").collect()
-    found = [(i, t, c) for i, r in enumerate(rows) for t, c in zip(r["terms"], r["counts"])]
-    label = np.array([r["label"] for r in rows], np.int64)
+    rows = add_columns(examples, "text", "terms array<int>, counts array<int>", listed, carry=["id", "label"]).orderBy("id").toArrow().combine_chunks()
+    texts = np.repeat(np.arange(rows.num_rows), pc.list_value_length(rows["terms"]).to_numpy())
+    found = (texts, *[pc.list_flatten(rows[c]).to_numpy().astype(np.int64) for c in ("terms", "counts")])
+    label = rows["label"].to_numpy().astype(np.int64)
     return NearestExamples(
-        terms, np.log((n + 1) / (frequency + 1)) + 1, [str(r["id"]) for r in rows], label,
-        tuple(np.array(found, np.int64).reshape(-1, 3).T), class_weights(labels, label_col, label.tolist()),
+        terms, np.log((n + 1) / (frequency + 1)) + 1, [str(i) for i in rows["id"].to_pylist()], label, found, class_weights(labels, label_col, label.tolist()),
     )
 
 

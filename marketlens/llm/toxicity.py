@@ -30,7 +30,7 @@ EXAMPLES_PER_LABEL = 3_000
 CHANCE, LEAST_SHARE = 2.0, 0.3
 #: Words in at least this share of the examples are frequent.
 FREQUENT = 1 / 32
-NEIGHBOURS, BLOCK, SLICE = 10, 64, 250
+NEIGHBOURS, BLOCK, SLICE = 10, 64, 64
 OUTPUTS = "score double, predicted int, evidence array<struct<example:string,label:int,similarity:double>>"
 
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrow_text import Words, add_columns, translate
+from marketlens.llm.arrow_text import Words, add_columns, byte_slices, translate
 from marketlens.llm.decontaminate import WORD_BYTES
 from marketlens.llm.examples import class_weights, labelled_sample
 from marketlens.sources.staging import staged
@@ -51,7 +51,9 @@ def _words_of(examples: DataFrame) -> pa.Array:
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([Words(translate(batch.column(0), WORD_BYTES)).distinct.cast(pa.string())], ["term"])
+            for part in byte_slices(batch.column(0)):
+                yield pa.RecordBatch.from_arrays([Words(translate(batch.column(0)[part], WORD_BYTES)).distinct.cast(pa.string())], ["term"])
+        pa.default_memory_pool().release_unused()
 
     found = examples.select("text").mapInArrow(distinct, "term string").distinct().toArrow()
     return found.column(0).combine_chunks().cast(pa.large_string()).sort()
@@ -72,7 +74,9 @@ def _document_frequencies(docs: DataFrame, text_col: str, terms: pa.Array) -> tu
         n, found = 0, np.zeros(len(terms), np.int64)
         for batch in batches:
             n += batch.num_rows
-            found += np.bincount(_term_counts(batch.column(0), terms)[1], minlength=len(terms))
+            for part in byte_slices(batch.column(0)):
+                found += np.bincount(_term_counts(batch.column(0)[part], terms)[1], minlength=len(terms))
+        pa.default_memory_pool().release_unused()  # the worker may idle beside other work for long
         held = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, held)), pa.array(np.append(n, found[held]))], ["term", "n"])
 

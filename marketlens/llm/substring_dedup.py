@@ -1,10 +1,10 @@
-"""Passages that repeat across documents, found by their windows of consecutive words.
+"""Passages that repeat across documents, found by content-defined chunks.
 
 A repeated passage consists of windows of PASSAGE_WORDS + 1 words that an earlier document has too.
-Each window has an anchor, the smallest hash of the stretches of half its length in it. Equal windows
-have equal anchors, and neighbours mostly share theirs, so the few anchors tell which windows can
-repeat at all. Neighbours that stand together wherever their anchor occurs are compared as one run,
-all others window by window.
+A gear hash rolls over the words of each text, and each window's anchor is the smallest value the
+hash takes inside it. Consecutive windows with one anchor are a chunk: its borders depend only on the
+words around them, so words inserted elsewhere move no other border. Chunks are compared by digest. Only
+where texts share an anchor but not the whole chunk, as at the ends of a passage, single windows are compared.
 """
 
 from __future__ import annotations
@@ -24,8 +24,9 @@ from marketlens.sources.staging import staged
 #: A repeated passage has over PASSAGE_WORDS words.
 PASSAGE_WORDS = 50
 WINDOW = PASSAGE_WORDS + 1
-#: Words of the stretches that anchors are chosen from.
-STRETCH = WINDOW // 2 + 1
+#: Bits by which the gear hash moves on with each word; a word has left its 64 bits after GEAR_WORDS words.
+GEAR_SHIFT = 2
+GEAR_WORDS = 64 // GEAR_SHIFT
 
 
 def _fold(values: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -46,35 +47,47 @@ def _hash_pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def gear_hashes(gears: np.ndarray) -> np.ndarray:
+    """The rolling hash ``h = (h << GEAR_SHIFT) + gear`` after each word from the GEAR_WORDS-th on.
+
+    Every value covers GEAR_WORDS words, so all of them are built at once by doubling the words covered.
+    """
+    values, have = gears, 1
+    while have < GEAR_WORDS:
+        values = (values[:-have] << np.uint64(GEAR_SHIFT * have)) + values[have:]
+        have *= 2
+    return values
+
+
 def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The text, first word, anchor and hash of every window, in reading order."""
     words = Words(texts)
     known = np.array([xxhash.xxh64_intdigest(w) for w in words.distinct.to_pylist()], np.uint64)
-    stretches = _fold(known[words.codes], STRETCH, _hash_pair)
-    anchors = _fold(stretches, WINDOW - STRETCH + 1, np.minimum)
-    hashes = _hash_pair(stretches[: len(anchors)], stretches[WINDOW - STRETCH :])
+    gears = known[words.codes]
+    anchors = _fold(gear_hashes(gears), WINDOW - GEAR_WORDS + 1, np.minimum)
+    hashes = _fold(gears, WINDOW, _hash_pair)
     text_of = np.repeat(np.arange(len(texts)), words.counts)
     at = np.flatnonzero(text_of[: len(anchors)] == text_of[WINDOW - 1 :])
     text_of = text_of[at]
     return text_of, at - words.starts[text_of], anchors[at].view(np.int64), hashes[at].view(np.int64)
 
 
-def _run_starts(text_of: np.ndarray, anchors: np.ndarray) -> np.ndarray:
-    """Whether each window is the first of a run: consecutive windows of a text with the same anchor."""
+def _chunk_starts(text_of: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+    """Whether each window is the first of a chunk: consecutive windows of a text with the same anchor."""
     return np.append(True, (anchors[1:] != anchors[:-1]) | (text_of[1:] != text_of[:-1]))[: len(anchors)]
 
 
-def anchored_runs(texts: pa.Array) -> dict[str, object]:
-    """The anchor of each run of each text, and a digest of the run's windows."""
+def chunks(texts: pa.Array) -> dict[str, object]:
+    """The anchor of each chunk of each text, and a digest of the chunk's windows."""
     text_of, _, anchors, hashes = windows(texts)
-    at = np.flatnonzero(_run_starts(text_of, anchors))
+    at = np.flatnonzero(_chunk_starts(text_of, anchors))
     digests = np.add.reduceat(hashes, at) if len(at) else hashes
     lists = pa.array(np.append(0, np.cumsum(np.bincount(text_of[at], minlength=len(texts)))).astype(np.int32))
     return {"anchors": pa.ListArray.from_arrays(lists, pa.array(anchors[at])), "digests": pa.ListArray.from_arrays(lists, pa.array(digests))}
 
 
 def _pieces(docs: DataFrame) -> DataFrame:
-    """The runs of ``text`` whose anchor is in ``shared``, split into single windows where it is in ``varied``.
+    """The chunks of ``text`` whose anchor is in ``shared``, split into single windows where it is in ``varied``.
 
     ``piece`` is equal for equal pieces; ``start`` and ``last`` are the first words of its first and last window.
     """
@@ -86,7 +99,7 @@ def _pieces(docs: DataFrame) -> DataFrame:
                 text_of, starts, anchors, hashes = windows(batch.column("text"))
                 # An anchor that one row lists is listed by every row that has it.
                 shared, varied = (np.isin(anchors, batch.column(c).flatten().to_numpy()) for c in ("shared", "varied"))
-                at = np.flatnonzero(_run_starts(text_of, anchors) | varied)
+                at = np.flatnonzero(_chunk_starts(text_of, anchors) | varied)
                 sizes = np.diff(np.append(at, len(anchors)))[shared[at]]
                 at = at[shared[at]]
                 rows = pa.array(text_of[at])
@@ -108,16 +121,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     document; null and blank texts have no passages.
     """
     named = docs.filter(docs[id_col].isNotNull()).select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    made = staged(add_columns(named, "text", "anchors array<long>, digests array<long>", anchored_runs, carry=["id"]), "runs")
-    runs = made.select("id", F.explode(F.arrays_zip("anchors", "digests")).alias("run")).select("id", "run.anchors", "run.digests")
+    made = staged(add_columns(named, "text", "anchors array<long>, digests array<long>", chunks, carry=["id"]), "chunks")
+    found = made.select("id", F.explode(F.arrays_zip("anchors", "digests")).alias("chunk")).select("id", "chunk.anchors", "chunk.digests")
     # A frequent value is one row per task in these aggregates. In the joins, Spark splits its rows over
     # tasks, which it can't do right after an aggregate by the same key; hence the tables between them.
     several = F.min("id") < F.max("id")
     shared = staged(
-        runs.groupBy("anchors").agg(several.alias("several"), (F.min("digests") < F.max("digests")).alias("varied")).filter("several").drop("several"),
+        found.groupBy("anchors").agg(several.alias("several"), (F.min("digests") < F.max("digests")).alias("varied")).filter("several").drop("several"),
         "shared_anchors",
     )
-    listed = runs.join(shared, "anchors").groupBy("id").agg(
+    listed = found.join(shared, "anchors").groupBy("id").agg(
         F.collect_set("anchors").alias("shared"), F.collect_set(F.when(F.col("varied"), F.col("anchors"))).alias("varied")
     )
     # Texts with the same id are told apart by their hash.

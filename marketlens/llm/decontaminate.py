@@ -2,12 +2,14 @@
 
 The training table is indexed shard by shard, a shard being a slice of an Arrow batch of documents: an
 FM-index over its word sequence answers all test phrases at once by backward search and locates
-their occurrences, whose spans are merged. Phrases travel to the shards in blocks of bounded size.
+their occurrences, whose spans are merged. Spark stores the phrases in blocks of bounded size, of which a
+task holds one at a time; the driver only knows the files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.arrow_text import LOWER_ASCII, Words, add_columns, sums_by_text, translate
+from marketlens.llm.arrow_text import LOWER_ASCII, Words, add_columns, translate
 from marketlens.llm.fm_index import FMIndex
+from marketlens.llm.record_files import as_uri, open_existing, open_new
+from marketlens.session import run_dir
 
 #: Words are runs of ASCII digits, letters and all characters beyond ASCII; A-Z count as a-z.
 WORD_BYTES = bytes(
     b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in LOWER_ASCII
 )
 WINDOW = 13
-#: Words of test texts sent to the tasks at once.
+#: Words of test texts that make up a block.
 BLOCK_WORDS = 2_000_000
 
 OUTPUTS = "n_words long, spans array<struct<start:long,end:long>>, item_ids array<string>"
@@ -47,67 +51,104 @@ class Phrases:
         self.items = [sorted(x) for x in holders.values()]
 
 
-def blocks(tests: DataFrame, id_col: str, text_col: str, window: int) -> Iterator[Phrases]:
-    held, size = [], 0
-    for item, text in tests.select(id_col, text_col).toLocalIterator():
-        held.append((item, text))
-        size += len(text or "") // 2 + 1
-        if size >= BLOCK_WORDS:
-            yield Phrases(held, window)
-            held, size = [], 0
-    if held:
-        yield Phrases(held, window)
-
-
-def search_shard(texts: pa.Array, phrases: Phrases) -> dict[str, object]:
-    """The spans (in words, end excluded) and items found in each text of a shard."""
-    words = Words(translate(texts, WORD_BYTES))
-    n = len(words.codes)
-    spans, items = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
-    out = {"n_words": words.counts, "spans": spans, "item_ids": items}
-    if not n or not len(phrases.lengths):
-        return out
+class StoredPhrases:
+    """The stored blocks of phrases. One is held at a time, so a single block is loaded once per task."""
+
+    def __init__(self, files: list[str]) -> None:
+        self.files = files
+        self.held: tuple[str, Phrases] | None = None
+
+    def __iter__(self) -> Iterator[Phrases]:
+        for file in self.files:
+            if self.held is None or self.held[0] != file:
+                self.held = None
+                with open_existing(file) as source:
+                    self.held = file, pickle.loads(source.read())
+            yield self.held[1]
+
+
+def store_phrases(tests: DataFrame, id_col: str, text_col: str, window: int) -> StoredPhrases:
+    """Let Spark make the phrases of all test texts and write them in blocks of about BLOCK_WORDS words."""
+    folder, most = as_uri(run_dir(tests.sparkSession, "test_phrases")), BLOCK_WORDS
+
+    def stored(held: list[tuple[object, str]]) -> pa.RecordBatch:
+        file, out = open_new(folder, ".phrases")
+        with out:
+            pickle.dump(Phrases(held, window), out)
+        return pa.RecordBatch.from_pydict({"file": [file]})
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                held.append((item, text))
+                size += len(text or "") // 2 + 1
+                if size >= most:
+                    yield stored(held)
+                    held, size = [], 0
+        if held:
+            yield stored(held)
+
+    texts = tests.select(tests[id_col].cast("string").alias("item"), tests[text_col].alias("text"))
+    size = texts.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) / 2 + 1)).first()[0] or 0
+    # Each task fills its own blocks: no more tasks than there are blocks to fill.
+    written = texts.coalesce(int(size // most) + 1).mapInArrow(write, "file string")
+    return StoredPhrases([row["file"] for row in written.collect()])
+
+
+def _occurrences(words: Words, text_of: np.ndarray, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of every occurrence of a phrase in a shard, and the phrase's number."""
+    none = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if not len(phrases.lengths):
+        return none
     known = pc.fill_null(pc.index_in(words.distinct, value_set=phrases.vocabulary), -1).to_numpy(zero_copy_only=False)
     numbers = (known.astype(np.int64) + 1)[words.codes]
     # A match holds known words only and lies in one text: index the stretches of known words that
     # are long enough for the shortest phrase.
-    text_of = np.repeat(np.arange(len(texts)), words.counts)
     breaks = np.concatenate([[True], (numbers[1:] == 0) | (numbers[:-1] == 0) | (text_of[1:] != text_of[:-1])])
     begin = np.flatnonzero(breaks)
-    size = np.diff(np.append(begin, n))
+    size = np.diff(np.append(begin, len(numbers)))
     good = (numbers[begin] > 0) & (size >= phrases.lengths.min())
     begin, size = begin[good], size[good]
     if not len(begin):
-        return out
+        return none
     ends = np.cumsum(size + 1)
     place = np.repeat(begin - (ends - size - 1), size + 1) + np.arange(ends[-1])
-    stretches = numbers[np.minimum(place, n - 1)]
+    stretches = numbers[np.minimum(place, len(numbers) - 1)]
     stretches[ends - 1] = 0
 
     index = FMIndex(stretches, len(phrases.vocabulary))
     phrase, low, high = index.search(phrases.table, phrases.lengths)
     if not len(phrase):
-        return out
+        return none
     times = high - low
-    hit = np.repeat(phrase, times)
     rows = np.repeat(low - (np.cumsum(times) - times), times) + np.arange(times.sum())
-    at = place[index.locate(rows)]
-    for text, found in np.unique(np.stack([text_of[at], hit], 1), axis=0):
-        items[text].append(found)
-    for text in np.unique(text_of[at]):
-        items[text] = sorted({i for p in items[text] for i in phrases.items[p]})
-    # Merge overlapping and touching spans, never across texts.
+    return place[index.locate(rows)], np.repeat(phrase, times)
+
+
+def search_shard(texts: pa.Array, blocks: Iterable[Phrases]) -> dict[str, object]:
+    """The spans (in words, end excluded) and items found in each text of a shard."""
+    words = Words(translate(texts, WORD_BYTES))
+    n = len(words.codes)
+    spans, items = [[] for _ in range(len(texts))], [set() for _ in range(len(texts))]
+    text_of = np.repeat(np.arange(len(texts)), words.counts)
     edge = np.zeros(n + 1, np.int64)
-    np.add.at(edge, at, 1)
-    np.add.at(edge, at + phrases.lengths[hit], -1)
+    for phrases in blocks if n else ():
+        at, phrase = _occurrences(words, text_of, phrases)
+        np.add.at(edge, at, 1)
+        np.add.at(edge, at + phrases.lengths[phrase], -1)
+        for text, found in np.unique(np.stack([text_of[at], phrase], 1), axis=0):
+            items[text].update(phrases.items[found])
+    # Merge overlapping and touching spans, never across texts.
     covered = np.cumsum(edge)[:-1] > 0
-    changes = np.concatenate([[covered[0]], (covered[1:] != covered[:-1]) | covered[1:] & (text_of[1:] != text_of[:-1])])
-    runs = np.flatnonzero(changes)
-    for a, b in zip(runs, np.append(runs[1:], n)):
-        if covered[a]:
-            text = text_of[a]
-            spans[text].append({"start": int(a - words.starts[text]), "end": int(b - words.starts[text])})
-    return out
+    if covered.any():
+        changes = np.concatenate([[True], (covered[1:] != covered[:-1]) | covered[1:] & (text_of[1:] != text_of[:-1])])
+        runs = np.flatnonzero(changes)
+        for a, b in zip(runs, np.append(runs[1:], n)):
+            if covered[a]:
+                text = text_of[a]
+                spans[text].append({"start": int(a - words.starts[text]), "end": int(b - words.starts[text])})
+    return {"n_words": words.counts, "spans": spans, "item_ids": [sorted(found) for found in items]}
 
 
 def find_test_passages(
@@ -126,28 +167,5 @@ def find_test_passages(
     empty test table finds nothing. Repeated documents are each answered. Input columns with the
     new names are replaced.
     """
-    parts = list(blocks(tests, test_id_col, test_text_col, window)) or [Phrases([], window)]
-    first = carry if carry is None or len(parts) == 1 else [*carry, text_col]
-    found = add_columns(docs, text_col, OUTPUTS, lambda texts, p=parts[0]: search_shard(texts, p), first)
-    for phrases in parts[1:]:
-        found = _merge(found, text_col, phrases)
-    return found if carry is None or text_col in carry or len(parts) == 1 else found.drop(text_col)
-
-
-def _merge(found: DataFrame, text_col: str, phrases: Phrases) -> DataFrame:
-    """Search a further block of phrases and unite its spans and items with those found before."""
-    before = found.withColumnsRenamed({"spans": "__spans", "item_ids": "__items"})
-    more = add_columns(before, text_col, OUTPUTS, lambda texts: search_shard(texts, phrases))
-    ordered = F.array_sort(F.concat("__spans", "spans"))
-    joined = F.aggregate(
-        ordered,
-        F.array().cast("array<struct<start:long,end:long>>"),
-        lambda done, s: F.when((F.size(done) > 0) & (s["start"] <= F.element_at(done, -1)["end"]), F.concat(
-            F.slice(done, 1, F.size(done) - 1),
-            F.array(F.struct(F.element_at(done, -1)["start"].alias("start"), F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"))),
-        )).otherwise(F.concat(done, F.array(s))),
-    )
-    return more.withColumns({
-        "spans": F.when(F.size(ordered) > 0, joined).otherwise(F.col("spans")),
-        "item_ids": F.array_sort(F.array_union("__items", "item_ids")),
-    }).drop("__spans", "__items")
+    stored = store_phrases(tests, test_id_col, test_text_col, window)
+    return add_columns(docs, text_col, OUTPUTS, lambda texts: search_shard(texts, stored), carry)

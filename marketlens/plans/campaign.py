@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import truncate_to_long
-from marketlens.operators import creative, forecast, funnel, profiling, roles, rules, seo
+from marketlens.operators import budget, creative, forecast, funnel, profiling, roles, rules, seo
 from marketlens.plans import reporting
 from marketlens.session import run_dir
 from marketlens.sources import ledger, sinks, tables, workbooks
@@ -252,6 +252,11 @@ def explain_revenue_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.explain_revenue_changes(_rows(spark, tables_dir))
 
 
+def plan_campaign_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Today's total budget split anew over the campaigns, so that it should earn the most."""
+    return budget.plan_campaign_budget(_rows(spark, tables_dir))
+
+
 def load_campaign_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all rows into a new ledger and sum up per workbook what was received and what was new."""
     rows, folder = _rows(spark, tables_dir), run_dir(spark, "campaign_ledger")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators import customers
+from marketlens.operators import attribution, customers
 from marketlens.session import run_dir
 from marketlens.sources import sinks, tables
 
@@ -25,3 +25,8 @@ def customer_cohort_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customers_to_win_back(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers who have stayed away longer than ever before, with their worth so far."""
     return customers.customers_to_win_back(tables.read_table(spark, tables_dir, "orders"), tables.read_table(spark, tables_dir, "customer"))
+
+
+def attribute_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each campaign contributed to sales, by all touches on the way there and by the last one."""
+    return attribution.attribute_revenue(tables.read_table(spark, tables_dir, "events"))

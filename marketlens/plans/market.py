@@ -178,3 +178,8 @@ def search_term_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_apps_across_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apps offered in both stores under one name, compared by rating and reviews."""
     return app_matching.match_apps_across_stores(unified_play_catalog(spark, tables_dir), tables.appstore_responses(spark, tables_dir))
+
+
+def lookalike_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apps of both stores whose names are nearly those of better-known apps: imitators and mix-ups."""
+    return app_matching.lookalike_apps(unified_catalog(spark, tables_dir).select("app_name", "developer", "review_count"))

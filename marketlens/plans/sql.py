@@ -884,6 +884,41 @@ SELECT cohort AS cohort_month, since::INT AS months_since, customers, active AS
 FROM f
 """
 
+ATTRIBUTE_REVENUE = """
+WITH e AS (SELECT row_number() OVER () AS id, user_id AS u, ts, event_type AS kind, value, try_cast(json_extract_string(props, '$.k') AS BIGINT) AS k
+           FROM (SELECT DISTINCT * FROM events) WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+t AS (SELECT * FROM e WHERE kind IN ('view', 'click') AND k IS NOT NULL),
+s AS (SELECT * FROM e WHERE kind = 'purchase' AND value IS NOT NULL),
+led AS (SELECT s.id, t.k, s.value, count(*) OVER (PARTITION BY s.id) AS n, t.ts = max(t.ts) OVER (PARTITION BY s.id) AS latest
+        FROM s JOIN t ON s.u = t.u AND t.ts < s.ts AND s.ts <= t.ts + INTERVAL 7 DAY),
+shares AS (SELECT *, count(*) FILTER (WHERE latest) OVER (PARTITION BY id) AS tied FROM led),
+won AS (SELECT k, count(DISTINCT id) AS purchases, sum(value / n) AS shared, coalesce(sum(value / tied) FILTER (WHERE latest), 0e0) AS last FROM shares GROUP BY k)
+SELECT t.k AS campaign, count(*) AS touches, coalesce(any_value(purchases), 0) AS purchases,
+       coalesce(any_value(shared), 0e0) AS shared_revenue, coalesce(any_value(last), 0e0) AS last_touch_revenue
+FROM t LEFT JOIN won ON t.k = won.k GROUP BY t.k
+UNION ALL
+SELECT NULL, 0, count(*), coalesce(sum(value), 0e0), coalesce(sum(value), 0e0) FROM s WHERE id NOT IN (SELECT id FROM led)
+"""
+
+# The common price of the last dollar is found by halving its range a hundred times.
+PLAN_CAMPAIGN_BUDGET = """
+WITH RECURSIVE d AS (SELECT campaign, report_date, coalesce(sum(spend_usd), 0e0) AS s, coalesce(sum(revenue_usd), 0e0) AS r
+                     FROM campaign_rows WHERE campaign IS NOT NULL GROUP BY ALL),
+f AS (SELECT campaign, regr_slope(ln(r), ln(s)) AS slope, count(*) AS days, min(s) < max(s) AS varied
+      FROM (SELECT * FROM d WHERE s > 0 AND r > 0 AND report_date IS NOT NULL) GROUP BY campaign),
+c AS MATERIALIZED (SELECT campaign, sum(s) AS s, sum(r) AS r, any_value(CASE WHEN days >= 10 AND varied THEN slope END) AS e
+                   FROM d LEFT JOIN f USING (campaign) GROUP BY campaign),
+m AS MATERIALIZED (SELECT *, ln(r * e / s) AS y FROM (SELECT * FROM c WHERE e > 0 AND e < 1 AND s > 0 AND r > 0)),
+b AS (SELECT 0 AS i, (SELECT min(y) - 1 FROM m) AS low, (SELECT max(y) + 1 FROM m) AS high
+      UNION ALL
+      SELECT i + 1, CASE WHEN more THEN mid ELSE low END, CASE WHEN more THEN high ELSE mid END
+      FROM (SELECT i, low, high, (low + high) / 2 AS mid, sum(s * exp(greatest(-ln(2), least(ln(2), (y - (low + high) / 2) / (1 - e))))) >= sum(s) AS more
+            FROM b, m WHERE i < 100 GROUP BY i, low, high)),
+x AS (SELECT campaign, exp(greatest(-ln(2), least(ln(2), (y - low) / (1 - e)))) AS times FROM m, b WHERE i = 100)
+SELECT campaign, s AS spend, r AS revenue, e AS elasticity, s * coalesce(times, 1) AS recommended_spend, CASE WHEN times IS NULL THEN r ELSE r * pow(times, e) END AS expected_revenue
+FROM c LEFT JOIN x USING (campaign)
+"""
+
 CUSTOMERS_TO_WIN_BACK = """
 WITH o AS (SELECT o_custkey AS k, o_orderdate::DATE AS day, o_totalprice AS price FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate IS NOT NULL),
 gaps AS (SELECT k, max(day - before) AS longest FROM (SELECT k, day, lag(day) OVER (PARTITION BY k ORDER BY day) AS before FROM (SELECT DISTINCT k, day FROM o)) GROUP BY k),
@@ -1015,4 +1050,6 @@ SQL_BY_JOB = {
     "customers_to_win_back": CUSTOMERS_TO_WIN_BACK,
     "explain_revenue_changes": EXPLAIN_REVENUE_CHANGES,
     "publisher_search_share": PUBLISHER_SEARCH_SHARE,
+    "attribute_revenue": ATTRIBUTE_REVENUE,
+    "plan_campaign_budget": PLAN_CAMPAIGN_BUDGET,
 }

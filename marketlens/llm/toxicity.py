@@ -31,6 +31,8 @@ CHANCE, LEAST_SHARE = 2.0, 0.3
 #: Words in at least this share of the examples are frequent.
 FREQUENT = 1 / 32
 NEIGHBOURS, BLOCK, SLICE = 10, 64, 64
+#: Postings of rare words summed at a time; the documents of a slice may have many times more.
+POSTINGS = 1 << 19
 OUTPUTS = "score double, predicted int, evidence array<struct<example:string,label:int,similarity:double>>"
 
 
@@ -125,11 +127,16 @@ class ExampleIndex:
 
     def _rare_parts(self, n: int, row: np.ndarray, term: np.ndarray, value: np.ndarray) -> np.ndarray:
         """What rare words add to the cosine of every query and example."""
+        width = self.blocks * BLOCK
         times = self.starts[term + 1] - self.starts[term]
-        posting = np.repeat(self.starts[term] - (np.cumsum(times) - times), times) + np.arange(times.sum())
-        cell = np.repeat(row * (self.blocks * BLOCK), times) + self.examples[posting]
-        added = np.bincount(cell, np.repeat(value, times) * self.values[posting], n * self.blocks * BLOCK)
-        return added.astype(np.float32).reshape(n, self.blocks * BLOCK)
+        ends, parts = np.cumsum(times), np.zeros(n * width)
+        edges = [0, *(np.flatnonzero(np.diff(ends // POSTINGS)) + 1).tolist(), len(times)]
+        for run in (slice(a, b) for a, b in zip(edges, edges[1:])):
+            some = times[run]
+            posting = np.repeat(self.starts[term[run]] - (np.cumsum(some) - some), some) + np.arange(some.sum())
+            cell = np.repeat(row[run] * width, some) + self.examples[posting]
+            parts += np.bincount(cell, np.repeat(value[run], some) * self.values[posting], n * width)
+        return parts.astype(np.float32).reshape(n, width)
 
     def nearest(self, queries: Vectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Similarities and numbers of the k nearest examples of each query; -1 where there are fewer."""

@@ -51,8 +51,13 @@ def banded_counts(df: DataFrame, value: str, bands: Sequence[tuple[float | None,
         .groupBy("band")
         .agg(F.count(F.lit(1)).alias("apps"))
     )
+    return with_every_band(counted, bands)
+
+
+def with_every_band(counted: DataFrame, bands: Sequence[tuple[float | None, str]]) -> DataFrame:
+    """Counts per band (band, apps) completed by the bands without rows: band, band_order, apps."""
     # The band list has a handful of rows; broadcasting it is bounded.
-    labels = F.broadcast(band_frame(df.sparkSession, bands))
+    labels = F.broadcast(band_frame(counted.sparkSession, bands))
     return (
         labels.join(counted, on="band", how="left")
         .select("band", "band_order", F.coalesce(F.col("apps"), F.lit(0)).cast("bigint").alias("apps"))

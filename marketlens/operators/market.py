@@ -1,7 +1,8 @@
 """Cross-platform market analyses over the unified catalog.
 
 Inputs are the twelve-column unified catalog (``catalog.unify_catalogs``)
-unless stated. Statistics over the whole catalog (totals, the review
+unless stated; analyses with a parameter ``over`` also work on its
+``market_totals``, given ``TOTALS``. Statistics over the whole catalog (totals, the review
 percentile of high performers) are one-row aggregates attached with a
 broadcast of that one row, never unpartitioned windows over the data. Only
 per-category tables, whose size does not grow with the data, are scaled or
@@ -18,6 +19,7 @@ from marketlens.functions.numeric import exact_mean, round_half_even, rounded_me
 from marketlens.functions.quantiles import exact_percentiles
 from marketlens.functions.ranking import rank_all, top_k, top_k_per_group
 from marketlens.functions.stats import attach, pct
+from marketlens.functions.totals import ROWS, TOTALS, Rows, add_up
 from marketlens.operators.catalog import APP_STORE, GOOGLE_PLAY
 
 # What the analyses of high performers and of category performance read of the unified catalog.
@@ -34,26 +36,35 @@ def _small_total(grouped: DataFrame, count_col: str) -> DataFrame:
     return grouped.withColumn("_total", F.sum(count_col).over(Window.partitionBy(F.lit(0))))
 
 
-def platform_distribution(unified: DataFrame) -> DataFrame:
+def market_totals(unified: DataFrame) -> DataFrame:
+    """The apps added up by platform, type, category and price band; only paid apps have a band.
+
+    Its size depends on the number of categories, not of apps.
+    """
+    band = B.band_label(F.col("price_usd"), B.UNIFIED_PRICE_BANDS).alias("price_range")
+    return add_up(unified, ["platform", "type", "category", band], ["rating", "review_count", "price_usd"])
+
+
+def platform_distribution(unified: DataFrame, over: Rows = ROWS) -> DataFrame:
     """Apps and percent share per platform."""
-    per = unified.groupBy("platform").agg(F.count(F.lit(1)).alias("apps"))
+    per = unified.groupBy("platform").agg(over.apps().alias("apps"))
     per = _small_total(per, "apps")
     return per.select("platform", "apps", pct(F.col("apps"), F.col("_total")).alias("pct"))
 
 
-def platform_ratings(unified: DataFrame) -> DataFrame:
+def platform_ratings(unified: DataFrame, over: Rows = ROWS) -> DataFrame:
     """Mean rating (3 dp) and number of ratings per platform."""
     return unified.groupBy("platform").agg(
-        rounded_mean("rating", 3).alias("mean_rating"), F.count("rating").alias("rating_count")
+        F.bround(over.mean("rating"), 3).cast("double").alias("mean_rating"), over.count("rating").alias("rating_count")
     )
 
 
-def platform_prices(unified: DataFrame) -> DataFrame:
+def platform_prices(unified: DataFrame, over: Rows = ROWS) -> DataFrame:
     """Mean price (2 dp) and priced apps per platform and non-null type."""
     return (
         unified.where(F.col("type").isNotNull())
         .groupBy("platform", "type")
-        .agg(rounded_mean("price_usd", 2).alias("mean_price"), F.count("price_usd").alias("price_count"))
+        .agg(F.bround(over.mean("price_usd"), 2).cast("double").alias("mean_price"), over.count("price_usd").alias("price_count"))
     )
 
 
@@ -135,7 +146,7 @@ def _min_max_scale(per_category: DataFrame, columns: list[str]) -> DataFrame:
     return out
 
 
-def market_opportunities(unified: DataFrame, min_apps: int = 5, max_apps: int = 100) -> DataFrame:
+def market_opportunities(unified: DataFrame, min_apps: int = 5, max_apps: int = 100, over: Rows = ROWS) -> DataFrame:
     """Score categories by low competition, engagement and quality gap; mid-sized ones best first.
 
     Means are rounded to 2 dp before scoring; the scaling uses every
@@ -147,10 +158,11 @@ def market_opportunities(unified: DataFrame, min_apps: int = 5, max_apps: int =
         unified.where(F.col("category").isNotNull())
         .groupBy("category")
         .agg(
-            rounded_mean("rating").alias("avg_rating"),
-            F.count("rating").alias("app_count"),
-            rounded_mean("review_count").alias("avg_reviews"),
-            rounded_mean("price_usd").alias("avg_price"),
+            over.count("rating").alias("app_count"),
+            *[
+                F.bround(over.mean(c), 2).cast("double").alias(name)
+                for c, name in (("rating", "avg_rating"), ("review_count", "avg_reviews"), ("price_usd", "avg_price"))
+            ],
         )
     )
     scored = per.select(
@@ -174,9 +186,9 @@ def market_opportunities(unified: DataFrame, min_apps: int = 5, max_apps: int =
     )
 
 
-def type_distribution(unified: DataFrame) -> DataFrame:
+def type_distribution(unified: DataFrame, over: Rows = ROWS) -> DataFrame:
     """Apps per non-null type; the percent is over all rows, null types included."""
-    per = unified.groupBy("type").agg(F.count(F.lit(1)).alias("apps"))
+    per = unified.groupBy("type").agg(over.apps().alias("apps"))
     per = _small_total(per, "apps")
     return per.where(F.col("type").isNotNull()).select("type", "apps", pct(F.col("apps"), F.col("_total")).alias("pct"))
 
@@ -194,6 +206,22 @@ def price_bands_unified(unified: DataFrame) -> DataFrame:
     return B.banded_counts(unified.where(F.col("price_usd") > 0), "price_usd", B.UNIFIED_PRICE_BANDS)
 
 
+def price_bands_of_totals(totals: DataFrame) -> DataFrame:
+    """``price_bands_unified`` from ``market_totals``."""
+    paid = totals.where(F.col("price_range").isNotNull())
+    return B.with_every_band(paid.groupBy(F.col("price_range").alias("band")).agg(TOTALS.apps().alias("apps")), B.UNIFIED_PRICE_BANDS)
+
+
+def category_totals_of_totals(totals: DataFrame) -> DataFrame:
+    """``store.category_totals`` of the unified catalog from ``market_totals``."""
+    paid = F.col("price_range").isNotNull()
+    return totals.groupBy("category").agg(
+        TOTALS.apps().alias("apps"), F.sum("_sum_rating").cast("double").alias("rating_sum"), TOTALS.count("rating").alias("ratings"),
+        F.sum(F.when(paid, F.col("_sum_price_usd"))).cast("double").alias("paid_sum"),
+        F.coalesce(F.sum(F.when(paid, F.col("_apps"))), F.lit(0)).alias("paid_apps"),
+    )
+
+
 def category_paid_prices(unified: DataFrame, min_paid: int = 3, k: int = 10) -> DataFrame:
     """The ``k`` categories with the highest mean paid price among those with ``min_paid`` paid apps."""
     per = (

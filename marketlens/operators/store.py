@@ -17,14 +17,15 @@ from marketlens.functions import quantiles as Q
 from marketlens.functions.quantiles import exact_percentiles
 from marketlens.functions.ranking import rank_all, top_k
 from marketlens.functions.stats import attach, describe, describe_column, long_form, pct
+from marketlens.functions.totals import ROWS, Rows
 
 
-def category_counts(cleaned: DataFrame, category: str = "category") -> DataFrame:
+def category_counts(cleaned: DataFrame, category: str = "category", over: Rows = ROWS) -> DataFrame:
     """Apps per non-null category, largest first: category, apps, rank."""
     counts = (
         cleaned.where(F.col(category).isNotNull())
         .groupBy(F.col(category).alias("category"))
-        .agg(F.count(F.lit(1)).alias("apps"))
+        .agg(over.apps().alias("apps"))
     )
     return rank_all(counts, [F.col("apps").desc(), F.col("category").asc()]).select("category", "apps", "rank")
 
@@ -162,38 +163,47 @@ def quality_summary(cleaned: DataFrame) -> DataFrame:
 
 def engagement_size_summary(cleaned: DataFrame) -> DataFrame:
     """Mean and median reviews and size, and the percent of sized apps over 100 MB."""
-    one = cleaned.agg(
+    return with_engagement_medians(cleaned.agg(*engagement_means()), cleaned)
+
+
+def engagement_means() -> list[Column]:
+    """The figures of ``engagement_size_summary`` that a pass shared with other aggregates can take."""
+    return [
         F.avg("reviews").alias("mean_reviews"),
         F.avg("size_mb").alias("mean_size_mb"),
         pct(F.count_if(F.col("size_mb") > 100), F.count("size_mb")).alias("pct_over_100mb"),
-    )
+    ]
+
+
+def with_engagement_medians(means: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """``engagement_size_summary`` from its means and the catalog."""
     long_df = long_form(cleaned, ["reviews", "size_mb"])
     meds = exact_percentiles(long_df, "value", {"median": 0.5}, by=["measure"])
     wide = meds.agg(
         F.max(F.when(F.col("measure") == "reviews", F.col("median"))).alias("median_reviews"),
         F.max(F.when(F.col("measure") == "size_mb", F.col("median"))).alias("median_size_mb"),
     )
-    return attach(one, wide).select("mean_reviews", "median_reviews", "mean_size_mb", "median_size_mb", "pct_over_100mb")
+    return attach(means, wide).select("mean_reviews", "median_reviews", "mean_size_mb", "median_size_mb", "pct_over_100mb")
 
 
-def top_rated_categories(cleaned: DataFrame, k: int = 10) -> DataFrame:
+def top_rated_categories(cleaned: DataFrame, k: int = 10, over: Rows = ROWS) -> DataFrame:
     """The ``k`` categories with the highest unrounded mean rating, no minimum size."""
     per = (
         cleaned.where(F.col("category").isNotNull())
         .groupBy("category")
-        .agg(F.avg("rating").alias("mean_rating"))
+        .agg(over.average("rating").alias("mean_rating"))
     )
     return top_k(per, [F.col("mean_rating").desc_nulls_last(), F.col("category").asc()], k).select(
         "rank", "category", "mean_rating"
     )
 
 
-def top_engagement_categories_store(cleaned: DataFrame, k: int = 5) -> DataFrame:
+def top_engagement_categories_store(cleaned: DataFrame, k: int = 5, over: Rows = ROWS) -> DataFrame:
     """The ``k`` store categories with most reviews per app, no minimum size."""
     per = (
         cleaned.where(F.col("category").isNotNull())
         .groupBy("category")
-        .agg(F.avg("reviews").alias("avg_reviews"))
+        .agg(over.average("reviews").alias("avg_reviews"))
     )
     return top_k(per, [F.col("avg_reviews").desc_nulls_last(), F.col("category").asc()], k).select(
         "rank", "category", "avg_reviews"

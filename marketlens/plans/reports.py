@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.functions import parsing
 from marketlens.functions.quantiles import exact_percentiles
 from marketlens.functions.ranking import top_k
+from marketlens.functions.totals import TOTALS, add_up
 from marketlens.operators import catalog, cleaning, market, profiling, rules, store
 from marketlens.plans import reporting
 from marketlens.plans.inputs import staged_store_catalog, staged_unified_catalog, store_catalog, unified_catalog
@@ -146,23 +147,24 @@ def report_on_market(play_apps: DataFrame | None, responses: DataFrame | None, r
     out = run_dir(spark, "market_report")
     cleaned = cleaning.clean_play_catalog_unified(play_apps) if play_apps is not None else None
     unified = spark.read.parquet(sinks.write_table(catalog.unify_catalogs(cleaned, responses), f"{out}/unified"))
-    # Tables that several sections and the figures share.
+    # Tables that several sections and the figures share. Only they and the figures read the catalog itself.
     performers = staged(market.high_performers(unified), "high_performers")
-    opportunities = staged(market.market_opportunities(unified), "opportunities")
-    totals = staged(store.category_totals(unified, "price_usd"), "category_totals")
+    totals = staged(market.market_totals(unified), "market_totals")
+    opportunities = market.market_opportunities(totals, over=TOTALS)
+    categories = market.category_totals_of_totals(totals)
     figures = staged(market_figures(unified, performers, opportunities), "market_figures")
-    largest = top_k(totals.where(F.col("category").isNotNull()), [F.col("apps").desc(), F.col("category").asc()], 10)
+    largest = top_k(categories.where(F.col("category").isNotNull()), [F.col("apps").desc(), F.col("category").asc()], 10)
     report = reporting.combine(
         reporting.section(figures, "summary"),
-        reporting.listing(market.platform_distribution(unified), "platforms", "platform"),
-        reporting.listing(market.platform_ratings(unified), "platform_ratings", "platform"),
-        reporting.listing(market.type_distribution(unified), "pricing", "type"),
-        reporting.listing(market.price_bands_unified(unified), "price_bands", "band_order"),
+        reporting.listing(market.platform_distribution(totals, TOTALS), "platforms", "platform"),
+        reporting.listing(market.platform_ratings(totals, TOTALS), "platform_ratings", "platform"),
+        reporting.listing(market.type_distribution(totals, TOTALS), "pricing", "type"),
+        reporting.listing(market.price_bands_of_totals(totals), "price_bands", "band_order"),
         reporting.listing(largest.select("category", "apps", "rank"), "top_categories", "rank"),
         reporting.listing(opportunities.where(F.col("rank") <= 10), "opportunities", "rank"),
         reporting.section(market.high_performer_profile(performers), "high_performers"),
         reporting.listing(market.high_performer_categories(performers), "high_performer_categories", "rank"),
-        reporting.listing(rules.market_recommendations(totals), "recommendations", "type"),
+        reporting.listing(rules.market_recommendations(categories), "recommendations", "type"),
     )
     sinks.write_report(reporting.stamped(report, report_time), f"{out}/report")
     return figures
@@ -171,30 +173,34 @@ def report_on_market(play_apps: DataFrame | None, responses: DataFrame | None, r
 def store_brief(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The aggregate brief of the one-store analysis, as one nested row."""
     cleaned = staged_store_catalog(spark, tables_dir)
-    shape = cleaned.agg(F.count(F.lit(1)).alias("rows")).select(
+    totals = staged(add_up(cleaned, ["category"], ["rating", "reviews"]), "category_totals")
+    shape = totals.agg(TOTALS.apps().alias("rows")).select(
         "rows", F.array(*[F.lit(c) for c in cleaned.columns]).alias("columns")
     )
+    # Prices and mean engagement come from one pass.
+    figures = staged(store.pricing_summary(cleaned, *store.engagement_means()), "figures")
     return reporting.combine(
         reporting.section(shape, "data"),
-        reporting.listing(store.category_counts(cleaned).where(F.col("rank") <= 10), "top_categories", "rank"),
-        reporting.listing(store.top_rated_categories(cleaned), "top_rated_categories", "rank"),
-        reporting.listing(store.top_engagement_categories_store(cleaned), "top_engagement_categories", "rank"),
-        reporting.section(store.pricing_summary(cleaned), "pricing"),
+        reporting.listing(store.category_counts(totals, over=TOTALS).where(F.col("rank") <= 10), "top_categories", "rank"),
+        reporting.listing(store.top_rated_categories(totals, over=TOTALS), "top_rated_categories", "rank"),
+        reporting.listing(store.top_engagement_categories_store(totals, over=TOTALS), "top_engagement_categories", "rank"),
+        reporting.section(figures.select("free_apps", "paid_apps", "mean_paid_price", "max_price", "pct_free"), "pricing"),
         reporting.section(store.quality_summary(cleaned), "quality"),
-        reporting.section(store.engagement_size_summary(cleaned), "engagement"),
+        reporting.section(store.with_engagement_medians(figures, cleaned), "engagement"),
     )
 
 
 def market_brief(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The aggregate brief of the cross-platform analysis, as one nested row."""
     unified = staged_unified_catalog(spark, tables_dir, [*market.PERFORMER_COLUMNS, "type"])
+    totals = staged(market.market_totals(unified), "market_totals")
     return reporting.combine(
-        reporting.listing(market.platform_distribution(unified), "platforms", "platform"),
-        reporting.listing(market.platform_ratings(unified), "platform_ratings", "platform"),
-        reporting.listing(market.platform_prices(unified).withColumn("_k", F.concat_ws("|", "platform", "type")),
+        reporting.listing(market.platform_distribution(totals, TOTALS), "platforms", "platform"),
+        reporting.listing(market.platform_ratings(totals, TOTALS), "platform_ratings", "platform"),
+        reporting.listing(market.platform_prices(totals, TOTALS).withColumn("_k", F.concat_ws("|", "platform", "type")),
                           "platform_prices", "_k"),
-        reporting.listing(store.category_counts(unified).where(F.col("rank") <= 10), "top_categories", "rank"),
+        reporting.listing(store.category_counts(totals, over=TOTALS).where(F.col("rank") <= 10), "top_categories", "rank"),
         reporting.listing(market.category_performance(unified).where(F.col("rank") <= 8), "category_performance", "rank"),
-        reporting.listing(market.market_opportunities(unified).where(F.col("rank") <= 8), "opportunities", "rank"),
+        reporting.listing(market.market_opportunities(totals, over=TOTALS).where(F.col("rank") <= 8), "opportunities", "rank"),
         reporting.listing(market.top_reviewed_apps(market.high_performers(unified), 5), "high_performers", "rank"),
     )

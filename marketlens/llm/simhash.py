@@ -22,6 +22,9 @@ SHINGLE_WORDS = 3
 MAX_BITS = 2
 #: Members of a variant compared with each other; those of larger ones look up all their neighbours.
 PAIRED_MEMBERS = 2_000
+#: All values that differ from ``a`` in one or two bits. Written as a formula: a list of 2,080 masks would be
+#: copied by each step of Spark's planner.
+WITHIN_TWO_BITS = "flatten(transform(sequence(0, 63), i -> transform(sequence(i, 63), j -> a ^ (shiftleft(1L, i) | shiftleft(1L, j)))))"
 
 
 def _fingerprint(hashes: np.ndarray) -> int:
@@ -79,22 +82,22 @@ def links(prints: DataFrame, paired: int = PAIRED_MEMBERS) -> DataFrame:
     Every linked pair is found. A variant shared by more than ``paired`` fingerprints isn't compared
     pair by pair: its members look up each of the 2,080 values within two bits of them instead.
     """
-    # A stated number of partitions: distinct fingerprints are few bytes, but 64 times as many variants.
+    # A stated number of partitions: distinct fingerprints are few bytes, but 64 times as many variants. They are
+    # dealt by a hash of their own, since Spark leaves out a second shuffle by the column that made them distinct.
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = prints.select("fingerprint").distinct().repartition(parts, "fingerprint").select("fingerprint", F.explode(_variants(F.col("fingerprint"))).alias("variant"))
+    dealt = prints.select("fingerprint").distinct().repartition(parts, F.xxhash64("fingerprint"))
+    keyed = dealt.select("fingerprint", F.explode(_variants(F.col("fingerprint"))).alias("variant"))
     shared = keyed.groupBy("variant").agg(F.count("*").alias("members")).filter("members > 1")
-    members = staged(keyed.join(shared, "variant"), "variants")
+    members = staged(keyed.join(shared.hint("merge"), "variant"), "variants")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MAX_BITS
     small = members.filter(F.col("members") <= paired)
     pairs = small.select("variant", F.col("fingerprint").alias("a")).join(
-        small.select(F.col("variant").alias("same"), F.col("fingerprint").alias("b")),
+        small.select(F.col("variant").alias("same"), F.col("fingerprint").alias("b")).hint("merge"),
         (F.col("variant") == F.col("same")) & (F.col("a") < F.col("b")) & near,
     )
     crowded = members.filter(F.col("members") > paired).select(F.col("fingerprint").alias("a")).distinct()
-    masks = [1 << i for i in range(64)] + [1 << i | 1 << j for i in range(64) for j in range(i)]
-    signed = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in masks])
-    looked_up = crowded.select("a", F.explode(F.transform(signed, lambda m: F.col("a").bitwiseXOR(m))).alias("b")).join(
-        prints.select(F.col("fingerprint").alias("b")).distinct(), "b"
+    looked_up = crowded.select("a", F.explode(F.expr(WITHIN_TWO_BITS)).alias("b")).join(
+        prints.select(F.col("fingerprint").alias("b")).distinct().hint("merge"), "b"
     )
     return pairs.select("a", "b").union(looked_up.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
 
@@ -109,7 +112,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = staged(fingerprints(docs, text_col, shingle, carry=[id_col]), "fingerprints")
     firsts = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first"))
     roots = component_roots(links(prints))
-    rooted = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+    rooted = firsts.join(roots.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("fingerprint", "component_id")

@@ -12,10 +12,11 @@ import xxhash
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    decontaminate, jobs, mixing, quality_model, quality_rules, simhash, substring_dedup, token_counts, token_records, toxicity, warc,
+    components, decontaminate, jobs, mixing, quality_model, quality_rules, simhash, substring_dedup, token_counts, token_records, toxicity, warc,
 )
 from marketlens.llm.text_statistics import text_statistics
 from marketlens.session import run_dir
+from marketlens.sources.staging import staged
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words string"
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -154,6 +155,22 @@ def test_crowded_variants_lose_no_link(spark):
         assert {tuple(r) for r in simhash.links(prints, paired).collect()} == want
 
 
+def test_linking_fingerprints_broadcasts_no_table(spark, monkeypatch):
+    """A small file of fingerprints has 64 times as many variants: broadcast, they would fill the driver."""
+    plans = []
+
+    def recorded(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return staged(df, name)
+
+    prints = staged(spark.createDataFrame([(0,), (1,), (3,), (1 << 40,)], "fingerprint long"), "prints")
+    for module in (simhash, components):
+        monkeypatch.setattr(module, "staged", recorded)
+    roots = {tuple(r) for r in components.component_roots(simhash.links(prints)).collect()}
+    assert roots == {(0, 0), (1, 0), (3, 0), (1 << 40, 0)}
+    assert plans and not any("BroadcastExchange" in p for p in plans)
+
+
 def test_text_statistics_equal_brute_force(docs):
     def expected(text):
         words, lines = WORD.findall(text or ""), [x for x in (text or "").split("\n") if WORD.search(x)]

@@ -129,10 +129,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     keyed = docs.withColumn("__row", F.xxhash64(id_col, text_col))
     prints = staged(fingerprints(keyed, text_col, carry=[id_col, "__row"]), "fingerprints")
-    roots = component_roots(links(prints))
-    rooted = prints.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
     order = F.struct(F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id"), "__row")
-    kept = rooted.groupBy("root").agg(F.min(order).alias("kept")).select("kept.__row")
+    firsts = prints.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    # Merge joins, as in the links: these tables grow with the documents and don't belong in the driver.
+    rooted = firsts.join(component_roots(links(prints)).hint("merge"), F.col("fingerprint") == F.col("node"), "left")
+    kept = rooted.groupBy(F.coalesce("root", "fingerprint")).agg(F.min("first").alias("kept")).select("kept.__row")
     # What is left of a group are copies of one row.
     number = F.row_number().over(Window.partitionBy("__row").orderBy("__row"))
-    return keyed.join(kept, "__row", "left_semi").withColumn("__number", number).filter("__number = 1").select(*docs.columns)
+    return keyed.join(kept.hint("merge"), "__row", "left_semi").withColumn("__number", number).filter("__number = 1").select(*docs.columns)

@@ -171,6 +171,13 @@ def test_linking_fingerprints_broadcasts_no_table(spark, monkeypatch):
     assert plans and not any("BroadcastExchange" in p for p in plans)
 
 
+def test_dropping_near_duplicates_broadcasts_no_table(spark):
+    docs = staged(spark.createDataFrame([(1, prose(1, 50)), (2, prose(1, 50)), (3, prose(2, 50))], "doc_id long, text string"), "docs")
+    kept = simhash.drop_near_duplicates(docs)
+    assert "BroadcastExchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+
+
 def test_text_statistics_equal_brute_force(docs):
     def expected(text):
         words, lines = WORD.findall(text or ""), [x for x in (text or "").split("\n") if WORD.search(x)]

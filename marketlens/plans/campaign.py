@@ -239,7 +239,7 @@ def campaign_report_from_workbooks(spark: SparkSession, folder: str, report_time
 
     Segment, category and figures are found by heading; the file's name is none of them.
     """
-    return report_on_campaigns(workbooks.read_any_workbooks(spark, folder), report_time)
+    return report_on_campaigns(staged(workbooks.read_any_workbooks(spark, folder), "workbook_rows"), report_time)
 
 
 def forecast_campaign_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

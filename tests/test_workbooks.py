@@ -191,3 +191,15 @@ def _declared(book: bytes) -> bytes:
         for part in old.namelist():
             new.writestr(part, old.read(part).replace(b'<?xml version="1.0"?><worksheet', b'<?xml version="1.0" encoding="UTF-8"?><worksheet'))
     return buf.getvalue()
+
+
+def test_campaign_report_reads_cells_once(spark, monkeypatch):
+    from marketlens.plans import campaign
+
+    folder = tempfile.mkdtemp()
+    with open(f"{folder}/made_up.xlsx", "wb") as f:
+        f.write(_xlsx('<row r="1"><c r="A1" t="s"><v>0</v></c></row><row r="2"><c r="A2"><v>7</v></c></row>', ["Clicks"]))
+    monkeypatch.setattr(campaign, "report_on_campaigns", lambda rows, report_time: rows)
+    rows = campaign.campaign_report_from_workbooks(spark, folder)
+    assert [tuple(r) for r in rows.collect()] == [("made_up.xlsx", 7.0)]
+    assert "cells" not in rows._jdf.queryExecution().executedPlan().toString()

@@ -6,6 +6,7 @@ import tempfile
 from collections import Counter
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from marketlens.sources import appstore, tables
@@ -46,3 +47,18 @@ def test_responses_read_from_json_lines_flatten_like_parquet(spark, tables_dir):
     b = appstore.flatten_responses(parquet).collect()
     assert len(a) == len(b) == parquet.select(F.sum(F.size(F.coalesce("results", F.array())))).first()[0]
     assert Counter(map(tuple, a)) == Counter(map(tuple, b))
+
+
+def test_rows_of_one_csv_file_are_dealt_to_all_tasks(spark):
+    from marketlens.plans import reports
+
+    path = f"{tempfile.mkdtemp()}/apps.csv"
+    with open(path, "w") as f:
+        f.write("App,Content Rating\n" + "".join(f"app {i},Everyone\n" for i in range(100)))
+    dealt = []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(reports, "report_on_store", lambda raw, report_time: raw)
+        patch.setattr(reports.parsing, "rating", lambda column: F.lit(None))
+        dealt = reports.store_report_from_csv(spark, path).select("app", F.spark_partition_id().alias("task")).collect()
+    assert len({r.app for r in dealt}) == len(dealt) == 100
+    assert len({r.task for r in dealt}) > 1

@@ -18,9 +18,13 @@ from marketlens.sources.staging import located, staged
 ID, REPEATS, CONTENT = "row_id", "repeats_row_id", "content"
 
 
-def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _exists(spark: SparkSession, path: str) -> bool:
     system, place = located(spark, path)
-    return spark.read.schema(schema).parquet(path) if system.exists(place) else spark.createDataFrame([], schema)
+    return system.exists(place)
+
+
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _tables(spark: SparkSession, folder: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
@@ -33,18 +37,26 @@ def load_rows(rows: DataFrame, folder: str) -> None:
     """Add the rows that the ledger in ``folder`` doesn't hold yet; those with a known ``row_id`` are passed over."""
     spark = rows.sparkSession
     ledger, copies = _tables(spark, folder, rows.schema)
-    content = F.sha2(F.to_json(F.struct(*[c for c in rows.columns if c != ID])), 256)
+    # On the way the hash is its 32 bytes; the tables hold it as text.
+    content = F.unhex(F.sha2(F.to_json(F.struct(*[c for c in rows.columns if c != ID])), 256))
+    text = F.lower(F.hex(CONTENT))
     known = ledger.select(ID).union(copies.select(ID))
     fresh = staged(rows.dropDuplicates([ID]).join(known, ID, "left_anti").withColumn(CONTENT, content), "new_rows")
-    # Only ledger rows with the content of a new one can have to give way to it.
-    twins = ledger.join(copies.select(ID), ID, "left_anti").join(fresh.select(CONTENT).distinct(), CONTENT, "left_semi").select(*fresh.columns)
-    all_rows = fresh.withColumn("_new", F.lit(True)).union(twins.withColumn("_new", F.lit(False)))
+    all_rows = fresh.withColumn("_new", F.lit(True))
+    if _exists(spark, f"{folder}/ledger"):
+        # Only ledger rows with the content of a new one can have to give way to it.
+        held = ledger.join(copies.select(ID), ID, "left_anti").withColumn(CONTENT, F.unhex(CONTENT))
+        twins = held.join(fresh.select(CONTENT), CONTENT, "left_semi").select(*fresh.columns)
+        all_rows = all_rows.union(twins.withColumn("_new", F.lit(False)))
     firsts = all_rows.groupBy(CONTENT).agg(F.min(ID).alias("_first"))
     told = staged(all_rows.join(firsts, CONTENT), "told_rows")
     first = F.col(ID) == F.col("_first")
     # Copies go first: a ledger row is only ever written once everything it replaces is recorded.
-    told.where(~first).withColumn(REPEATS, F.col("_first")).select(*copies.columns).write.mode("append").parquet(f"{folder}/copies")
-    told.where(first & F.col("_new")).select(*ledger.columns).write.mode("append").parquet(f"{folder}/ledger")
+    for part, target, name in (
+        (told.where(~first).withColumn(REPEATS, F.col("_first")), copies, "copies"), (told.where(first & F.col("_new")), ledger, "ledger"),
+    ):
+        written = part.withColumn(CONTENT, text).select(*target.columns).write.mode("append")
+        written.option("compression", "zstd").parquet(f"{folder}/{name}")  # packs the hash's text into half
 
 
 def read_ledger(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
@@ -53,19 +65,24 @@ def read_ledger(spark: SparkSession, folder: str, schema: T.StructType) -> DataF
     return ledger.join(copies.select(ID), ID, "left_anti").select(*schema.names)
 
 
+def _once(copies: DataFrame) -> DataFrame:
+    """Each recorded copy once, however often it was recorded."""
+    return copies.drop(REPEATS).dropDuplicates([ID])
+
+
 def read_copies(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The rows that repeat another, each with ``repeats_row_id``, the id of the row that the ledger keeps."""
     _, copies = _tables(spark, folder, schema)
     firsts = copies.groupBy(CONTENT).agg(F.min(REPEATS).alias(REPEATS))
-    once = copies.drop(REPEATS).dropDuplicates([ID])
-    return once.join(firsts, CONTENT).select(*schema.names, REPEATS)
+    return _once(copies).join(firsts, CONTENT).select(*schema.names, REPEATS)
 
 
 def received_by_file(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Rows, spend and revenue received from each workbook, and what of them the ledger keeps."""
     columns = ["source_file", "spend_usd", "revenue_usd"]
+    _, copies = _tables(spark, folder, schema)
     both = read_ledger(spark, folder, schema).select(*columns, F.lit(True).alias("kept")).union(
-        read_copies(spark, folder, schema).select(*columns, F.lit(False))
+        _once(copies).select(*columns, F.lit(False))
     )
     total = lambda c, which: F.coalesce(F.sum(F.when(which, F.col(c))), F.lit(0.0))
     return both.groupBy("source_file").agg(

@@ -37,6 +37,16 @@ def test_ledger_does_not_depend_on_loads(spark, loads):
     assert figures == {"x": (5, 2, 3, 5.0, 2.0, 10.5, 4.5), "y": (4, 3, 1, 1.0, 1.0, 2.0, 2.0)}
 
 
+def test_ledger_moves_hashes_as_bytes(spark, monkeypatch):
+    kinds, real = [], ledger.staged
+    monkeypatch.setattr(ledger, "staged", lambda df, name: kinds.append(df.schema["content"].dataType.typeName()) or real(df, name))
+    folder, table = f"{tempfile.mkdtemp()}/ledger", spark.createDataFrame(LEDGER_ROWS, ROWS)
+    for _ in range(2):
+        ledger.load_rows(table, folder)
+    assert set(kinds) == {"binary"}
+    assert {len(r.content) for r in spark.read.parquet(f"{folder}/ledger").collect()} == {64}
+
+
 def result(track, name=None, rating=None, artist=None):
     return (track, name, None, rating, None, None, None, None, None, artist)
 

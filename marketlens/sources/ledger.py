Campaign ledger (load_campaign_ledger): copies are found without moving whole rows again

Symptom: A load wrote all new rows to a work table, read it twice to compare contents, and moved every whole row through a second shuffle.
Evidence: Over 2 million campaign rows the profiler counted 12.0 million rows read, 607 MB shuffled and 1,268 CPU seconds a GB.
Fix: Only ids and content hashes are shuffled to find copies; whole rows stay where the shuffle by id put them, and a first load needs no table of new rows. Of rows with one id the smallest now counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1303 -> 1086 s, shuffle 6.16 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 3.41 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5098 -> 4430 s, shuffle 40.00 -> 20.29 GB, spill 0.00 -> 0.00 GB, read 35.20 -> 20.52 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1433 -> 988 s, shuffle 6.14 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 3.40 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -9,7 +9,7 @@ that was cut short is completed by running it again. One load may run at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,23 +37,31 @@ def load_rows(rows: DataFrame, folder: str) -> None:
     """Add the rows that the ledger in ``folder`` doesn't hold yet; those with a known ``row_id`` are passed over."""
     spark = rows.sparkSession
     ledger, copies = _tables(spark, folder, rows.schema)
+    others = [c for c in rows.columns if c != ID]
     # On the way the hash is its 32 bytes; the tables hold it as text.
-    content = F.unhex(F.sha2(F.to_json(F.struct(*[c for c in rows.columns if c != ID])), 256))
+    content = F.unhex(F.sha2(F.to_json(F.struct(*others)), 256))
     text = F.lower(F.hex(CONTENT))
     known = ledger.select(ID).union(copies.select(ID))
-    fresh = staged(rows.dropDuplicates([ID]).join(known, ID, "left_anti").withColumn(CONTENT, content), "new_rows")
+    # Read twice from one shuffle: of rows with one id the smallest counts, so that both readings find the same.
+    smallest = rows.where(F.col(ID).isNotNull()).groupBy(ID).agg(F.min(F.struct(*rows.columns)).alias("_row"))
+    by_id = smallest.select(ID, *[F.col("_row")[c].alias(c) for c in others])
+    fresh = by_id.join(known, ID, "left_anti").withColumn(CONTENT, content)
+    appending = _exists(spark, f"{folder}/ledger")
+    if appending:
+        fresh = staged(fresh, "new_rows")  # read once more to find the rows that they repeat
     all_rows = fresh.withColumn("_new", F.lit(True))
-    if _exists(spark, f"{folder}/ledger"):
+    if appending:
         # Only ledger rows with the content of a new one can have to give way to it.
         held = ledger.join(copies.select(ID), ID, "left_anti").withColumn(CONTENT, F.unhex(CONTENT))
         twins = held.join(fresh.select(CONTENT), CONTENT, "left_semi").select(*fresh.columns)
         all_rows = all_rows.union(twins.withColumn("_new", F.lit(False)))
-    firsts = all_rows.groupBy(CONTENT).agg(F.min(ID).alias("_first"))
-    told = staged(all_rows.join(firsts, CONTENT), "told_rows")
-    first = F.col(ID) == F.col("_first")
+    # Only ids and hashes move to find the copies; whole rows stay where their ids are.
+    repeats = all_rows.select(ID, F.min(ID).over(Window.partitionBy(CONTENT)).alias(REPEATS)).where(F.col(ID) != F.col(REPEATS))
+    told = staged(all_rows.join(repeats, ID, "left"), "told_rows")
+    first = F.col(REPEATS).isNull()
     # Copies go first: a ledger row is only ever written once everything it replaces is recorded.
     for part, target, name in (
-        (told.where(~first).withColumn(REPEATS, F.col("_first")), copies, "copies"), (told.where(first & F.col("_new")), ledger, "ledger"),
+        (told.where(~first), copies, "copies"), (told.where(first & F.col("_new")), ledger, "ledger"),
     ):
         written = part.withColumn(CONTENT, text).select(*target.columns).write.mode("append")
         written.option("compression", "zstd").parquet(f"{folder}/{name}")  # packs the hash's text into half

@@ -47,6 +47,23 @@ def test_ledger_moves_hashes_as_bytes(spark, monkeypatch):
     assert {len(r.content) for r in spark.read.parquet(f"{folder}/ledger").collect()} == {64}
 
 
+def test_first_load_scans_and_moves_whole_rows_once(spark, monkeypatch):
+    written, real = {}, ledger.staged
+    monkeypatch.setattr(ledger, "staged", lambda df, name: written.update({name: df}) or real(df, name))
+    folder, table = f"{tempfile.mkdtemp()}/ledger", spark.createDataFrame(LEDGER_ROWS, ROWS)
+    # Made-up faults: every row comes twice, id 9 also with another file, and one row has no id.
+    faulty = table.union(table).union(spark.createDataFrame([(9, "", 0.0, None, "z"), (None, "b", 1.0, 1.0, "x")], ROWS))
+    ledger.load_rows(faulty, folder)
+    assert sorted((r.row_id, r.source_file) for r in ledger.read_ledger(spark, folder, table.schema).collect()) == [
+        (1, "x"), (3, "x"), (4, "y"), (8, "y"), (9, "y"),
+    ]
+    assert {r.row_id: r.repeats_row_id for r in ledger.read_copies(spark, folder, table.schema).collect()} == {2: 1, 5: 1, 6: 1, 7: 4}
+    assert list(written) == ["told_rows"]
+    written["told_rows"].collect()
+    plan = written["told_rows"]._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan.split("Initial Plan")[0]
+
+
 def result(track, name=None, rating=None, artist=None):
     return (track, name, None, rating, None, None, None, None, None, artist)
 

Campaign ledger (load_campaign_ledger): known rows are left out before the shuffle

Symptom: When an existing ledger got rows it already held, these were shuffled before they were passed over.
Evidence: Loading 2 million rows, half of them known, shuffled 595 MB by Spark's event log.
Fix: The comparison with known ids stands directly on the grouping by id, so Spark can make it first while the known ids are few enough to broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1303 -> 1086 s, shuffle 6.16 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 3.41 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5098 -> 4430 s, shuffle 40.00 -> 20.29 GB, spill 0.00 -> 0.00 GB, read 35.20 -> 20.52 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1433 -> 988 s, shuffle 6.14 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 3.40 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -44,8 +44,8 @@ def load_rows(rows: DataFrame, folder: str) -> None:
     known = ledger.select(ID).union(copies.select(ID))
     # Read twice from one shuffle: of rows with one id the smallest counts, so that both readings find the same.
     smallest = rows.where(F.col(ID).isNotNull()).groupBy(ID).agg(F.min(F.struct(*rows.columns)).alias("_row"))
-    by_id = smallest.select(ID, *[F.col("_row")[c].alias(c) for c in others])
-    fresh = by_id.join(known, ID, "left_anti").withColumn(CONTENT, content)
+    unknown = smallest.join(known, ID, "left_anti")
+    fresh = unknown.select(ID, *[F.col("_row")[c].alias(c) for c in others]).withColumn(CONTENT, content)
     appending = _exists(spark, f"{folder}/ledger")
     if appending:
         fresh = staged(fresh, "new_rows")  # read once more to find the rows that they repeat
